@@ -23,8 +23,11 @@ from clickpulse.schemas import FEATURES
 
 
 def model_inputs(df: DataFrame, keep: Sequence[str] = (), features: Sequence[str] = FEATURES) -> DataFrame:
-    """`keep` columns plus the ordered model inputs as doubles, null and NaN as 0."""
-    return df.select(*keep, *[zero_filled(c).alias(c) for c in features])
+    """`keep` columns plus the ordered model inputs as doubles, null and NaN as 0.
+
+    A kept column that is also an input appears once, as the input."""
+    others = [k for k in keep if k not in features]
+    return df.select(*others, *[zero_filled(c).alias(c) for c in features])
 
 
 def input_array(features: Sequence[str] = FEATURES) -> F.Column:

@@ -56,6 +56,12 @@ ORDER BY enrollment_id ASC NULLS FIRST, "time" ASC NULLS FIRST, source ASC NULLS
   event ASC NULLS FIRST, object ASC NULLS FIRST
 LIMIT 5"""
 
+LOG_ROWS_SQL = """SELECT enrollment_id, "time", source, event, object FROM activity_log"""
+
+LABEL_ROWS_SQL = """SELECT enrollment_id, dropout FROM dropout_truth"""
+
+EVENT_COUNTS_SQL = """SELECT event, count(*)::BIGINT AS count FROM activity_log GROUP BY event"""
+
 LOG_PROFILE_SQL = """SELECT count(*)::BIGINT AS row_count, 5::INTEGER AS column_count,
   (count(DISTINCT enrollment_id) + max(CASE WHEN enrollment_id IS NULL THEN 1 ELSE 0 END))::BIGINT AS distinct_enrollment_ids,
   count(DISTINCT event)::BIGINT AS distinct_event_values,

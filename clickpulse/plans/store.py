@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,3 +60,11 @@ def feature_store(spark: SparkSession, folder: str) -> DataFrame:
     if path not in _BUILT_STORES:
         return build_feature_store(spark, folder, path)
     return read_features(spark, path)
+
+
+_RUN_ID = uuid.uuid4().hex[:12]
+
+
+def run_id() -> str:
+    """An id of this process, naming the state folders its streams and merges start from."""
+    return _RUN_ID
