@@ -46,8 +46,9 @@ def risk_pct(score: str | Column) -> Column:
 
 
 def pct_label(pct: str | Column) -> Column:
-    """A one-decimal percentage with a trailing '%', such as '30.0%'."""
-    return F.format_string("%.1f%%", _col(pct))
+    """A one-decimal percentage with a trailing '%', such as '30.0%'; null stays null."""
+    p = _col(pct)
+    return F.when(p.isNotNull(), F.format_string("%.1f%%", p))
 
 
 def risk_band(pct: str | Column, medium: float = 30.0, high: float = 60.0) -> Column:

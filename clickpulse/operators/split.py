@@ -61,14 +61,19 @@ def stratified_split(
     key: str = "enrollment_id",
     test_fraction: float | Fraction = 0.2,
     seed: int = 42,
+    rows_per_bucket: int = _ROWS_PER_BUCKET,
 ) -> DataFrame:
-    """Add `split` ('train' or 'test') to every row of `df` (one row per key)."""
+    """Add `split` ('train' or 'test') to every row of `df` (one row per key).
+
+    Rows are numbered within hash buckets of about `rows_per_bucket` rows; the
+    result does not depend on it.
+    """
     counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     train_quota = split_quotas(counts, test_fraction)
     test_quota = {c: counts[c] - train_quota[c] for c in counts}
     n = sum(counts.values())
     bits = 0
-    while bits < _MAX_BUCKET_BITS and (n >> bits) > _ROWS_PER_BUCKET:
+    while bits < _MAX_BUCKET_BITS and (n >> bits) > rows_per_bucket:
         bits += 1
 
     h = split_hash(key, seed)
