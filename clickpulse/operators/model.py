@@ -54,7 +54,10 @@ def classifier_pipeline(
         stepSize=rate,
         seed=seed,
         maxBins=max_bins,
-        cacheNodeIds=True,
+        # Trees are shallow, so node ids are cheaper to recompute than to cache;
+        # the interval still checkpoints boosting's running predictions, which
+        # keeps lineage short across hundreds of rounds.
+        cacheNodeIds=False,
         checkpointInterval=10,
     )
     if weight:
