@@ -214,3 +214,61 @@ __all__ = [
     "silent_enrollments",
     "side_by_side",
 ]
+
+
+def course_retention_curve(
+    log: DataFrame, enrollments: DataFrame, calendar: DataFrame, key: str = "enrollment_id"
+) -> DataFrame:
+    """Per course and week since the course start: active enrollments, their share
+    of the course's enrollments, and events.
+
+    Week 0 holds the first seven days from the course start; activity before
+    the start gives negative weeks. Rows without a time, enrollments of courses
+    without a start date and log ids without an enrollment are left out.
+    """
+    days = enrollment_day_events(log.where(F.col("time").isNotNull()), key)
+    starts = enrollments.select(key, "course_id").join(course_calendar(calendar), "course_id", "inner")
+    week = F.floor(F.datediff("activity_date", "from") / F.lit(7.0)).cast("int")
+    weekly = (
+        days.join(starts.where(F.col("from").isNotNull()), key, "inner")
+        .groupBy("course_id", week.alias("week"))
+        .agg(F.count_distinct(key).alias("active_enrollments"), F.sum("events").cast("long").alias("events"))
+    )
+    sizes = enrollments.groupBy("course_id").agg(F.count(F.lit(1)).alias("enrollments"))
+    return weekly.join(sizes, "course_id", "inner").select(
+        "course_id",
+        "week",
+        "active_enrollments",
+        "events",
+        "enrollments",
+        (F.col("active_enrollments") / F.col("enrollments")).alias("active_share"),
+    )
+
+
+def module_engagement(
+    log: DataFrame, enrollments: DataFrame, objects: DataFrame, key: str = "enrollment_id"
+) -> DataFrame:
+    """Per course and module touched by its enrollments: events, distinct
+    enrollments, the module's category and whether the course lists it.
+
+    The log is reduced per (enrollment, object) before it meets the
+    enrollments; rows without an object or without an enrollment are left out.
+    A module listed more than once under a course takes its greatest category.
+    """
+    touches = log.where(F.col("object").isNotNull()).groupBy(key, "object").agg(F.count(F.lit(1)).alias("events"))
+    per_module = (
+        touches.join(enrollments.select(key, "course_id"), key, "inner")
+        .groupBy("course_id", F.col("object").alias("module_id"))
+        .agg(F.sum("events").cast("long").alias("events"), F.count(F.lit(1)).alias("enrollments"))
+    )
+    listed = objects.groupBy("course_id", "module_id").agg(
+        F.max("category").alias("category"), F.lit(True).alias("listed")
+    )
+    return per_module.join(listed, ["course_id", "module_id"], "left").select(
+        "course_id",
+        "module_id",
+        "category",
+        F.coalesce(F.col("listed"), F.lit(False)).alias("listed"),
+        "events",
+        "enrollments",
+    )

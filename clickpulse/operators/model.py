@@ -90,8 +90,13 @@ def score(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ()) -> Data
     )
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, path: str, replace: bool = False) -> None:
+    """Save the pipeline with its input names; `replace` allows writing over a
+    model this caller saved there before."""
+    writer = model.write()
+    if replace:
+        writer = writer.overwrite()
+    writer.save(path)
 
 
 def load_model(path: str) -> PipelineModel:

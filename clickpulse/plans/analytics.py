@@ -112,3 +112,43 @@ def approx_key_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_objects_job(spark: SparkSession, folder: str) -> DataFrame:
     return an.approx_distinct_objects(read_table(spark, folder, "activity_log"))
+
+
+COURSE_RETENTION_CURVE_SQL = f"""WITH {COURSE_CALENDAR_CTE},
+days AS (
+  SELECT l.enrollment_id, CAST(l."time" AS DATE) AS activity_date, count(*) AS events
+  FROM activity_log l WHERE l."time" IS NOT NULL GROUP BY 1, 2
+),
+starts AS (
+  SELECT e.enrollment_id, e.course_id, c."from" FROM enrollments e JOIN course_calendar c ON c.course_id = e.course_id
+  WHERE c."from" IS NOT NULL
+),
+weekly AS (
+  SELECT s.course_id, floor((d.activity_date - s."from") / 7.0)::INTEGER AS week,
+    count(DISTINCT d.enrollment_id)::BIGINT AS active_enrollments, sum(d.events)::BIGINT AS events
+  FROM days d JOIN starts s ON s.enrollment_id = d.enrollment_id
+  GROUP BY 1, 2
+),
+sizes AS (SELECT course_id, count(*)::BIGINT AS enrollments FROM enrollments GROUP BY course_id)
+SELECT w.course_id, w.week, w.active_enrollments, w.events, s.enrollments,
+  w.active_enrollments / s.enrollments AS active_share
+FROM weekly w JOIN sizes s ON s.course_id = w.course_id"""
+
+MODULE_ENGAGEMENT_SQL = """WITH per_module AS (
+  SELECT e.course_id, l.object AS module_id, count(*)::BIGINT AS events,
+    count(DISTINCT l.enrollment_id)::BIGINT AS enrollments
+  FROM activity_log l JOIN enrollments e ON e.enrollment_id = l.enrollment_id
+  WHERE l.object IS NOT NULL
+  GROUP BY 1, 2
+),
+listed AS (SELECT course_id, module_id, max(category) AS category FROM course_objects GROUP BY 1, 2)
+SELECT p.course_id, p.module_id, o.category, o.module_id IS NOT NULL AS listed, p.events, p.enrollments
+FROM per_module p LEFT JOIN listed o ON o.course_id = p.course_id AND o.module_id = p.module_id"""
+
+
+def course_retention_curve_job(spark: SparkSession, folder: str) -> DataFrame:
+    return an.course_retention_curve(*_read(spark, folder, "activity_log", "enrollments", "course_dates"))
+
+
+def module_engagement_job(spark: SparkSession, folder: str) -> DataFrame:
+    return an.module_engagement(*_read(spark, folder, "activity_log", "enrollments", "course_objects"))

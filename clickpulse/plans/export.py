@@ -15,7 +15,7 @@ from clickpulse.plans.features import ENGAGEMENT_FEATURES_CTE
 from clickpulse.plans.profile import profile_log, profile_small_tables
 from clickpulse.plans.store import build_feature_store, dataset_path, feature_store, feature_store_path
 from clickpulse.schemas import FEATURE_STORE_COLUMNS
-from clickpulse.sources.tables import read_csv, read_table, write_csv
+from clickpulse.sources.tables import read_csv, read_table, write_csv, write_table
 
 log = logging.getLogger(__name__)
 
@@ -81,16 +81,16 @@ def dropout_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     t = time.time()
     log_profile = profile_log(spark, read_table(spark, folder, "activity_log"))
     profile_path = dataset_path(spark, folder, "profile")
-    log_profile.summary.write.mode("overwrite").parquet(f"{profile_path}/log_summary")
-    log_profile.event_frequencies.write.mode("overwrite").parquet(f"{profile_path}/event_frequencies")
-    log_profile.source_frequencies.write.mode("overwrite").parquet(f"{profile_path}/source_frequencies")
+    write_table(log_profile.summary, f"{profile_path}/log_summary")
+    write_table(log_profile.event_frequencies, f"{profile_path}/event_frequencies")
+    write_table(log_profile.source_frequencies, f"{profile_path}/source_frequencies")
     stages.record("log profile", profile_path, 1, t)
 
     t = time.time()
     small = profile_small_tables(spark, folder)
-    small.summary.write.mode("overwrite").parquet(f"{profile_path}/small_tables")
-    small.class_shares.write.mode("overwrite").parquet(f"{profile_path}/class_shares")
-    small.category_frequencies.write.mode("overwrite").parquet(f"{profile_path}/category_frequencies")
+    write_table(small.summary, f"{profile_path}/small_tables")
+    write_table(small.class_shares, f"{profile_path}/class_shares")
+    write_table(small.category_frequencies, f"{profile_path}/category_frequencies")
     stages.record("small table profile", profile_path, 4, t)
 
     t = time.time()
@@ -100,13 +100,13 @@ def dropout_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     t = time.time()
     run = pm.training_run(spark, folder, refresh=True)
     metrics_path = dataset_path(spark, folder, "model_metrics")
-    run.metrics.write.mode("overwrite").parquet(metrics_path)
+    write_table(run.metrics, metrics_path)
     stages.record("train and evaluate", run.model_path, run.test_scores.count(), t)
 
     t = time.time()
     ranking = pm.importance_ranking(spark, folder)
     ranking_path = dataset_path(spark, folder, "feature_importances")
-    ranking.write.mode("overwrite").parquet(ranking_path)
+    write_table(ranking, ranking_path)
     stages.record("feature importances", ranking_path, len(pm.input_names(run.model)), t)
 
     t = time.time()

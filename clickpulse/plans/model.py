@@ -36,7 +36,7 @@ from clickpulse.operators.split import stratified_split, with_class_weight
 from clickpulse.plans.labelled import labelled
 from clickpulse.plans.store import dataset_path, feature_store
 from clickpulse.schemas import FEATURES, FORM_MAXIMA
-from clickpulse.sources.tables import read_table
+from clickpulse.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -115,7 +115,7 @@ def train_dropout_model(
     fitted = fit_classifier(_training_rows(split, key, label, train_rows), label, **params)
 
     path = model_path(spark, folder)
-    save_model(fitted, path)
+    save_model(fitted, path, replace=path in _LOADED)
     _LOADED.pop(path, None)
     model = saved_model(path)
 
@@ -193,7 +193,7 @@ def at_risk_roster(spark: SparkSession, folder: str) -> DataFrame:
     previous one) and return it as stored."""
     roster = risk_roster(trained_model(spark, folder), feature_store(spark, folder))
     path = dataset_path(spark, folder, "at_risk_roster")
-    roster.write.mode("overwrite").parquet(path)
+    write_table(roster, path)
     return spark.read.parquet(path)
 
 

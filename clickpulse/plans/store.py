@@ -20,6 +20,12 @@ from clickpulse.sources.tables import read_features, read_table, work_root, writ
 log = logging.getLogger(__name__)
 
 _BUILT_STORES: set[str] = set()
+_RUN_ID = uuid.uuid4().hex[:12]
+
+
+def run_id() -> str:
+    """An id of this process; its outputs, models and stream state live in their own folder."""
+    return _RUN_ID
 
 
 def dataset_tag(folder: str) -> str:
@@ -31,7 +37,8 @@ def dataset_tag(folder: str) -> str:
 
 
 def dataset_path(spark: SparkSession, folder: str, kind: str) -> str:
-    return f"{work_root(spark)}/clickpulse/{dataset_tag(folder)}/{kind}"
+    """Output folder of one kind for an input folder, private to this process's run."""
+    return f"{work_root(spark)}/clickpulse/{dataset_tag(folder)}/run-{run_id()}/{kind}"
 
 
 def feature_store_path(spark: SparkSession, folder: str) -> str:
@@ -50,7 +57,8 @@ def build_feature_store(spark: SparkSession, folder: str, path: str | None = Non
     write_features(features, path)
     _BUILT_STORES.add(path)
     store = read_features(spark, path)
-    log.info("feature store %s: %d rows, schema %s", path, store.count(), store.schema.simpleString())
+    if log.isEnabledFor(logging.INFO):
+        log.info("feature store %s: %d rows, schema %s", path, store.count(), store.schema.simpleString())
     return store
 
 
@@ -60,11 +68,3 @@ def feature_store(spark: SparkSession, folder: str) -> DataFrame:
     if path not in _BUILT_STORES:
         return build_feature_store(spark, folder, path)
     return read_features(spark, path)
-
-
-_RUN_ID = uuid.uuid4().hex[:12]
-
-
-def run_id() -> str:
-    """An id of this process, naming the state folders its streams and merges start from."""
-    return _RUN_ID

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -30,6 +29,25 @@ _CSV_OPTIONS = {
 }
 
 
+# Output paths this process has written. Only these may be replaced: a write to
+# any other existing path fails instead of deleting what is there.
+_OWN_OUTPUTS: set[str] = set()
+
+
+def _save_mode(path: str) -> str:
+    return "overwrite" if path in _OWN_OUTPUTS else "errorifexists"
+
+
+def _claim(path: str) -> None:
+    _OWN_OUTPUTS.add(path)
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write `df` to `path`, replacing it only if this process wrote it before."""
+    df.write.mode(_save_mode(path)).format(fmt).save(path)
+    _claim(path)
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -47,7 +65,7 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = False) -> None:
-    """Write `df` as a CSV folder, replacing earlier output at `path`.
+    """Write `df` as a CSV folder, replacing this process's earlier output at `path`.
 
     One file per partition keeps the write parallel; `single_file` funnels
     everything through one task and is only for small exports.
@@ -55,11 +73,12 @@ def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool =
     if single_file:
         df = df.coalesce(1)
     (
-        df.write.mode("overwrite")
+        df.write.mode(_save_mode(path))
         .options(**_CSV_OPTIONS)
         .option("header", "true" if header else "false")
         .csv(path)
     )
+    _claim(path)
 
 
 def read_csv(
@@ -88,13 +107,14 @@ def read_csv(
 
 
 def write_features(df: DataFrame, path: str) -> None:
-    """Write the feature store as Parquet, replacing any earlier store.
+    """Write the feature store as Parquet, replacing the store this process wrote
+    there before; an append would double it.
 
-    Spark's overwrite commits files only when every task has finished, so a
-    stopped run leaves no success marker and a rerun replaces the whole store;
-    an append would double it.
+    Files are committed only when every task has finished, so a stopped run
+    leaves no success marker. A rerun in a new process writes a complete store
+    of its own instead of deleting one it did not write.
     """
-    df.write.mode("overwrite").parquet(path)
+    write_table(df, path)
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
@@ -121,20 +141,3 @@ def work_root(spark: SparkSession) -> str:
     sc.setCheckpointDir(local)
     return local
 
-
-def fresh_path(spark: SparkSession, label: str) -> str:
-    """A new, unused folder name under the work root for one run's output."""
-    return f"{work_root(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure `DataFrame.checkpoint()` has a reliable folder, and return it."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    root = work_root(spark)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return sc.getCheckpointDir()
-

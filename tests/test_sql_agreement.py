@@ -59,6 +59,8 @@ CASES = {
     "silent_enrollments": (pa.silent_enrollments_job, pa.SILENT_ENROLLMENTS_SQL, False),
     "orphan_log_keys": (pa.orphan_log_keys_job, pa.ORPHAN_LOG_KEYS_SQL, False),
     "log_quality_report": (pa.log_quality_report_job, pa.LOG_QUALITY_REPORT_SQL, False),
+    "course_retention_curve": (pa.course_retention_curve_job, pa.COURSE_RETENTION_CURVE_SQL, False),
+    "module_engagement": (pa.module_engagement_job, pa.MODULE_ENGAGEMENT_SQL, False),
 }
 
 
