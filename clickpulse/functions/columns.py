@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickpulse.schemas import LABEL_TEXT
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -70,10 +72,18 @@ def predicted_label(score: str | Column, threshold: float = 0.5) -> Column:
     return F.when(_col(score) > F.lit(threshold), 1).otherwise(0).cast("int")
 
 
+def map_values(c: str | Column, mapping: dict) -> Column:
+    """Replace each listed value by its mapping; any other value, or null, gives null."""
+    value = _col(c)
+    out = None
+    for k, v in mapping.items():
+        out = F.when(value == F.lit(k), F.lit(v)) if out is None else out.when(value == F.lit(k), F.lit(v))
+    return out if out is not None else F.lit(None)
+
+
 def label_text(label: str | Column) -> Column:
     """'Dropped Out' for 1, 'Retained' for 0, null otherwise."""
-    lab = _col(label)
-    return F.when(lab == 1, "Dropped Out").when(lab == 0, "Retained")
+    return map_values(label, LABEL_TEXT)
 
 
 def zero_filled(c: str | Column) -> Column:

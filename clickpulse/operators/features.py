@@ -76,6 +76,18 @@ def joined_blocks(log: DataFrame, key: str = "enrollment_id") -> DataFrame:
     return log.groupBy(key).agg(*activity_aggregates(), *event_aggregates(), *source_aggregates())
 
 
+def join_blocks(base: DataFrame, blocks: Sequence[DataFrame], key: str = "enrollment_id") -> DataFrame:
+    """Left-join per-key blocks onto `base`, side by side.
+
+    `joined_blocks` gives the same rows from a single aggregate; this form is
+    for blocks computed elsewhere.
+    """
+    out = base
+    for block in blocks:
+        out = out.join(block, key, "left")
+    return out
+
+
 def course_calendar(calendar: DataFrame) -> DataFrame:
     """One calendar row per course: identical repeats collapse; when a course has
     differing rows, the latest `to` wins, then the latest `from` (nulls last)."""
@@ -163,6 +175,7 @@ __all__ = [
     "enrollment_calendar",
     "enrollment_daily_activity",
     "event_type_counts",
+    "join_blocks",
     "joined_blocks",
     "recency_span_intensity",
     "source_counts",

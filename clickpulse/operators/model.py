@@ -30,6 +30,16 @@ def model_inputs(df: DataFrame, keep: Sequence[str] = (), features: Sequence[str
     return df.select(*others, *[zero_filled(c).alias(c) for c in features])
 
 
+def fill_zero(df: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
+    """Replace null, and NaN in floating columns, by 0 in `columns`."""
+    return df.na.fill(0, list(columns))
+
+
+def assemble(df: DataFrame, columns: Sequence[str] = FEATURES, output: str = "features") -> DataFrame:
+    """Add the ordered model inputs as one vector column (inputs filled with 0 first)."""
+    return VectorAssembler(inputCols=list(columns), outputCol=output).transform(fill_zero(df, columns))
+
+
 def input_array(features: Sequence[str] = FEATURES) -> F.Column:
     """The ordered model inputs of a row as an array of doubles, null and NaN as 0."""
     return F.array(*[zero_filled(c) for c in features])
@@ -115,12 +125,14 @@ def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return spark.createDataFrame([(n, float(v)) for n, v in zip(names, values)], _IMPORTANCE_SCHEMA)
 
 
-def rank_importances(importances: DataFrame, k: int | None = None) -> DataFrame:
-    """Rank 1 for the largest importance (ties by name), with the running share.
+def rank_importances(importances: DataFrame, k: int | None = None, ascending: bool = False) -> DataFrame:
+    """Rank 1 for the largest importance (the smallest when `ascending`), ties by
+    name, with the running share; `k` keeps the first k ranks.
 
     One row per model input, so the window is over a handful of rows.
     """
-    order = Window.orderBy(F.desc("importance"), F.asc("feature"))
+    first = F.asc("importance") if ascending else F.desc("importance")
+    order = Window.orderBy(first, F.asc("feature"))
     ranked = importances.select(
         "feature",
         "importance",

@@ -10,29 +10,25 @@ they are persisted and held in as few partitions as their size allows.
 from __future__ import annotations
 
 import logging
-import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from clickpulse.functions.columns import predicted_label
 from clickpulse.operators import evaluate as ev
 from clickpulse.operators.model import (
     feature_importances,
-    fit_classifier,
     input_names,
     load_model,
-    model_inputs,
     rank_importances,
     save_model,
     score,
 )
 from clickpulse.operators.profile import null_counts
 from clickpulse.operators.scoring import course_risk_summary, risk_roster, scenario_inputs, score_scenarios
-from clickpulse.operators.split import stratified_split, with_class_weight
+from clickpulse.operators.split import stratified_split
+from clickpulse.operators.training import evaluate_holdout, fit_on_split
 from clickpulse.plans.labelled import labelled
 from clickpulse.plans.store import dataset_path, feature_store
 from clickpulse.schemas import FEATURES, FORM_MAXIMA
@@ -40,9 +36,6 @@ from clickpulse.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
-# Training rows per partition when boosting; small tables use fewer tasks per pass.
-TRAIN_ROWS_PER_PARTITION = 200_000
-
 SCENARIO_INPUTS_SQL = (
     "SELECT scenario_id, round_even(total_events / greatest(active_days, 1), 2) AS events_per_active_day,\n  ("
     + " AND ".join(f"{c} BETWEEN 0 AND {hi}" for c, hi in FORM_MAXIMA.items())
@@ -54,16 +47,6 @@ SCENARIO_INPUTS_SQL = (
     + "] AS features\nFROM risk_scenarios"
 )
 
-_METRIC_SCHEMA = T.StructType(
-    [
-        T.StructField("report", T.StringType()),
-        T.StructField("measure", T.StringType()),
-        T.StructField("class_label", T.StringType()),
-        T.StructField("value", T.DoubleType()),
-    ]
-)
-
-
 @dataclass
 class TrainingRun:
     """Everything one training run produced."""
@@ -92,44 +75,24 @@ def saved_model(path: str) -> PipelineModel:
     return _LOADED[path]
 
 
-def _training_rows(split: DataFrame, key: str, label: str, train_rows: int) -> DataFrame:
-    rows = with_class_weight(model_inputs(split.where(F.col("split") == "train"), keep=(key, label)), label)
-    parts = max(1, math.ceil(train_rows / TRAIN_ROWS_PER_PARTITION))
-    if parts < rows.rdd.getNumPartitions():
-        rows = rows.coalesce(parts)
-    return rows
-
-
 def train_dropout_model(
     spark: SparkSession, folder: str, key: str = "enrollment_id", label: str = "dropout", **params
 ) -> TrainingRun:
     """Fit the class-weighted boosted trees on the training split of the labelled
-    features, save the model, and evaluate it on the hold-out beside the
-    always-dropout baseline."""
+    features, save the model with its input names, load it back, and evaluate
+    the saved model on the hold-out beside the always-dropout baseline."""
     rows = labelled(spark, folder)
     null_report = null_counts(rows)
     if log.isEnabledFor(logging.INFO):
         log.info("missing values before filling: %s", null_report.where("missing > 0").collect())
     split = stratified_split(rows, label, key).persist()
-    train_rows = split.where(F.col("split") == "train").count()
-    fitted = fit_classifier(_training_rows(split, key, label, train_rows), label, **params)
+    fitted = fit_on_split(split, key, label, **params)
 
     path = model_path(spark, folder)
     save_model(fitted, path, replace=path in _LOADED)
     _LOADED.pop(path, None)
     model = saved_model(path)
-
-    test_scores = (
-        score(model, split.where(F.col("split") == "test"), keep=(key, label))
-        .withColumn("predicted", predicted_label("score"))
-        .persist()
-    )
-    auc = ev.roc_auc_value(test_scores, label, "score")
-    metrics = (
-        spark.createDataFrame([("model", "auc", None, auc)], _METRIC_SCHEMA)
-        .unionByName(ev.report_rows(ev.class_report(test_scores, label, "predicted"), "model"))
-        .unionByName(ev.report_rows(ev.baseline_report(test_scores, label), "baseline"))
-    )
+    test_scores, metrics = evaluate_holdout(model, split, key, label)
     return TrainingRun(path, fitted, model, split, test_scores, metrics, null_report)
 
 
