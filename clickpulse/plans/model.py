@@ -58,6 +58,7 @@ class TrainingRun:
     test_scores: DataFrame
     metrics: DataFrame
     null_report: DataFrame
+    confusion: DataFrame
 
 
 _RUNS: dict[str, TrainingRun] = {}
@@ -93,7 +94,10 @@ def train_dropout_model(
     _LOADED.pop(path, None)
     model = saved_model(path)
     test_scores, metrics = evaluate_holdout(model, split, key, label)
-    return TrainingRun(path, fitted, model, split, test_scores, metrics, null_report)
+    confusion = ev.confusion(test_scores, label, "predicted")
+    if log.isEnabledFor(logging.INFO):
+        log.info("hold-out confusion (actual, predicted, rows): %s", [tuple(r) for r in confusion.collect()])
+    return TrainingRun(path, fitted, model, split, test_scores, metrics, null_report, confusion)
 
 
 def training_run(spark: SparkSession, folder: str, refresh: bool = False) -> TrainingRun:
@@ -120,7 +124,7 @@ def model_scores_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_confusion_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.confusion(training_run(spark, folder).test_scores)
+    return training_run(spark, folder).confusion
 
 
 def model_reload_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from clickpulse.schemas import TABLE_SCHEMAS
 from clickpulse.sources.tables import read_csv, read_table, write_csv
 from clickpulse.plans.store import dataset_path
 
+logger = logging.getLogger(__name__)
+
 LOG_ORDER = ("enrollment_id", "time", "source", "event", "object")
 
 TABLE_SHAPES_SQL = "\nUNION ALL\n".join(
@@ -112,8 +115,20 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "activity_log")
 
 
+def report(title: str, df: DataFrame, limit: int = 50) -> None:
+    """Log a small side table at INFO level; nothing runs when INFO is off."""
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("%s:\n%s", title, "\n".join(str(tuple(r)) for r in df.limit(limit).collect()))
+
+
 def log_profile_job(spark: SparkSession, folder: str) -> DataFrame:
-    return profile_log(spark, _log(spark, folder)).summary
+    """The log profile row; the schema, frequency tables and preview are reported."""
+    profile = profile_log(spark, _log(spark, folder))
+    report("log schema", profile.schema)
+    report("event frequencies", profile.event_frequencies)
+    report("source frequencies", profile.source_frequencies)
+    report("log preview", profile.preview)
+    return profile.summary
 
 
 def headerless_labels(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
@@ -152,7 +167,13 @@ def profile_small_tables(spark: SparkSession, folder: str) -> SmallTableProfile:
 
 
 def small_table_profile_job(spark: SparkSession, folder: str) -> DataFrame:
-    return profile_small_tables(spark, folder).summary
+    """Shapes and cardinalities; label shares, categories and previews are reported."""
+    profile = profile_small_tables(spark, folder)
+    report("label shares", profile.class_shares)
+    report("object categories", profile.category_frequencies)
+    for name, preview in profile.previews.items():
+        report(f"{name} preview", preview)
+    return profile.summary
 
 
 def table_shapes_job(spark: SparkSession, folder: str) -> DataFrame:
