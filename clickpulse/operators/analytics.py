@@ -212,7 +212,6 @@ __all__ = [
     "per_enrollment_activity",
     "recency_by_label",
     "silent_enrollments",
-    "side_by_side",
 ]
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from clickpulse.functions.columns import zero_filled
 from clickpulse.schemas import FEATURES
+from clickpulse.sources.tables import ensure_checkpoint_dir
 
 
 def model_inputs(df: DataFrame, keep: Sequence[str] = (), features: Sequence[str] = FEATURES) -> DataFrame:
@@ -78,8 +79,11 @@ def classifier_pipeline(
 def fit_classifier(train: DataFrame, label: str = "dropout", **params) -> PipelineModel:
     """Fit the pipeline on prepared training rows (inputs filled, `weight` set).
 
-    The training rows are persisted for the many passes boosting makes.
+    The training rows are persisted for the many passes boosting makes, and a
+    checkpoint folder is ensured: without one, the running predictions' lineage
+    grows with every round and overflows the stack long before 200 rounds.
     """
+    ensure_checkpoint_dir(train.sparkSession)
     prepared = train.withColumn(label, F.col(label).cast("double")).persist()
     try:
         return classifier_pipeline(label=label, **params).fit(prepared)

@@ -141,3 +141,19 @@ def work_root(spark: SparkSession) -> str:
     sc.setCheckpointDir(local)
     return local
 
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure reliable checkpoints have a folder, and return it.
+
+    Long iterative jobs (hundreds of boosting rounds) must cut their lineage;
+    without a checkpoint folder Spark skips those checkpoints silently.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if not current:
+        root = work_root(spark)
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        current = sc.getCheckpointDir()
+    return current
