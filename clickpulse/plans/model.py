@@ -10,6 +10,7 @@ they are persisted and held in as few partitions as their size allows.
 from __future__ import annotations
 
 import logging
+import threading
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -63,6 +64,7 @@ class TrainingRun:
 
 _RUNS: dict[str, TrainingRun] = {}
 _LOADED: dict[str, PipelineModel] = {}
+_RUN_LOCK = threading.RLock()
 
 
 def model_path(spark: SparkSession, folder: str) -> str:
@@ -71,9 +73,10 @@ def model_path(spark: SparkSession, folder: str) -> str:
 
 def saved_model(path: str) -> PipelineModel:
     """The model saved at `path`, loaded once per process."""
-    if path not in _LOADED:
-        _LOADED[path] = load_model(path)
-    return _LOADED[path]
+    with _RUN_LOCK:
+        if path not in _LOADED:
+            _LOADED[path] = load_model(path)
+        return _LOADED[path]
 
 
 def train_dropout_model(
@@ -104,9 +107,10 @@ def training_run(spark: SparkSession, folder: str, refresh: bool = False) -> Tra
     """The training run of `folder` in this process, fitting it on first use or
     when `refresh` asks for a new fit."""
     path = model_path(spark, folder)
-    if refresh or path not in _RUNS:
-        _RUNS[path] = train_dropout_model(spark, folder)
-    return _RUNS[path]
+    with _RUN_LOCK:
+        if refresh or path not in _RUNS:
+            _RUNS[path] = train_dropout_model(spark, folder)
+        return _RUNS[path]
 
 
 def trained_model(spark: SparkSession, folder: str) -> PipelineModel:

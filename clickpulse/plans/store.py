@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import os
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from clickpulse.sources.tables import read_features, read_table, work_root, writ
 log = logging.getLogger(__name__)
 
 _BUILT_STORES: set[str] = set()
+_STORE_LOCK = threading.RLock()
 _RUN_ID = uuid.uuid4().hex[:12]
 
 
@@ -65,6 +67,7 @@ def build_feature_store(spark: SparkSession, folder: str, path: str | None = Non
 def feature_store(spark: SparkSession, folder: str) -> DataFrame:
     """The feature store of `folder`, built once per process and then reused."""
     path = feature_store_path(spark, folder)
-    if path not in _BUILT_STORES:
-        return build_feature_store(spark, folder, path)
+    with _STORE_LOCK:
+        if path not in _BUILT_STORES:
+            return build_feature_store(spark, folder, path)
     return read_features(spark, path)
