@@ -148,3 +148,28 @@ def report_rows(report: DataFrame, name: str) -> DataFrame:
         F.col("f1").alias("value"),
     )
     return per_class.unionByName(accuracy)
+
+
+def quality_by_group(scored: DataFrame, group: str, label: str = "dropout", pred: str = "predicted") -> DataFrame:
+    """Per value of `group` (null kept): rows, accuracy, recall and precision of
+    each class, and the mean score; empty divisions give 0."""
+    a, p = F.col(label), F.col(pred)
+    cells = scored.groupBy(group).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if((a == 0) & (p == 0)).alias("tn"),
+        F.count_if((a == 0) & (p == 1)).alias("fp"),
+        F.count_if((a == 1) & (p == 0)).alias("fn"),
+        F.count_if((a == 1) & (p == 1)).alias("tp"),
+        F.avg("score").alias("mean_score"),
+    )
+    tn, fp, fn, tp = (F.col(x) for x in ("tn", "fp", "fn", "tp"))
+    return cells.select(
+        group,
+        "rows",
+        (tp + fn).alias("dropouts"),
+        _ratio(tn + tp, F.col("rows")).alias("accuracy"),
+        _ratio(tp, tp + fn).alias("recall_dropout"),
+        _ratio(tn, tn + fp).alias("recall_retained"),
+        _ratio(tp, tp + fp).alias("precision_dropout"),
+        "mean_score",
+    )

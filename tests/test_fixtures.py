@@ -204,3 +204,12 @@ def test_feature_plan_scans_log_once_without_python(tables):
     plan = engagement_features(log, enrollments, calendar)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("Expand") == 1
+
+
+def test_quality_by_group(scored):
+    rows = {r["g"]: r for r in ev.quality_by_group(scored.withColumn("g", F.lit("all")), "g").collect()}
+    row = rows["all"]
+    assert (row["rows"], row["dropouts"]) == (8, 5)
+    assert row["accuracy"] == pytest.approx(0.625)
+    assert (row["recall_dropout"], row["recall_retained"]) == pytest.approx((0.6, 2 / 3))
+    assert row["precision_dropout"] == pytest.approx(0.75)

@@ -121,3 +121,10 @@ def test_scenarios_are_all_scored(spark, trained):
     assert len(rows) == spark.read.parquet(f"{folder}/risk_scenarios.parquet").count()
     assert all(r["band"] in ("low", "medium", "high") for r in rows)
     assert any(not r["in_range"] for r in rows)
+
+
+def test_quality_by_course_adds_up(spark, trained):
+    folder, run = trained
+    rows = pm.model_quality_by_course_job(spark, folder).collect()
+    assert sum(r["rows"] for r in rows) == run.test_scores.count()
+    assert all(0.0 <= r["accuracy"] <= 1.0 for r in rows)
