@@ -8,14 +8,15 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from clickpulse.operators.incremental import course_day_rollup, feature_rollup
+from clickpulse.operators.incremental import feature_rollup
 from clickpulse.plans.analytics import DAILY_COURSE_ACTIVITY_SQL
 from clickpulse.plans.features import ENGAGEMENT_FEATURES_SQL
 from clickpulse.plans.profile import EVENT_COUNTS_SQL
 from clickpulse.plans.upsert import feature_store_upsert, split_by_time
 from clickpulse.schemas import LOG_SCHEMA
 from clickpulse.sources.tables import read_table
-from clickpulse.streaming.jobs import ingest_log, log_stream, maintain_rollup, running_frequencies
+from clickpulse.streaming.jobs import ingest_log, log_stream, running_frequencies
+from clickpulse.streaming.state import VersionedTable, stream_course_days, stream_engagement_features
 from tests.conftest import assert_same_rows, data_folder, duck
 
 FILES = 4
@@ -64,35 +65,6 @@ def test_split_by_time_keeps_every_row(spark):
     assert late.where(F.col("time").isNull()).count() == log.where(F.col("time").isNull()).count()
 
 
-def test_streamed_features_survive_restart(spark):
-    folder = data_folder("sf0.01")
-    work = scratch()
-    source = f"{work}/source"
-    write_log_files(spark, folder, source, parts=range(2))
-    rollup = feature_rollup(
-        spark, f"{work}/store", read_table(spark, folder, "enrollments"), read_table(spark, folder, "course_dates")
-    )
-    maintain_rollup(log_stream(spark, source, files_per_trigger=1), rollup, f"{work}/checkpoint")
-    first = rollup.current_seq()
-    assert first == 1
-    # More files arrive while the job is down; the restart resumes from the checkpoint.
-    write_log_files(spark, folder, source, parts=range(2, FILES))
-    got = maintain_rollup(log_stream(spark, source, files_per_trigger=1), rollup, f"{work}/checkpoint")
-    assert rollup.current_seq() == FILES - 1
-    want = duck(folder).execute(ENGAGEMENT_FEATURES_SQL).fetchall()
-    assert_same_rows(got.collect(), want)
-
-
-def test_streamed_course_days_equal_batch(spark):
-    folder = data_folder("odd")
-    work = scratch()
-    write_log_files(spark, folder, f"{work}/source")
-    rollup = course_day_rollup(spark, f"{work}/store", read_table(spark, folder, "enrollments"))
-    got = maintain_rollup(log_stream(spark, f"{work}/source", files_per_trigger=1), rollup, f"{work}/checkpoint")
-    want = duck(folder).execute(DAILY_COURSE_ACTIVITY_SQL).fetchall()
-    assert_same_rows(got.collect(), want)
-
-
 def test_streamed_event_frequencies_survive_restart(spark):
     folder = data_folder("odd")
     work = scratch()
@@ -116,3 +88,37 @@ def test_log_ingest_keeps_every_row_once(spark):
     got = spark.read.schema(LOG_SCHEMA).parquet(f"{work}/table")
     want = duck(folder).execute("SELECT * FROM activity_log").fetchall()
     assert_same_rows(got.collect(), want)
+
+
+def test_state_store_features_survive_restart(spark):
+    folder = data_folder("sf0.01")
+    work = scratch()
+    source = f"{work}/source"
+    write_log_files(spark, folder, source, parts=range(2))
+    table = VersionedTable(spark, f"{work}/table")
+    enrollments, calendar = read_table(spark, folder, "enrollments"), read_table(spark, folder, "course_dates")
+    stream_engagement_features(log_stream(spark, source, files_per_trigger=1), enrollments, calendar, table, f"{work}/ck")
+    assert table.latest() == 1
+    # More files arrive while the job is down; the restart resumes from the checkpoint.
+    write_log_files(spark, folder, source, parts=range(2, FILES))
+    got = stream_engagement_features(
+        log_stream(spark, source, files_per_trigger=1), enrollments, calendar, table, f"{work}/ck"
+    )
+    assert table.latest() == FILES - 1
+    want = duck(folder).execute(ENGAGEMENT_FEATURES_SQL).fetchall()
+    assert_same_rows(got.collect(), want)
+
+
+def test_state_store_course_days_equal_batch(spark):
+    folder = data_folder("odd")
+    work = scratch()
+    write_log_files(spark, folder, f"{work}/source")
+    table = VersionedTable(spark, f"{work}/table")
+    got = stream_course_days(
+        log_stream(spark, f"{work}/source", files_per_trigger=1),
+        read_table(spark, folder, "enrollments"),
+        table,
+        f"{work}/ck",
+    )
+    want = duck(folder).execute(DAILY_COURSE_ACTIVITY_SQL).fetchall()
+    assert_same_rows(got.collect(), want)
