@@ -14,64 +14,25 @@ State grows with distinct pairs, not with rows, and each batch reads and
 writes only the state of its own keys. The aggregation combines rows
 map-side before its shuffle, so a key holding a large share of the log is
 reduced first. Spark records each batch's timestamp in its offset log, so a
-replayed batch stamps the same time and rewrites the same table version.
+replayed batch stamps the same time and records the same table version again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import activity_day
 from clickpulse.operators.features import derived_features, event_aggregates, source_aggregates, with_course
 from clickpulse.operators.incremental import null_safe_join
 from clickpulse.schemas import FEATURE_STORE_COLUMNS
+from clickpulse.sources.versions import VersionStore
 
 TOTALS = "total"
-
-
-@dataclass
-class VersionedTable:
-    """A table written whole once per batch, as version `seq`, with a manifest
-    of finished versions; readers take the newest finished one."""
-
-    spark: SparkSession
-    root: str
-
-    def version_path(self, seq: int) -> str:
-        return f"{self.root}/versions/v={seq}"
-
-    def latest(self, before: int | None = None) -> int | None:
-        try:
-            manifest = self.spark.read.parquet(f"{self.root}/manifest")
-        except AnalysisException:
-            return None
-        if before is not None:
-            manifest = manifest.where(F.col("seq") < before)
-        return manifest.agg(F.max("seq")).first()[0]
-
-    def read(self, seq: int | None = None) -> DataFrame:
-        seq = self.latest() if seq is None else seq
-        if seq is None:
-            raise ValueError(f"no version recorded under {self.root}")
-        return self.spark.read.parquet(self.version_path(seq))
-
-    def write(self, seq: int, df: DataFrame) -> None:
-        """Write version `seq` (replacing an unfinished attempt at it) and record it."""
-        df.write.mode("overwrite").parquet(self.version_path(seq))
-        (
-            self.spark.range(1)
-            .select(F.lit(seq).alias("seq"), F.current_timestamp().alias("recorded_at"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("seq")
-            .parquet(f"{self.root}/manifest")
-        )
+TABLE = "table"
 
 
 def tagged_rows(stream: DataFrame, keys: Sequence[str], pairs: dict[str, Column], carry: Sequence[str]) -> DataFrame:
@@ -125,7 +86,7 @@ def refreshed_rows(
 
 def maintain(
     stream: DataFrame,
-    table: VersionedTable,
+    store: VersionStore,
     keys: Sequence[str],
     pairs: dict[str, Column],
     carry: Sequence[str],
@@ -134,7 +95,8 @@ def maintain(
     checkpoint: str,
     on_version: Callable[[DataFrame, DataFrame | None, int], None] | None = None,
 ) -> DataFrame:
-    """Run the stream to the end of its input, writing one table version per batch.
+    """Run the stream to the end of its input, recording one version of the
+    "table" in `store` per batch, named by the batch id.
 
     `finish` turns refreshed rows (keys, totals, distinct counts) into table
     rows; `on_version` sees each batch's new rows and the previous version.
@@ -147,14 +109,14 @@ def maintain(
         try:
             if changed.isEmpty():
                 return
-            prev_seq = table.latest(before=batch_id)
-            previous = table.read(prev_seq) if prev_seq is not None else None
+            prev_seq = store.latest_seq(TABLE, before=batch_id)
+            previous = store.read(TABLE, prev_seq) if prev_seq is not None else None
             fresh = finish(refreshed_rows(changed, previous, keys, total_columns, list(pairs)))
             if previous is not None:
                 kept = null_safe_join(previous, fresh.select(*keys), keys, "left_anti")
-                table.write(batch_id, kept.unionByName(fresh))
+                store.write(TABLE, batch_id, kept.unionByName(fresh))
             else:
-                table.write(batch_id, fresh)
+                store.write(TABLE, batch_id, fresh)
             if on_version is not None:
                 on_version(fresh, previous, batch_id)
         finally:
@@ -170,14 +132,14 @@ def maintain(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return table.read()
+    return store.read(TABLE)
 
 
 def stream_engagement_features(
     stream: DataFrame,
     enrollments: DataFrame,
     calendar: DataFrame,
-    table: VersionedTable,
+    store: VersionStore,
     checkpoint: str,
     on_version: Callable[[DataFrame, DataFrame | None, int], None] | None = None,
     key: str = "enrollment_id",
@@ -196,12 +158,12 @@ def stream_engagement_features(
         return derived_features(with_course(rows, enrollments, calendar, key)).select(*FEATURE_STORE_COLUMNS)
 
     return maintain(
-        stream, table, (key,), pairs, ("time", "event", "source"), totals, finish, checkpoint, on_version
+        stream, store, (key,), pairs, ("time", "event", "source"), totals, finish, checkpoint, on_version
     )
 
 
 def stream_course_days(
-    stream: DataFrame, enrollments: DataFrame, table: VersionedTable, checkpoint: str, key: str = "enrollment_id"
+    stream: DataFrame, enrollments: DataFrame, store: VersionStore, checkpoint: str, key: str = "enrollment_id"
 ) -> DataFrame:
     """Events and distinct active enrollments per (course, day), kept current as
     log rows stream in; ids without an enrollment form the null-course group."""
@@ -213,11 +175,11 @@ def stream_course_days(
     def finish(rows: DataFrame) -> DataFrame:
         return rows.select("course_id", "activity_date", "events", "active_enrollments")
 
-    return maintain(with_day, table, ("course_id", "activity_date"), pairs, (), totals, finish, checkpoint)
+    return maintain(with_day, store, ("course_id", "activity_date"), pairs, (), totals, finish, checkpoint)
 
 
 __all__ = [
-    "VersionedTable",
+    "TABLE",
     "maintain",
     "stream_course_days",
     "stream_engagement_features",

@@ -16,7 +16,8 @@ from clickpulse.plans.upsert import feature_store_upsert, split_by_time
 from clickpulse.schemas import LOG_SCHEMA
 from clickpulse.sources.tables import read_table
 from clickpulse.streaming.jobs import ingest_log, log_stream, running_frequencies
-from clickpulse.streaming.state import VersionedTable, stream_course_days, stream_engagement_features
+from clickpulse.sources.versions import VersionStore
+from clickpulse.streaming.state import TABLE, stream_course_days, stream_engagement_features
 from tests.conftest import assert_same_rows, data_folder, duck
 
 FILES = 4
@@ -69,11 +70,12 @@ def test_streamed_event_frequencies_survive_restart(spark):
     folder = data_folder("odd")
     work = scratch()
     write_log_files(spark, folder, f"{work}/source", parts=range(1))
-    running_frequencies(log_stream(spark, f"{work}/source", files_per_trigger=1), "event", f"{work}/table", f"{work}/ck")
+    store = VersionStore(spark, f"{work}/store")
+    running_frequencies(log_stream(spark, f"{work}/source", files_per_trigger=1), "event", store, f"{work}/ck")
     write_log_files(spark, folder, f"{work}/source", parts=range(1, FILES))
-    running_frequencies(log_stream(spark, f"{work}/source", files_per_trigger=1), "event", f"{work}/table", f"{work}/ck")
+    got = running_frequencies(log_stream(spark, f"{work}/source", files_per_trigger=1), "event", store, f"{work}/ck")
     want = duck(folder).execute(EVENT_COUNTS_SQL).fetchall()
-    assert_same_rows(spark.read.parquet(f"{work}/table").collect(), want)
+    assert_same_rows(got.collect(), want)
 
 
 def test_log_ingest_keeps_every_row_once(spark):
@@ -95,16 +97,16 @@ def test_state_store_features_survive_restart(spark):
     work = scratch()
     source = f"{work}/source"
     write_log_files(spark, folder, source, parts=range(2))
-    table = VersionedTable(spark, f"{work}/table")
+    store = VersionStore(spark, f"{work}/store")
     enrollments, calendar = read_table(spark, folder, "enrollments"), read_table(spark, folder, "course_dates")
-    stream_engagement_features(log_stream(spark, source, files_per_trigger=1), enrollments, calendar, table, f"{work}/ck")
-    assert table.latest() == 1
+    stream_engagement_features(log_stream(spark, source, files_per_trigger=1), enrollments, calendar, store, f"{work}/ck")
+    assert store.latest_seq(TABLE) == 1
     # More files arrive while the job is down; the restart resumes from the checkpoint.
     write_log_files(spark, folder, source, parts=range(2, FILES))
     got = stream_engagement_features(
-        log_stream(spark, source, files_per_trigger=1), enrollments, calendar, table, f"{work}/ck"
+        log_stream(spark, source, files_per_trigger=1), enrollments, calendar, store, f"{work}/ck"
     )
-    assert table.latest() == FILES - 1
+    assert store.latest_seq(TABLE) == FILES - 1
     want = duck(folder).execute(ENGAGEMENT_FEATURES_SQL).fetchall()
     assert_same_rows(got.collect(), want)
 
@@ -113,12 +115,25 @@ def test_state_store_course_days_equal_batch(spark):
     folder = data_folder("odd")
     work = scratch()
     write_log_files(spark, folder, f"{work}/source")
-    table = VersionedTable(spark, f"{work}/table")
     got = stream_course_days(
         log_stream(spark, f"{work}/source", files_per_trigger=1),
         read_table(spark, folder, "enrollments"),
-        table,
+        VersionStore(spark, f"{work}/store"),
         f"{work}/ck",
     )
     want = duck(folder).execute(DAILY_COURSE_ACTIVITY_SQL).fetchall()
     assert_same_rows(got.collect(), want)
+
+
+def test_version_store_appends_and_reads_newest(spark):
+    store = VersionStore(spark, f"{scratch()}/store")
+    assert store.latest_seq("t") is None
+    first = store.write("t", 0, spark.range(3))
+    store.write("t", 1, spark.range(5))
+    # A replay of batch 1 records a newer copy; the older folders stay on disk.
+    store.write("t", 1, spark.range(7))
+    assert store.latest_seq("t") == 1 and store.latest_seq("t", before=1) == 0
+    assert store.read("t").count() == 7
+    assert store.read("t", 0).count() == 3
+    assert spark.read.parquet(first).count() == 3
+    assert len(store.paths("t")) == 2
