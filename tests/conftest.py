@@ -12,6 +12,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 TABLES = ("activity_log", "enrollments", "dropout_truth", "course_dates", "course_objects", "risk_scenarios")
 
@@ -90,3 +91,16 @@ def assert_same_rows(spark_rows, duck_rows, ordered: bool = False):
         only_a = list((ca - cb).elements())[:5]
         only_b = list((cb - ca).elements())[:5]
         raise AssertionError(f"{len(a)} vs {len(b)} rows; only in Spark: {only_a}; only in SQL: {only_b}")
+
+
+FILES = 4
+
+
+def write_log_files(spark, folder, target, parts=range(FILES)):
+    """Write the log as separate files, one per hash bucket of the row, so a
+    stream reading one file per trigger sees several batches, with late rows
+    arriving after later ones."""
+    log = spark.read.parquet(f"{folder}/activity_log.parquet")
+    bucket = F.pmod(F.xxhash64(*log.columns), F.lit(FILES))
+    for i in parts:
+        log.where(bucket == i).coalesce(1).write.mode("append").parquet(target)

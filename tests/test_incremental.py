@@ -18,20 +18,7 @@ from clickpulse.sources.tables import read_table
 from clickpulse.streaming.jobs import ingest_log, log_stream, running_frequencies
 from clickpulse.sources.versions import VersionStore
 from clickpulse.streaming.state import TABLE, stream_course_days, stream_engagement_features
-from tests.conftest import assert_same_rows, data_folder, duck
-
-FILES = 4
-
-
-def write_log_files(spark, folder, target, parts=range(FILES)):
-    """Write the log as separate files, one per hash bucket of the row, so a
-    stream reading one file per trigger sees several batches, with late rows
-    arriving after later ones."""
-    log = read_table(spark, folder, "activity_log")
-    bucket = F.pmod(F.xxhash64(*log.columns), F.lit(FILES))
-    for i in parts:
-        log.where(bucket == i).coalesce(1).write.mode("append").parquet(target)
-
+from tests.conftest import FILES, assert_same_rows, data_folder, duck, write_log_files
 
 def scratch():
     return tempfile.mkdtemp(prefix="clickpulse-test-")
