@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from clickpulse.functions.columns import activity_day
 from clickpulse.operators.features import course_calendar, event_aggregates
 from clickpulse.operators.labels import valid_labels
-from clickpulse.operators.profile import side_by_side
 from clickpulse.schemas import EVENT_COUNT_COLUMNS, EVENTS, SOURCES
 
 DEFAULT_SKETCH_LG_K = 14
@@ -154,18 +153,25 @@ def log_quality_report(
     courses = enrollments.select(key, "course_id").join(course_calendar(calendar), "course_id", "left")
     joined = per_day.join(courses.select(key, F.lit(True).alias("known"), "from", "to"), key, "left")
     row_checks = QUALITY_CHECKS[:6]
-    summary = joined.agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in row_checks],
-        F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("rows"))), F.lit(0)).cast("long").alias("unknown_enrollment"),
-        F.coalesce(F.sum(F.when(F.col("day") < F.col("from"), F.col("rows"))), F.lit(0)).cast("long").alias("before_course_start"),
-        F.coalesce(F.sum(F.when(F.col("day") > F.col("to"), F.col("rows"))), F.lit(0)).cast("long").alias("after_course_end"),
+    checked = joined.select(
+        *row_checks,
+        F.when(F.col("known").isNull(), F.col("rows")).alias("unknown_enrollment"),
+        F.when(F.col("day") < F.col("from"), F.col("rows")).alias("before_course_start"),
+        F.when(F.col("day") > F.col("to"), F.col("rows")).alias("after_course_end"),
+        F.lit(None).cast("long").alias("repeated_row"),
     )
+    # Exact repeats: rows beyond the first of each group of identical rows.
     repeats = (
         log.groupBy(*log.columns)
         .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("repeated_row"))
+        .select(
+            *[F.lit(None).cast("long").alias(c) for c in QUALITY_CHECKS if c != "repeated_row"],
+            (F.col("n") - 1).alias("repeated_row"),
+        )
+    )
+    wide = checked.unionByName(repeats).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in QUALITY_CHECKS]
     )
-    wide = side_by_side(summary, repeats)
     return wide.unpivot([], list(QUALITY_CHECKS), "check", "rows")
 
 

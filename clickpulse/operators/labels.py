@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import label_text
-from clickpulse.operators.profile import side_by_side
 
 
 def valid_labels(truth: DataFrame, key: str = "enrollment_id", label: str = "dropout") -> DataFrame:
@@ -55,29 +54,38 @@ def dashboard_rows(features: DataFrame, truth: DataFrame, key: str = "enrollment
 def label_join_coverage(log: DataFrame, truth: DataFrame, key: str = "enrollment_id") -> DataFrame:
     """How logged and validly labelled enrollments overlap, plus label-table defects.
 
-    The two key sets are tagged and grouped once by key instead of joined, so
-    each side is shuffled a single time.
+    The two key sets are tagged and grouped once by key instead of joined, and
+    the label rows are grouped by (key, label) to count repeats; one global
+    aggregate over both gives the single result row.
     """
     logged = log.select(key).where(F.col(key).isNotNull()).select(
         key, F.lit(1).alias("in_log"), F.lit(0).alias("in_labels")
     )
     labelled = valid_labels(truth, key).select(key, F.lit(0).alias("in_log"), F.lit(1).alias("in_labels"))
-    keys = logged.unionByName(labelled).groupBy(key).agg(
-        F.max("in_log").alias("in_log"), F.max("in_labels").alias("in_labels")
-    )
-    overlap = keys.agg(
-        F.count_if(F.col("in_log") == 1).alias("logged"),
-        F.count_if(F.col("in_labels") == 1).alias("labelled"),
-        F.count_if((F.col("in_log") == 1) & (F.col("in_labels") == 1)).alias("matched"),
-        F.count_if((F.col("in_log") == 1) & (F.col("in_labels") == 0)).alias("log_only"),
-        F.count_if((F.col("in_log") == 0) & (F.col("in_labels") == 1)).alias("label_only"),
-    )
-    invalid = truth.agg(
-        F.count_if(F.col("dropout").isNull() | ~F.col("dropout").isin(0, 1)).alias("invalid_label_rows")
+    keys = (
+        logged.unionByName(labelled)
+        .groupBy(key)
+        .agg(F.max("in_log").alias("in_log"), F.max("in_labels").alias("in_labels"))
+        .select("in_log", "in_labels", F.lit(None).cast("long").alias("n"), F.lit(None).cast("boolean").alias("invalid"))
     )
-    repeated = (
+    label_rows = (
         truth.groupBy(key, "dropout")
         .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("repeated_label_rows"))
+        .select(
+            F.lit(None).cast("int").alias("in_log"),
+            F.lit(None).cast("int").alias("in_labels"),
+            "n",
+            (F.col("dropout").isNull() | ~F.col("dropout").isin(0, 1)).alias("invalid"),
+        )
+    )
+    both = keys.unionByName(label_rows)
+    in_log, in_labels = F.col("in_log") == 1, F.col("in_labels") == 1
+    return both.agg(
+        F.count_if(in_log).alias("logged"),
+        F.count_if(in_labels).alias("labelled"),
+        F.count_if(in_log & in_labels).alias("matched"),
+        F.count_if(in_log & (F.col("in_labels") == 0)).alias("log_only"),
+        F.count_if((F.col("in_log") == 0) & in_labels).alias("label_only"),
+        F.coalesce(F.sum(F.when(F.col("invalid"), F.col("n"))), F.lit(0)).cast("long").alias("invalid_label_rows"),
+        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("repeated_label_rows"),
     )
-    return side_by_side(overlap, invalid, repeated)

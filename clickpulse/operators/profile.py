@@ -15,17 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def side_by_side(*frames: DataFrame) -> DataFrame:
-    """Place single-row global aggregates next to each other as one row."""
-    return reduce(lambda a, b: a.join(b, how="cross"), frames)
-
-
-def shape(df: DataFrame, name: str) -> DataFrame:
-    """(table_name, row_count, column_count) of one table."""
-    return df.agg(F.count(F.lit(1)).alias("row_count")).select(
+def shape(df: DataFrame, name: str, extra: dict[str, F.Column] | None = None) -> DataFrame:
+    """(table_name, row_count, column_count) of one table, plus any `extra`
+    aggregates computed in the same pass."""
+    extra = extra or {}
+    return df.agg(F.count(F.lit(1)).alias("row_count"), *[c.alias(n) for n, c in extra.items()]).select(
         F.lit(name).alias("table_name"),
         "row_count",
         F.lit(len(df.columns)).cast("int").alias("column_count"),
+        *extra,
     )
 
 

@@ -6,6 +6,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickpulse.operators import profile as prof
 from clickpulse.schemas import TABLE_SCHEMAS
@@ -144,8 +145,11 @@ def profile_small_tables(spark: SparkSession, folder: str) -> SmallTableProfile:
     truth = headerless_labels(spark, folder)
     objects = read_table(spark, folder, "course_objects")
     calendar = read_table(spark, folder, "course_dates")
-    card = prof.cardinality(enrollments, {"distinct_learners": "username", "distinct_courses": "course_id"})
-    first = prof.shape(enrollments, "enrollments").join(card, how="cross")
+    first = prof.shape(
+        enrollments,
+        "enrollments",
+        {"distinct_learners": F.count_distinct("username"), "distinct_courses": F.count_distinct("course_id")},
+    )
     others = [
         prof.shape(df, name).selectExpr("*", "CAST(NULL AS BIGINT) AS distinct_learners", "CAST(NULL AS BIGINT) AS distinct_courses")
         for name, df in (("dropout_truth", truth), ("course_objects", objects), ("course_dates", calendar))
