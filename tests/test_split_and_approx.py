@@ -7,7 +7,6 @@ import math
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from clickpulse.operators.split import split_quotas, stratified_split
 from clickpulse.plans import analytics as pa
