@@ -22,6 +22,7 @@ def ts(text):
     return T.fromisoformat(text)
 
 
+# Learners, courses and actions below are made up for the test.
 # key 1: a repeated row and activity on the last course day; key 2: a midnight
 # crossing, a leap day and a null object; key 3: unlisted event and source after
 # the course ended; key 4: a course missing from the calendar; key 5: enrolled
@@ -119,7 +120,7 @@ def test_label_join_coverage(tables):
     }
 
 
-# Metrics fixture: rows 3 and 4 tie; row 5 sits on the threshold and predicts 0.
+# Scores made up for the test: rows 3 and 4 tie; row 5 sits on the threshold and predicts 0.
 SCORES = [(1, 1, 0.9), (2, 1, 0.8), (3, 1, 0.6), (4, 0, 0.6), (5, 1, 0.5), (6, 0, 0.3), (7, 1, 0.2), (8, 0, 0.1)]
 
 
