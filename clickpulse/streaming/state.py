@@ -111,14 +111,17 @@ def maintain(
                 return
             prev_seq = store.latest_seq(TABLE, before=batch_id)
             previous = store.read(TABLE, prev_seq) if prev_seq is not None else None
-            fresh = finish(refreshed_rows(changed, previous, keys, total_columns, list(pairs)))
-            if previous is not None:
-                kept = null_safe_join(previous, fresh.select(*keys), keys, "left_anti")
-                store.write(TABLE, batch_id, kept.unionByName(fresh))
-            else:
-                store.write(TABLE, batch_id, fresh)
-            if on_version is not None:
-                on_version(fresh, previous, batch_id)
+            fresh = finish(refreshed_rows(changed, previous, keys, total_columns, list(pairs))).persist()
+            try:
+                if previous is not None:
+                    kept = null_safe_join(previous, fresh.select(*keys), keys, "left_anti")
+                    store.write(TABLE, batch_id, kept.unionByName(fresh))
+                else:
+                    store.write(TABLE, batch_id, fresh)
+                if on_version is not None:
+                    on_version(fresh, previous, batch_id)
+            finally:
+                fresh.unpersist()
         finally:
             changed.unpersist()
 
