@@ -69,6 +69,17 @@ CASES = {
 def test_job_matches_sql(spark, name, folder_name):
     job, sql, ordered = CASES[name]
     folder = data_folder(folder_name)
-    got = job(spark, folder).collect()
+    df = job(spark, folder)
+    got = df.collect()
+    assert "EvalPython" not in df._jdf.queryExecution().executedPlan().toString()
     want = duck(folder).execute(sql).fetchall()
     assert_same_rows(got, want, ordered=ordered)
+
+
+@pytest.mark.parametrize(
+    "job, columns",
+    [(pp.key_coverage_job, "enrollment_id:bigint"), (pp.time_range_job, "time:timestamp_ntz")],
+)
+def test_scans_read_only_needed_columns(spark, job, columns):
+    plan = job(spark, data_folder("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert f"ReadSchema: struct<{columns}>" in plan
