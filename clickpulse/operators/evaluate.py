@@ -8,7 +8,7 @@ MLlib's distributed evaluator (a range sort of the distinct scores).
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -173,3 +173,59 @@ def quality_by_group(scored: DataFrame, group: str, label: str = "dropout", pred
         _ratio(tp, tp + fp).alias("precision_dropout"),
         "mean_score",
     )
+
+
+# Score buckets per group when ranking for the ROC area; buckets follow score order.
+AUC_BUCKETS = 4096
+
+
+def grouped_roc_auc(
+    df: DataFrame, group: str, label: str = "dropout", score: str = "score", buckets: int = AUC_BUCKETS
+) -> DataFrame:
+    """Exact ROC area per value of `group` (null kept): ties count one half,
+    null when a group lacks a class.
+
+    Rows are first counted per (group, score). Scores then fall into buckets
+    that follow score order, a small table of per-bucket negatives gives each
+    bucket its offset, and scores are ranked only within their bucket, so a
+    group holding most rows is still spread over many tasks.
+    """
+    counts = df.where(F.col(label).isin(0, 1) & F.col(score).isNotNull()).groupBy(group, score).agg(
+        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
+    )
+    lo, hi = counts.agg(F.min(score), F.max(score)).first()
+    span = (hi - lo) if lo is not None and hi > lo else 1.0
+    low = lo if lo is not None else 0.0
+    bucket = F.least(F.floor((F.col(score) - F.lit(low)) / F.lit(span) * buckets), F.lit(buckets - 1)).cast("int")
+    bucketed = counts.select(group, score, "_pos", "_neg", bucket.alias("_b"))
+
+    per_bucket = bucketed.groupBy(group, "_b").agg(F.sum("_neg").alias("_bneg"))
+    lower = Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(group, "_b", F.coalesce(F.sum("_bneg").over(lower), F.lit(0)).alias("_offset"))
+
+    within = Window.partitionBy(group, "_b").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = null_safe_group_join(bucketed, offsets, group).select(
+        group,
+        "_pos",
+        "_neg",
+        (F.col("_offset") + F.coalesce(F.sum("_neg").over(within), F.lit(0))).alias("_below"),
+    )
+    return ranked.groupBy(group).agg(
+        F.sum("_pos").cast("long").alias("positives"),
+        F.sum("_neg").cast("long").alias("negatives"),
+        F.sum(F.col("_pos") * (F.col("_below") + F.col("_neg") / 2.0)).alias("_wins"),
+    ).select(
+        group,
+        "positives",
+        "negatives",
+        F.when((F.col("positives") > 0) & (F.col("negatives") > 0), F.col("_wins") / (F.col("positives") * F.col("negatives")))
+        .cast("double")
+        .alias("auc"),
+    )
+
+
+def null_safe_group_join(left: DataFrame, right: DataFrame, group: str) -> DataFrame:
+    """Join per-(group, bucket) offsets back, a null group matching the null group."""
+    r = right.withColumnRenamed(group, "_g")
+    cond = left[group].eqNullSafe(r["_g"]) & (left["_b"] == r["_b"])
+    return left.join(r, cond, "inner").drop("_g").drop(r["_b"])

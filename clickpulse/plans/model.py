@@ -138,6 +138,13 @@ def model_quality_by_course_job(spark: SparkSession, folder: str) -> DataFrame:
     return ev.quality_by_group(run.test_scores.join(courses, "enrollment_id", "inner"), "course_id")
 
 
+def model_auc_by_course_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact hold-out ROC area of the trained model per course (null course kept)."""
+    run = training_run(spark, folder)
+    courses = run.split.select("enrollment_id", "course_id")
+    return ev.grouped_roc_auc(run.test_scores.join(courses, "enrollment_id", "inner"), "course_id")
+
+
 def model_reload_job(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of every labelled row from the fitted model and from a fresh load of
     the saved one, side by side."""

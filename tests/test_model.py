@@ -128,3 +128,12 @@ def test_quality_by_course_adds_up(spark, trained):
     rows = pm.model_quality_by_course_job(spark, folder).collect()
     assert sum(r["rows"] for r in rows) == run.test_scores.count()
     assert all(0.0 <= r["accuracy"] <= 1.0 for r in rows)
+
+
+def test_auc_by_course_covers_the_holdout(spark, trained):
+    folder, run = trained
+    rows = pm.model_auc_by_course_job(spark, folder).collect()
+    quotas = {r["dropout"]: r["count"] for r in run.split.where("split = 'test'").groupBy("dropout").count().collect()}
+    assert sum(r["positives"] for r in rows) == quotas[1]
+    assert sum(r["negatives"] for r in rows) == quotas[0]
+    assert all(r["auc"] is None or 0.0 <= r["auc"] <= 1.0 for r in rows)

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from clickpulse.operators.evaluate import grouped_roc_auc
 from clickpulse.operators.split import split_quotas, stratified_split
 from clickpulse.plans import analytics as pa
 from clickpulse.plans import labelled as pl
@@ -85,3 +86,28 @@ def test_binned_auc_is_close_to_exact(spark, folder_name):
     assert (row["positives"], row["negatives"]) == (exact[1], exact[2])
     assert abs(row["auc"] - exact[0]) <= 0.01
 
+
+
+@pytest.mark.parametrize("folder_name", ["odd", "sf0.01"])
+@pytest.mark.parametrize("buckets", [1, 7, 4096])
+def test_grouped_auc_matches_brute_force(spark, folder_name, buckets):
+    folder = data_folder(folder_name)
+    scored = pl.scored_with_stand_in(spark, folder).join(
+        pl.labelled(spark, folder).select("enrollment_id", "course_id"), "enrollment_id"
+    )
+    got = {r["course_id"]: (r["positives"], r["negatives"], r["auc"]) for r in grouped_roc_auc(scored, "course_id", buckets=buckets).collect()}
+    sql = f"""WITH {pl.SCORED_CTE},
+    s AS (SELECT sc.*, l.course_id FROM scored sc JOIN labelled l USING (enrollment_id)),
+    pairs AS (
+      SELECT p.course_id, sum(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0 END) AS wins
+      FROM s p JOIN s n ON p.course_id IS NOT DISTINCT FROM n.course_id AND p.dropout = 1 AND n.dropout = 0
+      GROUP BY p.course_id
+    ),
+    sizes AS (SELECT course_id, count(*) FILTER (WHERE dropout = 1) AS pos, count(*) FILTER (WHERE dropout = 0) AS neg FROM s GROUP BY course_id)
+    SELECT z.course_id, z.pos, z.neg, CASE WHEN z.pos > 0 AND z.neg > 0 THEN coalesce(w.wins, 0) / (z.pos * z.neg) END
+    FROM sizes z LEFT JOIN pairs w ON w.course_id IS NOT DISTINCT FROM z.course_id"""
+    want = {r[0]: (r[1], r[2], r[3]) for r in duck(folder).execute(sql).fetchall()}
+    assert got.keys() == want.keys()
+    for k, (p, n, auc) in want.items():
+        assert got[k][:2] == (p, n)
+        assert (auc is None and got[k][2] is None) or got[k][2] == pytest.approx(auc, abs=1e-12)
