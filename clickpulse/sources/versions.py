@@ -57,14 +57,21 @@ class VersionStore:
         latest = F.max_by("path", F.struct("recorded_at", "path")).alias("path")
         return manifest.where(F.col("name") == name).groupBy("seq").agg(latest)
 
-    def latest_seq(self, name: str, before: int | None = None) -> int | None:
-        """The newest recorded sequence number of `name`, or the newest below `before`."""
+    def latest(self, name: str, before: int | None = None) -> tuple[int, str] | None:
+        """(seq, folder) of the newest recorded version of `name`, or of the newest
+        below `before`, from one read of the manifest."""
         recorded = self._recorded(name)
         if recorded is None:
             return None
         if before is not None:
             recorded = recorded.where(F.col("seq") < before)
-        return recorded.agg(F.max("seq")).first()[0]
+        row = recorded.orderBy(F.desc("seq")).limit(1).first()
+        return (row["seq"], row["path"]) if row is not None else None
+
+    def latest_seq(self, name: str, before: int | None = None) -> int | None:
+        """The newest recorded sequence number of `name`, or the newest below `before`."""
+        found = self.latest(name, before)
+        return found[0] if found else None
 
     def paths(self, name: str, upto: int | None = None) -> dict[int, str]:
         """The recorded folder of each sequence number (one small row per batch)."""
@@ -77,8 +84,11 @@ class VersionStore:
 
     def read(self, name: str, seq: int | None = None) -> DataFrame:
         """One recorded version: `seq`, or the newest."""
-        seq = self.latest_seq(name) if seq is None else seq
-        path = self.paths(name, seq).get(seq) if seq is not None else None
+        if seq is None:
+            found = self.latest(name)
+            path = found[1] if found else None
+        else:
+            path = self.paths(name, seq).get(seq)
         if path is None:
             raise ValueError(f"no {name} version {seq} recorded under {self.root}")
         return self.spark.read.parquet(path)

@@ -109,8 +109,8 @@ def maintain(
         try:
             if changed.isEmpty():
                 return
-            prev_seq = store.latest_seq(TABLE, before=batch_id)
-            previous = store.read(TABLE, prev_seq) if prev_seq is not None else None
+            found = store.latest(TABLE, before=batch_id)
+            previous = store.spark.read.parquet(found[1]) if found else None
             fresh = finish(refreshed_rows(changed, previous, keys, total_columns, list(pairs))).persist()
             try:
                 if previous is not None:
