@@ -50,14 +50,31 @@ def course_engagement_summary(log: DataFrame, enrollments: DataFrame, key: str =
 
 def learner_engagement_rollup(log: DataFrame, enrollments: DataFrame, key: str = "enrollment_id") -> DataFrame:
     """Per exact non-null username: courses, enrollments, log rows and distinct
-    active days over all of the learner's enrollments together."""
-    days = enrollment_day_events(log, key)
-    joined = enrollments.where(F.col("username").isNotNull()).join(days, key, "left")
-    return joined.groupBy("username").agg(
-        F.count_distinct("course_id").alias("courses"),
-        F.count_distinct(key).alias("enrollments"),
-        F.coalesce(F.sum("events"), F.lit(0)).cast("long").alias("total_events"),
-        F.count_distinct("activity_date").alias("active_days"),
+    active days over all of the learner's enrollments together.
+
+    Courses and enrollments come from the enrollment table alone. The log is
+    reduced to (enrollment, day) rows, which meet the enrollments and are then
+    reduced to (learner, day), so active days are a plain count with no
+    distinct-count expansion of the joined rows.
+    """
+    learners = enrollments.where(F.col("username").isNotNull())
+    per_learner = learners.groupBy("username").agg(
+        F.count_distinct("course_id").alias("courses"), F.count(F.lit(1)).alias("enrollments")
+    )
+    learner_days = (
+        enrollment_day_events(log, key)
+        .join(learners.select(key, "username"), key, "inner")
+        .groupBy("username", "activity_date")
+        .agg(F.sum("events").alias("events"))
+        .groupBy("username")
+        .agg(F.sum("events").alias("total_events"), F.count("activity_date").alias("active_days"))
+    )
+    return per_learner.join(learner_days, "username", "left").select(
+        "username",
+        "courses",
+        "enrollments",
+        F.coalesce(F.col("total_events"), F.lit(0)).cast("long").alias("total_events"),
+        F.coalesce(F.col("active_days"), F.lit(0)).cast("long").alias("active_days"),
     )
 
 
