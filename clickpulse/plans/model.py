@@ -173,12 +173,26 @@ def top_importances_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+_ROSTERS: set[str] = set()
+
+
 def at_risk_roster(spark: SparkSession, folder: str) -> DataFrame:
     """Score every logged enrollment, write the roster table (replacing the
     previous one) and return it as stored."""
     roster = risk_roster(trained_model(spark, folder), feature_store(spark, folder))
     path = dataset_path(spark, folder, "at_risk_roster")
-    write_table(roster, path)
+    with _RUN_LOCK:
+        write_table(roster, path)
+        _ROSTERS.add(path)
+    return spark.read.parquet(path)
+
+
+def stored_roster(spark: SparkSession, folder: str) -> DataFrame:
+    """This run's roster table, written first if it does not exist yet."""
+    path = dataset_path(spark, folder, "at_risk_roster")
+    with _RUN_LOCK:
+        if path not in _ROSTERS:
+            return at_risk_roster(spark, folder)
     return spark.read.parquet(path)
 
 
@@ -187,7 +201,7 @@ def at_risk_roster_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def course_risk_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    return course_risk_summary(at_risk_roster(spark, folder))
+    return course_risk_summary(stored_roster(spark, folder))
 
 
 def scenario_inputs_job(spark: SparkSession, folder: str) -> DataFrame:
