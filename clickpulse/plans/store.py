@@ -16,10 +16,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse.operators.features import engagement_features
-from clickpulse.sources.tables import read_features, read_table, work_root, write_features
+from clickpulse.sources.tables import read_features, read_table, work_root
+from clickpulse.sources.versions import VersionStore
 
 log = logging.getLogger(__name__)
 
+FEATURES_TABLE = "features"
 _BUILT_STORES: set[str] = set()
 _STORE_LOCK = threading.RLock()
 _RUN_ID = uuid.uuid4().hex[:12]
@@ -48,26 +50,33 @@ def feature_store_path(spark: SparkSession, folder: str) -> str:
 
 
 def build_feature_store(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Compute the engagement features of `folder`, write them as the Parquet
-    feature store (replacing any earlier one) and return the store as read back."""
-    path = path or feature_store_path(spark, folder)
+    """Compute the engagement features of `folder`, record them as the newest
+    version of the Parquet feature store and return the store as read back.
+
+    Each build is a new, complete version; readers take the newest, so a
+    rebuild replaces the store without touching files that earlier readers
+    may still be scanning, and a build that stops half-way is never seen.
+    """
+    store = VersionStore(spark, path or feature_store_path(spark, folder))
     features = engagement_features(
         read_table(spark, folder, "activity_log"),
         read_table(spark, folder, "enrollments"),
         read_table(spark, folder, "course_dates"),
     )
-    write_features(features, path)
-    _BUILT_STORES.add(path)
-    store = read_features(spark, path)
+    with _STORE_LOCK:
+        latest = store.latest(FEATURES_TABLE)
+        written = store.write(FEATURES_TABLE, latest[0] + 1 if latest else 0, features)
+        _BUILT_STORES.add(store.root)
+    result = read_features(spark, written)
     if log.isEnabledFor(logging.INFO):
-        log.info("feature store %s: %d rows, schema %s", path, store.count(), store.schema.simpleString())
-    return store
+        log.info("feature store %s: %d rows, schema %s", written, result.count(), result.schema.simpleString())
+    return result
 
 
 def feature_store(spark: SparkSession, folder: str) -> DataFrame:
-    """The feature store of `folder`, built once per process and then reused."""
-    path = feature_store_path(spark, folder)
+    """The newest feature store of `folder`, built once per process and then reused."""
+    root = feature_store_path(spark, folder)
     with _STORE_LOCK:
-        if path not in _BUILT_STORES:
-            return build_feature_store(spark, folder, path)
-    return read_features(spark, path)
+        if root not in _BUILT_STORES:
+            return build_feature_store(spark, folder, root)
+    return VersionStore(spark, root).read(FEATURES_TABLE)
