@@ -9,7 +9,9 @@ from clickpulse.functions.columns import map_values
 from clickpulse.operators import analytics as an
 from clickpulse.operators import features as feat
 from clickpulse.operators.model import assemble, fill_zero, rank_importances
-from clickpulse.operators.training import train_and_evaluate
+from clickpulse.operators.split import class_weights, stratified_split
+from clickpulse.operators.training import train_and_evaluate, training_rows
+from clickpulse.plans import labelled as pl
 from clickpulse.schemas import EVENT_COUNT_COLUMNS, FEATURES
 from clickpulse.sources.tables import read_table
 from tests.conftest import data_folder
@@ -86,3 +88,18 @@ def test_train_and_evaluate_on_dataframes(spark):
     rows = metrics.collect()
     assert len(rows) == 1 + 2 * (1 + 4 * 4)
     assert model.stages[0].getInputCols() == list(FEATURES)
+
+
+def test_weights_ignore_test_rows(spark):
+    labelled = pl.labelled(spark, data_folder("sf0.01"))
+    split = stratified_split(labelled.select("enrollment_id", "dropout")).cache()
+    flipped = split.withColumn(
+        "dropout", F.when(F.col("split") == "test", 1 - F.col("dropout")).otherwise(F.col("dropout"))
+    )
+    assert sorted(class_weights(split).collect()) == sorted(class_weights(flipped).collect())
+
+    def weights(s):
+        rows = training_rows(s.join(labelled.drop("dropout"), "enrollment_id"))
+        return {r["dropout"]: r["weight"] for r in rows.select("dropout", "weight").distinct().collect()}
+
+    assert weights(split) == weights(flipped)
