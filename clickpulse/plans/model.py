@@ -109,6 +109,10 @@ def training_run(spark: SparkSession, folder: str, refresh: bool = False) -> Tra
     path = model_path(spark, folder)
     with _RUN_LOCK:
         if refresh or path not in _RUNS:
+            old = _RUNS.pop(path, None)
+            if old is not None:
+                old.split.unpersist()
+                old.test_scores.unpersist()
             _RUNS[path] = train_dropout_model(spark, folder)
         return _RUNS[path]
 

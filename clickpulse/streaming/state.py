@@ -11,7 +11,8 @@ groups it touched, so a table row is refreshed from:
 - the previous distinct counts plus the pairs first seen in this batch.
 
 State grows with distinct pairs, not with rows, and each batch reads and
-writes only the state of its own keys. The aggregation combines rows
+writes only the state of its own keys. It is kept in RocksDB, off the JVM
+heap, unless the session chose another state store. The aggregation combines rows
 map-side before its shuffle, so a key holding a large share of the log is
 reduced first. Spark records each batch's timestamp in its offset log, so a
 replayed batch stamps the same time and records the same table version again.
@@ -20,9 +21,10 @@ replayed batch stamps the same time and records the same table version again.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import activity_day
@@ -34,6 +36,32 @@ from clickpulse.sources.versions import VersionStore
 TOTALS = "total"
 TABLE = "table"
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+HEAP_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def off_heap_state(spark: SparkSession):
+    """Start streaming queries with their state in RocksDB rather than on the JVM
+    heap, unless the session already chose a provider other than the default.
+
+    The setting is read when a query starts and recorded in its checkpoint, so
+    it holds across restarts; the session's own value is restored afterwards.
+    """
+    current = spark.conf.get(STATE_PROVIDER, None)
+    if current not in (None, HEAP_PROVIDER):
+        yield
+        return
+    spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        if current is None:
+            spark.conf.unset(STATE_PROVIDER)
+        else:
+            spark.conf.set(STATE_PROVIDER, current)
+
 
 def tagged_rows(stream: DataFrame, keys: Sequence[str], pairs: dict[str, Column], carry: Sequence[str]) -> DataFrame:
     """Each row once as a totals row (kind 'total', null value) and once per
@@ -125,13 +153,14 @@ def maintain(
         finally:
             changed.unpersist()
 
-    query = (
-        state.writeStream.outputMode("update")
-        .foreachBatch(on_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with off_heap_state(stream.sparkSession):
+        query = (
+            state.writeStream.outputMode("update")
+            .foreachBatch(on_batch)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

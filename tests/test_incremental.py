@@ -17,7 +17,14 @@ from clickpulse.schemas import LOG_SCHEMA
 from clickpulse.sources.tables import read_table
 from clickpulse.streaming.jobs import ingest_log, log_stream, running_frequencies
 from clickpulse.sources.versions import VersionStore
-from clickpulse.streaming.state import TABLE, stream_course_days, stream_engagement_features
+from clickpulse.streaming.state import (
+    ROCKSDB_PROVIDER,
+    STATE_PROVIDER,
+    TABLE,
+    off_heap_state,
+    stream_course_days,
+    stream_engagement_features,
+)
 from tests.conftest import FILES, assert_same_rows, data_folder, duck, write_log_files
 
 def scratch():
@@ -124,3 +131,10 @@ def test_version_store_appends_and_reads_newest(spark):
     assert store.read("t", 0).count() == 3
     assert spark.read.parquet(first).count() == 3
     assert len(store.paths("t")) == 2
+
+
+def test_state_store_setting_is_scoped(spark):
+    before = spark.conf.get(STATE_PROVIDER, None)
+    with off_heap_state(spark):
+        assert spark.conf.get(STATE_PROVIDER) == ROCKSDB_PROVIDER
+    assert spark.conf.get(STATE_PROVIDER, None) == before
