@@ -21,6 +21,7 @@ CASES = {
     "recency_span_intensity": (pf.recency_span_intensity_job, pf.RECENCY_SPAN_INTENSITY_SQL, False),
     "enrollment_daily_activity": (pf.enrollment_daily_activity_job, pf.ENROLLMENT_DAILY_ACTIVITY_SQL, False),
     "feature_store_roundtrip": (pf.feature_store_roundtrip_job, pf.ENGAGEMENT_FEATURES_SQL, False),
+    "early_engagement_features": (pf.early_engagement_features_job, pf.EARLY_ENGAGEMENT_FEATURES_SQL, False),
     "log_profile": (pp.log_profile_job, pp.LOG_PROFILE_SQL, False),
     "small_table_profile": (pp.small_table_profile_job, pp.SMALL_TABLE_PROFILE_SQL, False),
     "table_shapes": (pp.table_shapes_job, pp.TABLE_SHAPES_SQL, False),
