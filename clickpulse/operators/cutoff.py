@@ -18,8 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickpulse.operators.analytics import dropout_rate_by
 from clickpulse.operators.features import enrollment_calendar
 from clickpulse.operators.incremental import activity_partials, features_from_partials
+from clickpulse.operators.labels import valid_labels
 
 
 def cutoff_dates(
@@ -49,8 +51,36 @@ def early_engagement_features(
     """
     if days < 0:
         raise ValueError(f"days must be zero or more, got {days}")
+    early = early_cells(log, cutoff_dates(enrollments, calendar, days, key), key)
+    return features_from_partials(early, enrollments, calendar, key)
+
+
+def early_cells(log: DataFrame, cutoffs: DataFrame, key: str = "enrollment_id") -> DataFrame:
+    """The log's (enrollment, day, object) cells on days before each
+    enrollment's cut-off; cells without a day are left out."""
     cells = activity_partials(log, key)
-    early = cells.join(cutoff_dates(enrollments, calendar, days, key), key, "inner").where(
-        F.col("activity_date") < F.col("cutoff")
+    return (
+        cells.join(cutoffs, key, "inner").where(F.col("activity_date") < F.col("cutoff")).drop("cutoff")
+    )
+
+
+def early_dropout_rate_by_active_days(
+    log: DataFrame,
+    enrollments: DataFrame,
+    calendar: DataFrame,
+    truth: DataFrame,
+    days: int = 14,
+    key: str = "enrollment_id",
+) -> DataFrame:
+    """Labelled enrollments whose course start is known, grouped by their
+    distinct active days before the cut-off (0 when they logged nothing
+    early): enrollments, dropouts and dropout rate per group."""
+    cutoffs = cutoff_dates(enrollments, calendar, days, key)
+    active = early_cells(log, cutoffs, key).groupBy(key).agg(
+        F.count_distinct("activity_date").alias("active_days")
+    )
+    population = cutoffs.select(key).join(valid_labels(truth, key), key, "inner")
+    rows = population.join(active, key, "left").select(
+        key, "dropout", F.coalesce(F.col("active_days"), F.lit(0)).alias("active_days")
     )
-    return features_from_partials(early.drop("cutoff"), enrollments, calendar, key)
+    return dropout_rate_by(rows, "active_days")

@@ -20,7 +20,8 @@ from clickpulse.operators.model import input_array
 from clickpulse.operators.profile import null_counts
 from clickpulse.operators.scoring import risk_bands
 from clickpulse.operators.split import class_weights, stratified_split
-from clickpulse.plans.features import ENGAGEMENT_FEATURES_CTE
+from clickpulse.operators.cutoff import early_dropout_rate_by_active_days
+from clickpulse.plans.features import EARLY_CUTOFFS_CTE, EARLY_DAYS, ENGAGEMENT_FEATURES_CTE
 from clickpulse.plans.store import feature_store
 from clickpulse.schemas import FEATURE_STORE_COLUMNS, FEATURES
 from clickpulse.sources.tables import read_table
@@ -198,6 +199,24 @@ SELECT active_days, count(*)::BIGINT AS labelled, count(*) FILTER (WHERE dropout
   count(*) FILTER (WHERE dropout = 1) / count(*) AS dropout_rate
 FROM days JOIN valid_labels USING (enrollment_id) GROUP BY active_days"""
 
+EARLY_DROPOUT_RATE_BY_ACTIVE_DAYS_SQL = f"""WITH {EARLY_CUTOFFS_CTE},
+early_days AS (
+  SELECT l.enrollment_id, count(DISTINCT CAST(l."time" AS DATE))::BIGINT AS active_days
+  FROM activity_log l JOIN cutoffs k ON k.enrollment_id = l.enrollment_id
+  WHERE CAST(l."time" AS DATE) < k.cutoff
+  GROUP BY l.enrollment_id
+),
+valid_labels AS (
+  SELECT enrollment_id, min(dropout) AS dropout FROM dropout_truth
+  WHERE dropout IN (0, 1) GROUP BY enrollment_id HAVING min(dropout) = max(dropout)
+)
+SELECT coalesce(d.active_days, 0) AS active_days, count(*)::BIGINT AS labelled,
+  count(*) FILTER (WHERE v.dropout = 1)::BIGINT AS dropouts,
+  count(*) FILTER (WHERE v.dropout = 1) / count(*) AS dropout_rate
+FROM cutoffs k JOIN valid_labels v ON v.enrollment_id = k.enrollment_id
+LEFT JOIN early_days d ON d.enrollment_id = k.enrollment_id
+GROUP BY 1"""
+
 RECENCY_BY_LABEL_SQL = f"""WITH {LABELLED_FEATURES_CTE}
 SELECT dropout, days_before_course_end, count(*)::BIGINT AS enrollments FROM labelled GROUP BY 1, 2"""
 
@@ -288,5 +307,18 @@ def dropout_rate_by_active_days_job(spark: SparkSession, folder: str) -> DataFra
     )
 
 
+def early_dropout_rate_by_active_days_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Dropout rate by active days in the first two weeks of the course, with
+    learners who logged nothing early in the 0 group: how early the labels
+    can be told apart."""
+    return early_dropout_rate_by_active_days(
+        read_table(spark, folder, "activity_log"),
+        read_table(spark, folder, "enrollments"),
+        read_table(spark, folder, "course_dates"),
+        read_table(spark, folder, "dropout_truth"),
+        EARLY_DAYS,
+    )
+
+
 def recency_by_label_job(spark: SparkSession, folder: str) -> DataFrame:
     return an.recency_by_label(labelled(spark, folder))

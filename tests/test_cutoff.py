@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from clickpulse.operators.cutoff import cutoff_dates, early_engagement_features
+from clickpulse.operators.cutoff import cutoff_dates, early_dropout_rate_by_active_days, early_engagement_features
 from clickpulse.operators.features import engagement_features
 from clickpulse.plans.features import EARLY_DAYS
 from clickpulse.sources.tables import read_table
@@ -77,3 +77,17 @@ def test_equals_full_features_of_a_cut_log(spark):
     got = early_engagement_features(log, enrollments, calendar, EARLY_DAYS).collect()
     assert len(got) > 0
     assert_same_rows(got, [tuple(r) for r in want], ordered=False)
+
+
+def test_dropout_rate_keeps_learners_without_early_activity(spark):
+    log, enrollments, calendar = small_tables(spark)
+    # Labels made up for this test: 3 has no course start, 9 no enrollment,
+    # 4 is labelled twice alike and 5 has a value that is not a label.
+    truth = spark.createDataFrame(
+        [(1, 0), (2, 1), (3, 1), (4, 1), (4, 1), (9, 1), (5, 2)], "enrollment_id long, dropout int"
+    )
+    got = {
+        r["active_days"]: (r["labelled"], r["dropouts"], r["dropout_rate"])
+        for r in early_dropout_rate_by_active_days(log, enrollments, calendar, truth, days=3).collect()
+    }
+    assert got == {2: (1, 0, 0.0), 1: (1, 1, 1.0), 0: (1, 1, 1.0)}

@@ -52,6 +52,11 @@ CASES = {
     "label_join_coverage": (pl.label_join_coverage_job, pl.LABEL_JOIN_COVERAGE_SQL, False),
     "dropout_rate_by_course": (pl.dropout_rate_by_course_job, pl.DROPOUT_RATE_BY_COURSE_SQL, False),
     "dropout_rate_by_active_days": (pl.dropout_rate_by_active_days_job, pl.DROPOUT_RATE_BY_ACTIVE_DAYS_SQL, False),
+    "early_dropout_rate_by_active_days": (
+        pl.early_dropout_rate_by_active_days_job,
+        pl.EARLY_DROPOUT_RATE_BY_ACTIVE_DAYS_SQL,
+        False,
+    ),
     "recency_by_label": (pl.recency_by_label_job, pl.RECENCY_BY_LABEL_SQL, False),
     "course_engagement_summary": (pa.course_engagement_summary_job, pa.COURSE_ENGAGEMENT_SUMMARY_SQL, False),
     "learner_engagement_rollup": (pa.learner_engagement_rollup_job, pa.LEARNER_ENGAGEMENT_ROLLUP_SQL, False),
