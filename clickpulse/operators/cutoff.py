@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickpulse.functions.columns import activity_day
 from clickpulse.operators.analytics import dropout_rate_by
 from clickpulse.operators.features import enrollment_calendar
 from clickpulse.operators.incremental import activity_partials, features_from_partials
@@ -75,12 +76,12 @@ def early_dropout_rate_by_active_days(
     """Labelled enrollments whose course start is known, grouped by their
     distinct active days before the cut-off (0 when they logged nothing
     early): enrollments, dropouts and dropout rate per group."""
-    cutoffs = cutoff_dates(enrollments, calendar, days, key)
-    active = early_cells(log, cutoffs, key).groupBy(key).agg(
-        F.count_distinct("activity_date").alias("active_days")
-    )
-    population = cutoffs.select(key).join(valid_labels(truth, key), key, "inner")
-    rows = population.join(active, key, "left").select(
-        key, "dropout", F.coalesce(F.col("active_days"), F.lit(0)).alias("active_days")
+    population = cutoff_dates(enrollments, calendar, days, key).join(valid_labels(truth, key), key, "inner")
+    # Distinct (enrollment, day) pairs, deduplicated before the shuffle: a hot
+    # enrollment contributes one row per active day.
+    days_seen = (
+        log.select(F.col(key).alias("_k"), activity_day("time").alias("_day")).where(F.col("_day").isNotNull()).distinct()
     )
+    early = (F.col(key) == F.col("_k")) & (F.col("_day") < F.col("cutoff"))
+    rows = population.join(days_seen, early, "left").groupBy(key, "dropout").agg(F.count("_day").alias("active_days"))
     return dropout_rate_by(rows, "active_days")
