@@ -213,7 +213,8 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = documents_of(docs, id_col, text_col).where("doc_id IS NOT NULL")
     every = seeds(rows)
-    earliest = (
+    # Written first, so that both sides of the join are shuffled for it and a very common seed can be split.
+    earliest = stored(
         every.where("first")
         .groupBy("seed")
         .agg(F.min("doc_id").alias("source_id"), F.min_by("place", "doc_id").alias("source_place"), F.max("doc_id").alias("last_id"))
