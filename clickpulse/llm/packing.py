@@ -50,7 +50,7 @@ class WordEncoder(dict):
     in a row.
     """
 
-    def __init__(self, ranks: dict[bytes, int], most: int = 1_500_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], most: int = 400_000) -> None:
         super().__init__()
         self.bpe = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.most = most

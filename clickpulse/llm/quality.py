@@ -11,9 +11,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PUNCTUATION = ".,;:!?\"'()[]{}<>|#*$%&+-=_/\\~^`@«»“”„…"
-SYMBOLS = "#*$%&|<>!"
-WHITE_SPACE = r"[ \t-\r]+"
+# White space and punctuation, as parts of regular expressions.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F«»“”„…]+"
+SYMBOLS = "[#*$%&|<>!]"
 
 MAX_LABELLED = 20_000
 MAX_UNLABELLED = 10_000
@@ -41,11 +41,11 @@ def level(share: Column) -> Column:
 def text_terms(text: Column) -> Column:
     """The words of a whole text without punctuation, and terms for its style:
     how much of it is symbols, how much capitals, and how often words recur."""
-    words = F.split(F.translate(F.lower(text), PUNCTUATION, ""), WHITE_SPACE)
+    words = F.split(F.lower(text), BETWEEN_WORDS)
     distinct = F.array_distinct(words)
     size = F.greatest(F.length(text), F.lit(1))
-    symbols = (size - F.length(F.translate(text, SYMBOLS, ""))) / size
-    capitals = (size - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))) / size
+    symbols = F.regexp_count(text, F.lit(SYMBOLS)) / size
+    capitals = F.regexp_count(text, F.lit("[A-Z]")) / size
     style = [
         F.concat(F.lit("symbols="), level(symbols)),
         F.concat(F.lit("capitals="), level(capitals)),
