@@ -31,6 +31,15 @@ def documents_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("doc_id"), text_bytes(text_col).alias("text"))
 
 
+def with_text(rows: DataFrame, docs: DataFrame, text: Column) -> DataFrame:
+    """Rows that hold a document as the struct `document`, as documents with the
+    columns of `docs` and another text."""
+    columns = {name: F.col("document").getField(name) for name in docs.columns} | {"text": text}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return rows.select(*(column.alias(name) for name, column in columns.items()))
+
+
 def byte_slices(batch: pd.DataFrame, column: str, most_bytes: int = 1 << 22) -> Iterator[pd.DataFrame]:
     """Cut a batch into runs of rows whose texts hold about `most_bytes` in all."""
     sizes = np.cumsum([len(text) for text in batch[column]]) // most_bytes

@@ -219,7 +219,11 @@ def main_blocks(tree: PageTree) -> list[str]:
 
 
 def main_text(html: str) -> str:
-    """The page's main text, blocks joined by an empty line."""
+    """The page's main text, blocks joined by an empty line. A tag cut off at the
+    end of the page is not text."""
+    last = html.rfind("<")
+    if last >= 0 and ">" not in html[last:] and re.match("[a-zA-Z/!]", html[last + 1 : last + 2]):
+        html = html[:last]
     tree = PageTree()
     tree.feed(html)
     tree.finish()

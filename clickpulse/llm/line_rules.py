@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.llm.columns import text_bytes
+from clickpulse.llm.columns import text_bytes, with_text
 
 SYMBOLS = b"#*$%&|<>"
 SENTENCE_ENDS = (b".", b"!", b"?", b":", b";", b'"', b"'", b")", "…".encode(), "”".encode(), "»".encode(), "。".encode())
@@ -126,8 +126,7 @@ def rule_report(docs: DataFrame) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
-    """The documents kept, with their bad lines removed and `n_chars` brought up to date."""
-    judged = judged_documents(docs).where("line_rules.kept").withColumn("text", F.col("line_rules.clean_text"))
-    if "n_chars" in docs.columns:
-        judged = judged.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return judged.select(docs.columns)
+    """The documents kept, with their bad lines removed and `n_chars` brought up
+    to date. All other columns, whatever their names, stay as they are."""
+    rows = judged_documents(docs.select(F.struct(*docs.columns).alias("document"), "text")).where("line_rules.kept")
+    return with_text(rows, docs, F.col("line_rules.clean_text"))

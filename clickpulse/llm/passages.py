@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.llm.columns import byte_slices, documents_of, mixed, word_hashes
+from clickpulse.llm.columns import byte_slices, documents_of, mixed, with_text, word_hashes
 from clickpulse.llm.tables import stored
 
 SEED_WORDS = 5
@@ -31,6 +31,7 @@ def seed_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     Of every twelve neighbouring runs of five words, the one with the smallest
     hash is a seed, so two texts that share sixteen words in a row share a seed.
+    The same seed counts once within twelve words.
     """
     n = len(hashes) - SEED_WORDS + 1
     runs = np.zeros(n, np.uint64)
@@ -39,6 +40,14 @@ def seed_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     runs = mixed(runs)
     windows = np.lib.stride_tricks.sliding_window_view(runs, min(SEED_WINDOW, n))
     places = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    if len(np.unique(runs[places])) < len(places):  # repeating text holds the same seed again and again
+        last: dict[int, int] = {}
+        kept = []
+        for place, value in zip(places.tolist(), runs[places].tolist()):
+            if place - last.get(value, -SEED_WINDOW) >= SEED_WINDOW:
+                last[value] = place
+                kept.append(place)
+        places = np.array(kept)
     return runs[places], places
 
 
@@ -286,10 +295,10 @@ def without_shared_passages(docs: DataFrame) -> DataFrame:
     def cut(texts: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.Series:
         return pd.Series([without_spans(t, a, b) for t, a, b in zip(texts, starts, sizes)], dtype=object)
 
-    joined = docs.join(spans, docs["doc_id"] == spans["span_id"], "left")
-    whole = joined.where("span_id IS NULL").select(docs.columns)
-    changed = joined.where("span_id IS NOT NULL").withColumn("text", cut(F.col("text").cast("binary"), "span_starts", "span_sizes"))
-    changed = changed.where("text != ''")
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return whole.union(changed.select(docs.columns))
+    rows = docs.select(F.col("doc_id").alias("own_id"), F.struct(*docs.columns).alias("document"))
+    joined = rows.join(spans, F.col("own_id") == F.col("span_id"), "left")
+    changed = joined.where("span_id IS NOT NULL").withColumn(
+        "left_text", cut(F.col("document.text").cast("binary"), "span_starts", "span_sizes")
+    )
+    whole = joined.where("span_id IS NULL").select("document.*")
+    return whole.union(with_text(changed.where("left_text != ''"), docs, F.col("left_text")))

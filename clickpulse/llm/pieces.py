@@ -49,7 +49,7 @@ class PieceTransducer:
     weighs nothing and any other is infinite, so one path is left.
     """
 
-    def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: dict[int, int], most: int = 400_000) -> None:
+    def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: dict[int, int], most: int = 800_000) -> None:
         self.costs = {piece: -score for piece, (_, score) in pieces.items()}
         self.byte_ids, self.most = byte_ids, most
         self.texts = {i: piece.encode() for piece, (i, _) in pieces.items()} | {i: bytes([b]) for b, i in byte_ids.items()}

@@ -202,11 +202,16 @@ def classify_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.
     return model.score(docs).withColumn("kept", kept)
 
 
+def classified(docs: DataFrame, labels: DataFrame, *others: Column) -> DataFrame:
+    metadata = [c for c in ("lang", "source", "n_chars") if c in docs.columns]
+    return classify_documents(docs.select("doc_id", "text", *metadata, *others), labels)
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Each document's id, scores and verdict."""
-    return classify_documents(docs, labels).select("doc_id", "text_score", "metadata_score", "score", "kept")
+    return classified(docs, labels).select("doc_id", "text_score", "metadata_score", "score", "kept")
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier keeps."""
-    return classify_documents(docs, labels).where("kept").select(docs.columns)
+    """The documents that the classifier keeps, with all their columns, whatever their names."""
+    return classified(docs, labels, F.struct(*docs.columns).alias("document")).where("kept").select("document.*")
