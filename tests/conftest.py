@@ -14,6 +14,10 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+# Python workers import the library from this repository, wherever the tests start.
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [REPO, os.environ.get("PYTHONPATH")]))
+
 TABLES = ("activity_log", "enrollments", "dropout_truth", "course_dates", "course_objects", "risk_scenarios")
 
 
