@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-import logging
 import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpulse.operators.labels import dashboard_rows
 from clickpulse.plans import model as pm
 from clickpulse.plans.features import ENGAGEMENT_FEATURES_CTE
 from clickpulse.plans.profile import profile_log, profile_small_tables
-from clickpulse.plans.store import build_feature_store, dataset_path, feature_store, feature_store_path
+from clickpulse.plans.store import build_feature_store, feature_store, feature_store_path, outputs, report
 from clickpulse.schemas import FEATURE_STORE_COLUMNS
-from clickpulse.sources.tables import read_csv, read_table, write_csv, write_table
-
-log = logging.getLogger(__name__)
+from clickpulse.sources.tables import read_csv, read_table, write_csv
 
 DASHBOARD_EXPORT_SQL = f"""WITH {ENGAGEMENT_FEATURES_CTE},
 labels AS (SELECT DISTINCT enrollment_id, dropout FROM dropout_truth WHERE enrollment_id IS NOT NULL)
@@ -36,14 +34,16 @@ def export_schema(features: DataFrame) -> T.StructType:
 
 def dashboard_export(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Join the feature store to the label rows, write the 22-column CSV (header,
-    no index column, replacing earlier output) and return it as read back."""
+    no index column) as the current export and return it as read back."""
     features = feature_store(spark, folder)
     rows = dashboard_rows(features, read_table(spark, folder, "dropout_truth"))
-    path = path or dataset_path(spark, folder, "dashboard_export")
+    store = outputs(spark, folder)
+    path = path or store.new_path("dashboard_export")
     write_csv(rows, path, header=True)
+    store.record("dashboard_export", store.next_seq("dashboard_export"), path)
     exported = read_csv(spark, path, export_schema(features), header=True, multiline=True)
-    if log.isEnabledFor(logging.INFO):
-        log.info("dashboard export %s: %d rows, %d columns", path, exported.count(), len(exported.columns))
+    size = exported.agg(F.count("*").alias("row_count"), F.lit(len(exported.columns)).alias("column_count"))
+    report(spark, folder, dashboard_export_size=size)
     return exported
 
 
@@ -80,17 +80,25 @@ def dropout_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
 
     t = time.time()
     log_profile = profile_log(spark, read_table(spark, folder, "activity_log"))
-    profile_path = dataset_path(spark, folder, "profile")
-    write_table(log_profile.summary, f"{profile_path}/log_summary")
-    write_table(log_profile.event_frequencies, f"{profile_path}/event_frequencies")
-    write_table(log_profile.source_frequencies, f"{profile_path}/source_frequencies")
+    profile_path = outputs(spark, folder).root
+    report(
+        spark,
+        folder,
+        log_summary=log_profile.summary,
+        event_frequencies=log_profile.event_frequencies,
+        source_frequencies=log_profile.source_frequencies,
+    )
     stages.record("log profile", profile_path, 1, t)
 
     t = time.time()
     small = profile_small_tables(spark, folder)
-    write_table(small.summary, f"{profile_path}/small_tables")
-    write_table(small.class_shares, f"{profile_path}/class_shares")
-    write_table(small.category_frequencies, f"{profile_path}/category_frequencies")
+    report(
+        spark,
+        folder,
+        small_tables=small.summary,
+        class_shares=small.class_shares,
+        category_frequencies=small.category_frequencies,
+    )
     stages.record("small table profile", profile_path, 4, t)
 
     t = time.time()
@@ -99,18 +107,15 @@ def dropout_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
 
     t = time.time()
     run = pm.training_run(spark, folder, refresh=True)
-    metrics_path = dataset_path(spark, folder, "model_metrics")
-    write_table(run.metrics, metrics_path)
     stages.record("train and evaluate", run.model_path, run.test_scores.count(), t)
 
     t = time.time()
     ranking = pm.importance_ranking(spark, folder)
-    ranking_path = dataset_path(spark, folder, "feature_importances")
-    write_table(ranking, ranking_path)
-    stages.record("feature importances", ranking_path, len(pm.input_names(run.model)), t)
+    report(spark, folder, feature_importances=ranking)
+    stages.record("feature importances", f"{outputs(spark, folder).root}/report_feature_importances", len(pm.input_names(run.model)), t)
 
     t = time.time()
-    export_path = dataset_path(spark, folder, "dashboard_export")
+    export_path = outputs(spark, folder).new_path("dashboard_export")
     exported = dashboard_export(spark, folder, export_path)
     stages.record("dashboard export", export_path, exported.count(), t)
 

@@ -1,15 +1,14 @@
 """Model jobs: train and evaluate the dropout classifier, rank its inputs, and
 score enrollments and what-if scenarios.
 
-A training run fits the model once per process and data folder, saves it
-with its input names, and loads it back once; every scoring job uses that
-saved model. Boosting makes hundreds of passes over the training rows, so
+A training run fits the model once for the input files of a data folder, saves
+it with its input names, and loads it back; every scoring job, in this process
+or a later one, uses that saved model. Boosting makes hundreds of passes over the training rows, so
 they are persisted and held in as few partitions as their size allows.
 """
 
 from __future__ import annotations
 
-import logging
 import threading
 from dataclasses import dataclass
 
@@ -31,11 +30,9 @@ from clickpulse.operators.scoring import course_risk_summary, risk_roster, scena
 from clickpulse.operators.split import stratified_split
 from clickpulse.operators.training import evaluate_holdout, fit_on_split
 from clickpulse.plans.labelled import labelled
-from clickpulse.plans.store import dataset_path, feature_store
+from clickpulse.plans.store import LABELLED_INPUTS, feature_store, input_stamp, outputs, report
 from clickpulse.schemas import FEATURES, FORM_MAXIMA
-from clickpulse.sources.tables import read_table, write_table
-
-log = logging.getLogger(__name__)
+from clickpulse.sources.tables import read_table
 
 SCENARIO_INPUTS_SQL = (
     "SELECT scenario_id, round_even(total_events / greatest(active_days, 1), 2) AS events_per_active_day,\n  ("
@@ -62,65 +59,83 @@ class TrainingRun:
     confusion: DataFrame
 
 
-_RUNS: dict[str, TrainingRun] = {}
-_LOADED: dict[str, PipelineModel] = {}
+# Runs and models of this process, by application and input files, so that a
+# stopped session's tables are never used again.
+_RUNS: dict[tuple[str, str, str], TrainingRun] = {}
+_LOADED: dict[tuple[str, str], PipelineModel] = {}
 _RUN_LOCK = threading.RLock()
+MODEL = "dropout_model"
 
 
-def model_path(spark: SparkSession, folder: str) -> str:
-    return dataset_path(spark, folder, "dropout_model")
-
-
-def saved_model(path: str) -> PipelineModel:
-    """The model saved at `path`, loaded once per process."""
+def saved_model(spark: SparkSession, path: str) -> PipelineModel:
+    """The model saved at `path`, loaded once per application."""
+    at = spark.sparkContext.applicationId, path
     with _RUN_LOCK:
-        if path not in _LOADED:
-            _LOADED[path] = load_model(path)
-        return _LOADED[path]
+        if at not in _LOADED:
+            _LOADED[at] = load_model(path)
+        return _LOADED[at]
 
 
 def train_dropout_model(
-    spark: SparkSession, folder: str, key: str = "enrollment_id", label: str = "dropout", **params
+    spark: SparkSession,
+    folder: str,
+    key: str = "enrollment_id",
+    label: str = "dropout",
+    path: str | None = None,
+    **params,
 ) -> TrainingRun:
     """Fit the class-weighted boosted trees on the training split of the labelled
     features, save the model with its input names, load it back, and evaluate
-    the saved model on the hold-out beside the always-dropout baseline."""
+    the saved model on the hold-out beside the always-dropout baseline.
+
+    With the `path` of a model saved earlier for the same input files, that
+    model is evaluated and nothing is fitted. Null counts, metrics and the
+    hold-out confusion matrix are stored as reports.
+    """
+    stamp = input_stamp(spark, folder, *LABELLED_INPUTS)
     rows = labelled(spark, folder)
     null_report = null_counts(rows)
-    if log.isEnabledFor(logging.INFO):
-        log.info("missing values before filling: %s", null_report.where("missing > 0").collect())
     split = stratified_split(rows, label, key).persist()
-    fitted = fit_on_split(split, key, label, **params)
-
-    path = model_path(spark, folder)
-    save_model(fitted, path, replace=path in _LOADED)
-    _LOADED.pop(path, None)
-    model = saved_model(path)
+    if path is None:
+        fitted, store = fit_on_split(split, key, label, **params), outputs(spark, folder)
+        path = store.new_path(MODEL)
+        save_model(fitted, path)
+        store.record(MODEL, store.next_seq(MODEL), path, stamp)
+    else:
+        fitted = load_model(path)
+    model = saved_model(spark, path)
     test_scores, metrics = evaluate_holdout(model, split, key, label)
     confusion = ev.confusion(test_scores, label, "predicted")
-    if log.isEnabledFor(logging.INFO):
-        log.info("hold-out confusion (actual, predicted, rows): %s", [tuple(r) for r in confusion.collect()])
+    report(spark, folder, training_nulls=null_report, model_metrics=metrics, model_confusion=confusion)
     return TrainingRun(path, fitted, model, split, test_scores, metrics, null_report, confusion)
 
 
+def saved_model_path(spark: SparkSession, folder: str) -> str | None:
+    """Where the current model lies, if it was fitted on the input files as they are now."""
+    return outputs(spark, folder).current(MODEL, input_stamp(spark, folder, *LABELLED_INPUTS))
+
+
 def training_run(spark: SparkSession, folder: str, refresh: bool = False) -> TrainingRun:
-    """The training run of `folder` in this process, fitting it on first use or
-    when `refresh` asks for a new fit."""
-    path = model_path(spark, folder)
+    """The evaluated model of `folder`. It is fitted if there is none for the
+    present input files, or when `refresh` asks for a new fit."""
+    application = spark.sparkContext.applicationId
+    at = application, outputs(spark, folder).root, input_stamp(spark, folder, *LABELLED_INPUTS)
     with _RUN_LOCK:
-        if refresh or path not in _RUNS:
-            old = _RUNS.pop(path, None)
-            if old is not None:
+        for other in [k for k in _RUNS if k[0] != application or (k[:2] == at[:2] and (refresh or k != at))]:
+            old = _RUNS.pop(other)
+            if other[0] == application:
                 old.split.unpersist()
                 old.test_scores.unpersist()
-            _RUNS[path] = train_dropout_model(spark, folder)
-        return _RUNS[path]
+        if at not in _RUNS:
+            path = None if refresh else saved_model_path(spark, folder)
+            _RUNS[at] = train_dropout_model(spark, folder, path=path)
+        return _RUNS[at]
 
 
 def trained_model(spark: SparkSession, folder: str) -> PipelineModel:
-    """The saved model of `folder`, trained first if this process has not yet."""
-    run = training_run(spark, folder)
-    return saved_model(run.model_path)
+    """The saved model of `folder`, trained first if there is none for its present files."""
+    path = saved_model_path(spark, folder)
+    return saved_model(spark, path) if path else training_run(spark, folder).model
 
 
 def train_dropout_model_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,27 +192,21 @@ def top_importances_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-_ROSTERS: set[str] = set()
+ROSTER = "at_risk_roster"
 
 
 def at_risk_roster(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every logged enrollment, write the roster table (replacing the
-    previous one) and return it as stored."""
+    """Score every logged enrollment, make the result the current roster table
+    and return it as stored."""
+    stamp = input_stamp(spark, folder, *LABELLED_INPUTS)
     roster = risk_roster(trained_model(spark, folder), feature_store(spark, folder))
-    path = dataset_path(spark, folder, "at_risk_roster")
-    with _RUN_LOCK:
-        write_table(roster, path)
-        _ROSTERS.add(path)
-    return spark.read.parquet(path)
+    return outputs(spark, folder).publish(ROSTER, roster, stamp)
 
 
 def stored_roster(spark: SparkSession, folder: str) -> DataFrame:
-    """This run's roster table, written first if it does not exist yet."""
-    path = dataset_path(spark, folder, "at_risk_roster")
-    with _RUN_LOCK:
-        if path not in _ROSTERS:
-            return at_risk_roster(spark, folder)
-    return spark.read.parquet(path)
+    """The current roster table, written first if its input files have changed."""
+    path = outputs(spark, folder).current(ROSTER, input_stamp(spark, folder, *LABELLED_INPUTS))
+    return spark.read.parquet(path) if path else at_risk_roster(spark, folder)
 
 
 def at_risk_roster_job(spark: SparkSession, folder: str) -> DataFrame:

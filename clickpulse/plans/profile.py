@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +9,8 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators import profile as prof
 from clickpulse.schemas import TABLE_SCHEMAS
-from clickpulse.sources.tables import read_csv, read_table, write_csv
-from clickpulse.plans.store import dataset_path
-
-logger = logging.getLogger(__name__)
+from clickpulse.plans.store import outputs, report
+from clickpulse.sources.tables import read_csv, read_parquet, read_table, table_path, write_csv
 
 LOG_ORDER = ("enrollment_id", "time", "source", "event", "object")
 
@@ -116,26 +113,24 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "activity_log")
 
 
-def report(title: str, df: DataFrame, limit: int = 50) -> None:
-    """Log a small side table at INFO level; nothing runs when INFO is off."""
-    if logger.isEnabledFor(logging.INFO):
-        logger.info("%s:\n%s", title, "\n".join(str(tuple(r)) for r in df.limit(limit).collect()))
-
-
 def log_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     """The log profile row; the schema, frequency tables and preview are reported."""
     profile = profile_log(spark, _log(spark, folder))
-    report("log schema", profile.schema)
-    report("event frequencies", profile.event_frequencies)
-    report("source frequencies", profile.source_frequencies)
-    report("log preview", profile.preview)
+    report(
+        spark,
+        folder,
+        log_schema=profile.schema,
+        event_frequencies=profile.event_frequencies,
+        source_frequencies=profile.source_frequencies,
+        log_preview=profile.preview,
+    )
     return profile.summary
 
 
 def headerless_labels(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Labels as delivered: written as headerless CSV, then read back with the
     supplied names and types, so the first line stays data."""
-    path = path or dataset_path(spark, folder, "labels_csv")
+    path = path or outputs(spark, folder).new_path("labels_csv")
     write_csv(read_table(spark, folder, "dropout_truth"), path, header=False)
     return read_csv(spark, path, TABLE_SCHEMAS["dropout_truth"], header=False)
 
@@ -173,10 +168,8 @@ def profile_small_tables(spark: SparkSession, folder: str) -> SmallTableProfile:
 def small_table_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     """Shapes and cardinalities; label shares, categories and previews are reported."""
     profile = profile_small_tables(spark, folder)
-    report("label shares", profile.class_shares)
-    report("object categories", profile.category_frequencies)
-    for name, preview in profile.previews.items():
-        report(f"{name} preview", preview)
+    report(spark, folder, class_shares=profile.class_shares, category_frequencies=profile.category_frequencies)
+    report(spark, folder, **{f"{name}_preview": preview for name, preview in profile.previews.items()})
     return profile.summary
 
 
@@ -185,7 +178,8 @@ def table_shapes_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_schema_job(spark: SparkSession, folder: str) -> DataFrame:
-    return prof.schema_table(spark, _log(spark, folder))
+    """The columns and types of the log's files, columns beyond the declared ones included."""
+    return prof.schema_table(spark, read_parquet(spark, table_path(folder, "activity_log")))
 
 
 def cardinalities_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,7 +224,7 @@ def log_preview_job(spark: SparkSession, folder: str) -> DataFrame:
 def csv_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the log as CSV with a header to a fresh folder and read it back
     with the declared schema."""
-    path = dataset_path(spark, folder, "log_csv")
+    path = outputs(spark, folder).new_path("log_csv")
     write_csv(_log(spark, folder), path, header=True)
     return read_csv(spark, path, TABLE_SCHEMAS["activity_log"], header=True, multiline=True)
 

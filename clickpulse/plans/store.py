@@ -1,35 +1,29 @@
-"""Where jobs keep what they write: the feature store, models and stream state.
+"""Where jobs keep what they write: the feature store, models, reports and stream state.
 
-Everything lives under the session's shared work root (its checkpoint
-folder), one subfolder per input data folder, so runs over different data
-never share a store.
+Everything lives under the session's shared work root (its checkpoint folder),
+in one lasting subfolder per input data folder, so a later process finds it.
+Each output is a new version, recorded with the input files it was made from.
+Readers take the current version, and rebuild it when the files have changed.
 """
 
 from __future__ import annotations
 
 import hashlib
-import logging
 import os
 import threading
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickpulse.operators.features import engagement_features
-from clickpulse.sources.tables import read_features, read_table, work_root
+from clickpulse.operators.profile import schema_table
+from clickpulse.sources.tables import read_features, read_table, table_path, work_root
 from clickpulse.sources.versions import VersionStore
 
-log = logging.getLogger(__name__)
-
 FEATURES_TABLE = "features"
-_BUILT_STORES: set[str] = set()
+FEATURE_INPUTS = ("activity_log", "enrollments", "course_dates")
+LABELLED_INPUTS = (*FEATURE_INPUTS, "dropout_truth")
 _STORE_LOCK = threading.RLock()
-_RUN_ID = uuid.uuid4().hex[:12]
-
-
-def run_id() -> str:
-    """An id of this process; its outputs, models and stream state live in their own folder."""
-    return _RUN_ID
 
 
 def dataset_tag(folder: str) -> str:
@@ -41,42 +35,51 @@ def dataset_tag(folder: str) -> str:
 
 
 def dataset_path(spark: SparkSession, folder: str, kind: str) -> str:
-    """Output folder of one kind for an input folder, private to this process's run."""
-    return f"{work_root(spark)}/clickpulse/{dataset_tag(folder)}/run-{run_id()}/{kind}"
+    """The lasting output folder of one kind for an input folder."""
+    return f"{work_root(spark)}/clickpulse/{dataset_tag(folder)}/{kind}"
+
+
+def outputs(spark: SparkSession, folder: str) -> VersionStore:
+    """All tables, models and reports made from an input folder."""
+    return VersionStore(spark, dataset_path(spark, folder, "outputs"))
+
+
+def input_stamp(spark: SparkSession, folder: str, *tables: str) -> str:
+    """A value that changes when a file of these tables is added, removed or written again."""
+    files = spark.read.format("binaryFile").load([table_path(folder, t) for t in tables])
+    one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    count, total = files.select("path", "length", "modificationTime").agg(F.count("*"), F.sum(one)).first()
+    return f"{count}:{total}"
+
+
+def report(spark: SparkSession, folder: str, **tables: DataFrame) -> None:
+    """Store small tables that describe a result beside it, as `report_<name>`."""
+    for name, table in tables.items():
+        outputs(spark, folder).publish(f"report_{name}", table)
 
 
 def feature_store_path(spark: SparkSession, folder: str) -> str:
-    return dataset_path(spark, folder, "feature_store")
+    return f"{outputs(spark, folder).root}/{FEATURES_TABLE}"
 
 
-def build_feature_store(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Compute the engagement features of `folder`, record them as the newest
+def build_feature_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Compute the engagement features of `folder`, make them the current
     version of the Parquet feature store and return the store as read back.
 
-    Each build is a new, complete version; readers take the newest, so a
-    rebuild replaces the store without touching files that earlier readers
-    may still be scanning, and a build that stops half-way is never seen.
+    A build that stops half-way is never seen. The store's schema and row count
+    are reported beside it.
     """
-    store = VersionStore(spark, path or feature_store_path(spark, folder))
-    features = engagement_features(
-        read_table(spark, folder, "activity_log"),
-        read_table(spark, folder, "enrollments"),
-        read_table(spark, folder, "course_dates"),
-    )
+    stamp = input_stamp(spark, folder, *FEATURE_INPUTS)
+    features = engagement_features(*(read_table(spark, folder, t) for t in FEATURE_INPUTS))
     with _STORE_LOCK:
-        latest = store.latest(FEATURES_TABLE)
-        written = store.write(FEATURES_TABLE, latest[0] + 1 if latest else 0, features)
-        _BUILT_STORES.add(store.root)
-    result = read_features(spark, written)
-    if log.isEnabledFor(logging.INFO):
-        log.info("feature store %s: %d rows, schema %s", written, result.count(), result.schema.simpleString())
+        result = outputs(spark, folder).publish(FEATURES_TABLE, features, stamp)
+    rows = result.agg(F.count("*").alias("row_count"), F.lit(len(result.columns)).alias("column_count"))
+    report(spark, folder, feature_store_schema=schema_table(spark, result), feature_store_size=rows)
     return result
 
 
 def feature_store(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest feature store of `folder`, built once per process and then reused."""
-    root = feature_store_path(spark, folder)
+    """The current feature store of `folder`, built first if there is none or its input files have changed."""
     with _STORE_LOCK:
-        if root not in _BUILT_STORES:
-            return build_feature_store(spark, folder, root)
-    return VersionStore(spark, root).read(FEATURES_TABLE)
+        path = outputs(spark, folder).current(FEATURES_TABLE, input_stamp(spark, folder, *FEATURE_INPUTS))
+        return read_features(spark, path) if path else build_feature_store(spark, folder)

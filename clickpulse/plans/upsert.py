@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.operators.incremental import feature_rollup
-from clickpulse.plans.store import dataset_path, run_id
+from clickpulse.plans.store import outputs
 from clickpulse.sources.tables import read_table
 
 # Rows before this time form the first batch; later rows and rows without a time, the second.
@@ -22,7 +22,7 @@ def split_by_time(log: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> tuple[DataFra
 def feature_store_upsert(spark: SparkSession, folder: str, root: str | None = None, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Write the store from the early batch, merge the later batch into it by
     enrollment (updating and inserting rows) and return the merged store."""
-    root = root or dataset_path(spark, folder, f"runs/{run_id()}/upsert_store")
+    root = root or outputs(spark, folder).new_path("upsert_store")
     store = feature_rollup(
         spark, root, read_table(spark, folder, "enrollments"), read_table(spark, folder, "course_dates")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpulse.schemas import TABLE_SCHEMAS
@@ -29,6 +30,9 @@ _CSV_OPTIONS = {
 }
 
 
+# Stands for a quoted empty field while reading, as '' itself would be taken for null.
+_EMPTY_MARK = "\u0001empty\u0001"
+
 # Output paths this process has written. Only these may be replaced: a write to
 # any other existing path fails instead of deleting what is there.
 _OWN_OUTPUTS: set[str] = set()
@@ -103,7 +107,9 @@ def read_csv(
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    rows = reader.option("emptyValue", _EMPTY_MARK).csv(path)
+    texts = [f.name for f in rows.schema.fields if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({c: F.when(F.col(f"`{c}`") == _EMPTY_MARK, "").otherwise(F.col(f"`{c}`")) for c in texts})
 
 
 def write_features(df: DataFrame, path: str) -> None:

@@ -22,6 +22,7 @@ _MANIFEST_SCHEMA = T.StructType(
         T.StructField("name", T.StringType(), False),
         T.StructField("seq", T.LongType(), False),
         T.StructField("path", T.StringType(), False),
+        T.StructField("source", T.StringType(), True),
     ]
 )
 
@@ -37,25 +38,49 @@ class VersionStore:
     def manifest_path(self) -> str:
         return f"{self.root}/manifest"
 
-    def write(self, name: str, seq: int, df: DataFrame) -> str:
+    def new_path(self, name: str) -> str:
+        """A folder that nothing has been written to."""
+        return f"{self.root}/{name}/attempt={uuid.uuid4().hex}"
+
+    def write(self, name: str, seq: int, df: DataFrame, source: str | None = None) -> str:
         """Write `df` as (name, seq) to a fresh folder, then record it."""
-        path = f"{self.root}/{name}/seq={seq}/attempt={uuid.uuid4().hex}"
+        path = self.new_path(f"{name}/seq={seq}")
         df.write.mode("errorifexists").parquet(path)
+        self.record(name, seq, path, source)
+        return path
+
+    def publish(self, name: str, df: DataFrame, source: str | None = None) -> DataFrame:
+        """Write `df` as the current version of `name` and return it as stored.
+        Earlier versions stay readable."""
+        return self.spark.read.parquet(self.write(name, self.next_seq(name), df, source))
+
+    def next_seq(self, name: str) -> int:
+        latest = self.latest_seq(name)
+        return 0 if latest is None else latest + 1
+
+    def current(self, name: str, source: str) -> str | None:
+        """The folder of the current version of `name`, if it was made from `source`."""
+        recorded = self._recorded(name)
+        row = recorded.orderBy(F.desc("seq")).first() if recorded is not None else None
+        return row["path"] if row is not None and row["source"] == source else None
+
+    def record(self, name: str, seq: int, path: str, source: str | None = None) -> None:
+        """Make a finished folder the version `seq` of `name`. `source` says what it was made from."""
         (
-            self.spark.createDataFrame([(name, seq, path)], _MANIFEST_SCHEMA)
+            self.spark.createDataFrame([(name, seq, path, source)], _MANIFEST_SCHEMA)
             .withColumn("recorded_at", F.current_timestamp())
             .write.mode("append")
             .parquet(self.manifest_path)
         )
-        return path
 
     def _recorded(self, name: str) -> DataFrame | None:
         try:
             manifest = self.spark.read.parquet(self.manifest_path)
         except AnalysisException:
             return None
-        latest = F.max_by("path", F.struct("recorded_at", "path")).alias("path")
-        return manifest.where(F.col("name") == name).groupBy("seq").agg(latest)
+        last = F.struct("recorded_at", "path")
+        latest = [F.max_by(c, last).alias(c) for c in ("path", "source")]
+        return manifest.where(F.col("name") == name).groupBy("seq").agg(*latest)
 
     def latest(self, name: str, before: int | None = None) -> tuple[int, str] | None:
         """(seq, folder) of the newest recorded version of `name`, or of the newest
