@@ -40,19 +40,31 @@ def level(share: Column) -> Column:
 
 def text_terms(text: Column) -> Column:
     """The words of a whole text without punctuation, and terms for its style:
-    how much of it is symbols, how much capitals, and how often words recur."""
-    words = F.split(F.lower(text), BETWEEN_WORDS)
-    distinct = F.array_distinct(words)
+    how much of it is symbols, how much capitals, and how often words recur.
+
+    The words pass through one-element arrays, so the text is split only once
+    even where Spark moves the terms into a filter, which repeats whatever an
+    expression names twice.
+    """
     size = F.greatest(F.length(text), F.lit(1))
     symbols = F.regexp_count(text, F.lit(SYMBOLS)) / size
     capitals = F.regexp_count(text, F.lit("[A-Z]")) / size
-    style = [
-        F.concat(F.lit("symbols="), level(symbols)),
-        F.concat(F.lit("capitals="), level(capitals)),
-        F.concat(F.lit("distinct="), F.floor(10 * F.size(distinct) / F.greatest(F.size(words), F.lit(1))).cast("string")),
-        F.concat(F.lit("words="), F.floor(F.log2(F.size(words) + 1.0)).cast("string")),
-    ]
-    return F.concat(distinct, F.array(*style))
+
+    def counted(words: Column) -> Column:
+        return F.struct(F.size(words).alias("n_words"), F.array_distinct(words).alias("distinct"))
+
+    def terms(words: Column) -> Column:
+        n_words, distinct = words["n_words"], words["distinct"]
+        style = [
+            F.concat(F.lit("symbols="), level(symbols)),
+            F.concat(F.lit("capitals="), level(capitals)),
+            F.concat(F.lit("distinct="), F.floor(10 * F.size(distinct) / F.greatest(n_words, F.lit(1))).cast("string")),
+            F.concat(F.lit("words="), F.floor(F.log2(n_words + 1.0)).cast("string")),
+        ]
+        return F.concat(distinct, F.array(*style))
+
+    once = F.transform(F.array(F.split(F.lower(text), BETWEEN_WORDS)), counted)
+    return F.transform(once, terms)[0]
 
 
 def metadata_terms(docs: DataFrame) -> Column:
