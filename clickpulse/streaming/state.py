@@ -4,8 +4,10 @@ Exact distinct counts (active days, objects, enrollments) do not merge from
 finished rows, and rescanning every earlier batch would cost more with each
 batch. Instead, one streaming aggregation keeps, per key, its running totals
 and one group per distinct (key, value) pair it has seen, each stamped with
-the batch time it first appeared. In update mode a micro-batch emits only the
-groups it touched, so a table row is refreshed from:
+the earliest and latest time of the batches that held it. In update mode a
+micro-batch emits only the groups it touched. A pair seen before then carries
+two times and a new one carries one, even if the clock was set back in between,
+so a table row is refreshed from:
 
 - the running totals, which the state already holds complete;
 - the previous distinct counts plus the pairs first seen in this batch.
@@ -79,7 +81,7 @@ def tagged_rows(stream: DataFrame, keys: Sequence[str], pairs: dict[str, Column]
 
 def first_seen_aggregation(tagged: DataFrame, keys: Sequence[str], totals: Sequence[Column]) -> DataFrame:
     """The stateful aggregation: running totals per key, and per (key, pair)
-    the batch time it was first and last seen."""
+    the earliest and latest time of the batches that held it."""
     stamped = tagged.withColumn("_seen", F.current_timestamp())
     return stamped.groupBy(*keys, "kind", "value").agg(
         *totals, F.min("_seen").alias("first_seen"), F.max("_seen").alias("last_seen")
@@ -91,10 +93,9 @@ def refreshed_rows(
 ) -> DataFrame:
     """Rows of the keys a batch touched: running totals from the state, and each
     distinct count as its previous value plus the pairs first seen now."""
-    batch_time = changed.agg(F.max(F.unix_micros("last_seen"))).first()[0]
     touched = changed.where(F.col("kind") == TOTALS).select(*keys, *total_columns)
     new_pairs = (
-        changed.where((F.col("kind") != TOTALS) & (F.unix_micros("first_seen") == F.lit(batch_time)))
+        changed.where((F.col("kind") != TOTALS) & (F.col("first_seen") == F.col("last_seen")))
         .groupBy(*keys)
         .agg(*[F.count_if(F.col("kind") == n).alias(f"_new_{n}") for n in pair_names])
     )

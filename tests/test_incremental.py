@@ -22,6 +22,7 @@ from clickpulse.streaming.state import (
     STATE_PROVIDER,
     TABLE,
     off_heap_state,
+    refreshed_rows,
     stream_course_days,
     stream_engagement_features,
 )
@@ -119,6 +120,22 @@ def test_state_store_course_days_equal_batch(spark):
     assert_same_rows(got.collect(), want)
 
 
+def test_new_days_are_counted_once_after_the_clock_is_set_back(spark):
+    """The first batch ran at noon and saw day 1; the second ran at eleven and saw days 1 and 2."""
+    schema = "id long, kind string, events long, first_seen string, last_seen string"
+    noon, eleven = "2025-01-01 12:00:00", "2025-01-01 11:00:00"
+
+    def batch(*rows):
+        frame = spark.createDataFrame(rows, schema)
+        return frame.withColumns({c: F.col(c).cast("timestamp") for c in ("first_seen", "last_seen")})
+
+    first = refreshed_rows(batch((1, "total", 1, noon, noon), (1, "days", 0, noon, noon)), None, ["id"], ["events"], ["days"])
+    assert [tuple(r) for r in first.collect()] == [(1, 1, 1)]
+    changed = batch((1, "total", 3, eleven, noon), (1, "days", 0, eleven, noon), (1, "days", 0, eleven, eleven))
+    second = refreshed_rows(changed, first, ["id"], ["events"], ["days"])
+    assert [tuple(r) for r in second.collect()] == [(1, 3, 2)]
+
+
 def test_version_store_appends_and_reads_newest(spark):
     store = VersionStore(spark, f"{scratch()}/store")
     assert store.latest_seq("t") is None
