@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,23 +53,17 @@ class PieceTransducer:
         self.costs = {piece: -score for piece, (_, score) in pieces.items()}
         self.byte_ids, self.most = byte_ids, most
         self.texts = {i: piece.encode() for piece, (i, _) in pieces.items()} | {i: bytes([b]) for b, i in byte_ids.items()}
-        self.adjacent = {piece[i : i + 2] for piece in pieces for i in range(len(piece) - 1)}
         self.edges: dict[int, tuple[list, list]] = {}
-        self.arcs: dict[str, tuple[int, dict]] = {}
+        self.arcs: dict[str, int] = {}
+        self.reach: dict[str, int] = {}  # length of the longest piece with these first three characters
         for piece, (i, _) in pieces.items():
             if edges := self.merges(piece):
                 self.edges[i] = edges
-                self.add_arc(piece, i)
+                self.arcs[piece] = i
+                self.reach[piece[:3]] = max(len(piece), self.reach.get(piece[:3], 2))
         self.words: dict[str, bytes] = {}
         self.pairs: dict[int, bool] = {}
 
-    def add_arc(self, piece: str, i: int) -> None:
-        """Spell a piece from the start state, sharing the states of its first characters."""
-        node = self.arcs
-        for char in piece[:-1]:
-            node = node.setdefault(char, (-1, {}))[1]
-        node[piece[-1]] = i, node.get(piece[-1], (-1, {}))[1]
-
     def merges(self, piece: str) -> tuple[list, list] | None:
         """How merging builds a piece out of its characters.
 
@@ -104,45 +98,56 @@ class PieceTransducer:
                 j += 1
 
     def shortest_path(self, word: str) -> list[int]:
-        """The ids on the only path through a word that has a finite weight."""
-        pairs, n = self.pairs, len(word)
-        last, back = [-1] * (n + 1), list(range(-1, n))  # unless a piece ends there, a character is its bytes
-        for start in range(n):
-            before, node = last[start] << 32, self.arcs
-            for end in range(start + 1, n + 1):
-                if (step := node.get(word[end - 1])) is None:
-                    break
-                piece, node = step
-                if piece < 0 or last[end] >= 0:
+        """The ids on the only path through a word that has a finite weight.
+
+        The search follows the longest arc first and steps back where every arc
+        weighs infinitely much. The start of a word has only one finite path too,
+        so no place is entered twice. A character that is no piece is its bytes.
+        """
+        arcs, reach, pairs, n = self.arcs, self.reach, self.pairs, len(word)
+        entered = bytearray(n + 1)
+        path: list[tuple[int, int]] = []  # where each piece starts, and its id
+        start, before = 0, -1
+        end = min(n, reach.get(word[:3], 2))
+        while start < n:
+            while end > start:
+                piece = arcs.get(word[start:end], -1)
+                if piece >= 0 and not entered[end]:
+                    if before < 0:
+                        break
+                    pair = before << 32 | piece
+                    if (apart := pairs.get(pair)) is None:
+                        apart = pairs[pair] = self.stay_apart(before, piece)
+                    if apart:
+                        break
+                end -= 1
+            else:
+                end = start + 1
+                if word[start] in arcs or entered[end]:
+                    end = start - 1
+                    start, piece = path.pop()
+                    before = path[-1][1] if path else -1
                     continue
-                if before >= 0:
-                    if (apart := pairs.get(before | piece)) is None:
-                        apart = pairs[before | piece] = self.stay_apart(before >> 32, piece)
-                    if not apart:
-                        continue
-                last[end], back[end] = piece, start
+                piece = -1
+            path.append((start, piece))
+            start, before = end, piece
+            entered[end] = 1
+            end = min(n, end + reach.get(word[end : end + 3], 2))
         ids: list[int] = []
-        while n:
-            ids += [last[n]] if last[n] >= 0 else [self.byte_ids[b] for b in reversed(word[n - 1].encode())]
-            n = back[n]
-        return ids[::-1]
+        for start, piece in path:
+            ids += [piece] if piece >= 0 else [self.byte_ids[b] for b in word[start].encode()]
+        return ids
 
     def path_bytes(self, word: str) -> bytes:
-        """The ids of a word as bytes, kept for words seen before.
-
-        A word is first cut between characters that stand together in no piece.
-        """
+        """The ids of a word as bytes, kept for words seen before unless they are long."""
         if (ids := self.words.get(word)) is None:
-            cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.adjacent]
-            if cuts:
-                ids = b"".join(self.path_bytes(word[a:b]) for a, b in zip([0, *cuts], [*cuts, len(word)]))
-            else:
-                ids = array("i", self.shortest_path(word)).tobytes()
+            ids = array("i", self.shortest_path(word)).tobytes()
             if len(self.words) > self.most:
                 self.words.clear()
             if len(self.pairs) > 4 * self.most:
                 self.pairs.clear()
-            self.words[word] = ids
+            if len(word) <= 50:
+                self.words[word] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:
@@ -178,23 +183,24 @@ def piece_ids(
     digest = hashlib.sha256(data).hexdigest()
     parts = spark.sparkContext.broadcast(read_pieces(data))  # as large as the model, whatever the documents
 
-    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if digest not in _TRANSDUCERS:
             _TRANSDUCERS[digest] = PieceTransducer(parts.value["pieces"], parts.value["bytes"])
         transducer = _TRANSDUCERS[digest]
         for batch in batches:
             for start in range(0, len(batch), 1000):
-                rows = batch.iloc[start : start + 1000]
-                ids = [transducer.encode(text) for text in rows["text"]]
-                yield pd.DataFrame(
-                    {
-                        "doc_id": rows["doc_id"].to_numpy(),
-                        "n_pieces": [len(x) for x in ids],
-                        "pieces": ids,
-                        "decoded": [transducer.decode(x) for x in ids],
-                    }
-                )
+                rows = batch.slice(start, 1000)
+                ids = [transducer.encode(text) for text in rows["text"].to_pylist()]
+                counts = np.array([len(x) for x in ids], np.int64)
+                ends = np.concatenate([[0], counts.cumsum()]).astype(np.int32)
+                columns = {
+                    "doc_id": rows["doc_id"],
+                    "n_pieces": pa.array(counts),
+                    "pieces": pa.ListArray.from_arrays(ends, np.concatenate(ids)),
+                    "decoded": pa.array([transducer.decode(x) for x in ids], pa.string()),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInPandas(encoded, f"doc_id {kind}, n_pieces long, pieces array<int>, decoded string")
+    return rows.mapInArrow(encoded, f"doc_id {kind}, n_pieces long, pieces array<int>, decoded string")
