@@ -22,6 +22,8 @@ CONFIDENT = 0.95
 TEXT_FEATURES = 1 << 16
 METADATA_FEATURES = 1 << 10
 CALIBRATION_SHARE = 5
+# With four parts or fewer, a pass adds up its gradients without a shuffle.
+TRAINING_PARTS = 4
 
 
 class View(NamedTuple):
@@ -175,7 +177,8 @@ def train_quality_model(
     sample = F.broadcast(chosen.unionByName(others.withColumn("good", F.lit(None).cast("double"))))
     metadata = [c for c in ("lang", "source", "n_chars") if c in docs.columns]
     rows = with_features(docs.select("doc_id", "text", *metadata).join(sample, "doc_id")).drop("text", *metadata)
-    rows = rows.coalesce(docs.sparkSession.sparkContext.defaultParallelism).persist()  # many short passes follow
+    # Many short passes follow, each with as many tasks as the bounded sample has parts.
+    rows = rows.repartition("doc_id").coalesce(TRAINING_PARTS).persist()
     labelled = rows.where("good IS NOT NULL")
     apart = F.pmod(F.xxhash64("doc_id", F.lit("apart")), F.lit(CALIBRATION_SHARE)) == 0
     seen, unseen = labelled.where(~apart), labelled.where(apart)
@@ -194,7 +197,7 @@ def train_quality_model(
             chance = vector_to_array(f"{view.name}_chance")[1]
             sure = F.when(chance >= CONFIDENT, 1.0).when(chance <= 1 - CONFIDENT, 0.0)
             pseudo = classifiers[view.name].transform(pool).withColumn("good", sure).where("good IS NOT NULL")
-            taught[other.name] = fit_view(seen.unionByName(pseudo.select(seen.columns)), other)
+            taught[other.name] = fit_view(seen.unionByName(pseudo.select(seen.columns)).coalesce(TRAINING_PARTS), other)
         classifiers = taught
     calibration = {view.name: calibrate(unseen, classifiers[view.name], view) for view in VIEWS}
     rows.unpersist()
