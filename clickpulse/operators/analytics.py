@@ -8,11 +8,12 @@ therefore never reaches a join as raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import activity_day
 from clickpulse.operators.features import course_calendar, event_aggregates
+from clickpulse.operators.incremental import null_safe_join
 from clickpulse.operators.labels import valid_labels
 from clickpulse.schemas import EVENT_COUNT_COLUMNS, EVENTS, SOURCES
 
@@ -294,3 +295,44 @@ def module_engagement(
         "events",
         "enrollments",
     )
+
+
+def learning_sessions(log: DataFrame, key: str = "enrollment_id") -> DataFrame:
+    """Each enrollment's study sessions: runs of log rows with no gap above 30 minutes.
+
+    Rows of one half-hour of the clock always share a session, so the log is
+    reduced to half-hours before they are put in order. An enrollment has at most
+    48 of them a day, however many rows it logged. Rows without a time are left out.
+    """
+    half_hour = F.datediff(activity_day("time"), F.lit("1970-01-01")) * 48 + F.hour("time") * 2 + F.floor(F.minute("time") / 30)
+    cells = log.where(F.col("time").isNotNull()).groupBy(key, half_hour.alias("half_hour"), "object").agg(
+        F.min("time").alias("first"), F.max("time").alias("last"), F.count(F.lit(1)).alias("rows")
+    )
+    in_order = Window.partitionBy(key).orderBy("half_hour")
+    continues = F.col("first") <= F.lag("last").over(in_order) + F.expr("INTERVAL 30 MINUTES")
+    numbered = (
+        cells.groupBy(key, "half_hour")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .withColumn("starts", F.when(continues, 0).otherwise(1))
+        .select(key, "half_hour", F.sum("starts").over(in_order).alias("session_number"))
+    )
+    length = F.col("end_time") - F.col("start_time")
+    return (
+        null_safe_join(cells, numbered, (key, "half_hour"), "inner")
+        .groupBy(key, "session_number")
+        .agg(
+            F.min("first").alias("start_time"),
+            F.max("last").alias("end_time"),
+            F.sum("rows").alias("events"),
+            F.count_distinct("object").alias("distinct_objects"),
+        )
+        .select(
+            key,
+            "session_number",
+            "start_time",
+            "end_time",
+            length.cast("interval second").cast("decimal(18,6)").cast("double").alias("duration_seconds"),
+            "events",
+            "distinct_objects",
+        )
+    )

@@ -33,6 +33,19 @@ FROM activity_log l LEFT JOIN enrollments e ON e.enrollment_id = l.enrollment_id
 WHERE l."time" IS NOT NULL
 GROUP BY 1, 2"""
 
+LEARNING_SESSIONS_SQL = """WITH gaps AS (
+  SELECT *, "time" - lag("time") OVER (PARTITION BY enrollment_id ORDER BY "time") AS gap
+  FROM activity_log WHERE "time" IS NOT NULL
+), numbered AS (
+  SELECT *, sum(CASE WHEN gap <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END)
+    OVER (PARTITION BY enrollment_id ORDER BY "time" RANGE UNBOUNDED PRECEDING)::BIGINT AS session_number
+  FROM gaps
+)
+SELECT enrollment_id, session_number, min("time") AS start_time, max("time") AS end_time,
+  (epoch_us(max("time")) - epoch_us(min("time"))) / 1e6 AS duration_seconds,
+  count(*)::BIGINT AS events, count(DISTINCT object)::BIGINT AS distinct_objects
+FROM numbered GROUP BY enrollment_id, session_number"""
+
 EVENT_MIX_BY_COURSE_SQL = (
     """SELECT e.course_id, """
     + ", ".join(f"count(*) FILTER (WHERE l.event = '{v}')::BIGINT AS {v}_count" for v in EVENTS)
@@ -152,3 +165,8 @@ def course_retention_curve_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def module_engagement_job(spark: SparkSession, folder: str) -> DataFrame:
     return an.module_engagement(*_read(spark, folder, "activity_log", "enrollments", "course_objects"))
+
+
+def learning_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Study sessions of every enrollment, to measure time spent learning."""
+    return an.learning_sessions(read_table(spark, folder, "activity_log"))

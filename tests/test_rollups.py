@@ -61,3 +61,14 @@ def test_course_summary(tables):
     columns = ("course_id", "enrollments", "learners", "active_enrollments", "total_events", "mean_active_days")
     got = rows(analytics.course_engagement_summary(*tables), *columns)
     assert got == {("c1", 3, 2, 2, 4, 1.5), ("c2", 1, 1, 1, 2, 1.0)}
+
+
+def test_learning_sessions_split_after_more_than_thirty_minutes(spark):
+    times = [T(2026, 3, 1, 23, 50), T(2026, 3, 2, 0, 20), T(2026, 3, 2, 0, 20), T(2026, 3, 2, 0, 50, 1), None]
+    log = spark.createDataFrame(
+        [(1, t, o) for t, o in zip(times, ["a", "b", None, "a", "a"])], "enrollment_id long, time timestamp_ntz, object string"
+    )
+    assert {tuple(r) for r in analytics.learning_sessions(log).collect()} == {
+        (1, 1, times[0], times[1], 1800.0, 3, 2),
+        (1, 2, times[3], times[3], 0.0, 1, 1),
+    }

@@ -12,6 +12,7 @@ from tests.conftest import assert_same_rows, data_folder, duck
 
 # (job, SQL, whether row order is part of the result)
 CASES = {
+    "learning_sessions": (pa.learning_sessions_job, pa.LEARNING_SESSIONS_SQL, False),
     "engagement_features": (pf.engagement_features_job, pf.ENGAGEMENT_FEATURES_SQL, False),
     "activity_summary": (pf.activity_summary_job, pf.ACTIVITY_SUMMARY_SQL, False),
     "event_type_counts": (pf.event_type_counts_job, pf.EVENT_TYPE_COUNTS_SQL, False),
