@@ -9,7 +9,7 @@ from difflib import SequenceMatcher
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.llm.columns import byte_slices, documents_of, mixed, with_text, word_hashes
@@ -24,6 +24,16 @@ GAP_COST = 0.1
 MIN_CHAIN_SPAN = 16
 MARGIN = 40
 WHITE_SPACE = r"[ \t-\r]+"
+PASSAGE_COLUMNS = "doc_id long, start long, n_words long, source_id long, source_start long, identity double"
+
+
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of `size` neighbouring words."""
+    n = len(hashes) - size + 1
+    runs = np.zeros(n, np.uint64)
+    for i in range(size):
+        runs = runs * np.uint64(0x100000001B3) + hashes[i : i + n]
+    return mixed(runs)
 
 
 def seed_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -33,12 +43,8 @@ def seed_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     hash is a seed, so two texts that share sixteen words in a row share a seed.
     The same seed counts once within twelve words.
     """
-    n = len(hashes) - SEED_WORDS + 1
-    runs = np.zeros(n, np.uint64)
-    for i in range(SEED_WORDS):
-        runs = runs * np.uint64(0x100000001B3) + hashes[i : i + n]
-    runs = mixed(runs)
-    windows = np.lib.stride_tricks.sliding_window_view(runs, min(SEED_WINDOW, n))
+    runs = run_hashes(hashes, SEED_WORDS)
+    windows = np.lib.stride_tricks.sliding_window_view(runs, min(SEED_WINDOW, len(runs)))
     places = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
     if len(np.unique(runs[places])) < len(places):  # repeating text holds the same seed again and again
         last: dict[int, int] = {}
@@ -130,20 +136,42 @@ def chains(places: list[int], source_places: list[int]) -> list[list[int]]:
     return out
 
 
+def known_stretches(places: np.ndarray) -> list[tuple[int, int]]:
+    """Stretches of fifty words or more in which every seed stands in other documents too.
+
+    `places` are those of such seeds, in order. Neighbouring seeds of a text are
+    at most twelve words apart, so a wider step passes a seed of its own.
+    """
+    parts = np.split(places, np.flatnonzero(np.diff(places) > SEED_WINDOW) + 1)
+    ends = [(max(int(p[0]) - SEED_WINDOW + 1, 0), int(p[-1]) + SEED_WINDOW + SEED_WORDS - 1) for p in parts]
+    return [(start, end) for start, end in ends if end - start >= MIN_WORDS]
+
+
 def chained(links: DataFrame) -> DataFrame:
-    """Chains of at least two seeds over at least sixteen words."""
+    """Chains of at least two seeds over at least sixteen words, and known stretches.
+
+    A known stretch has its own document as source and no seeds.
+    """
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, source_id, seeds in zip(batch["doc_id"], batch["source_id"], batch["seeds"]):
-                places, source_places = [s["place"] for s in seeds], [s["source_place"] for s in seeds]
-                for chain in chains(places, source_places):
-                    own, other = [places[i] for i in chain], [source_places[i] for i in chain]
-                    if own[-1] - own[0] >= MIN_CHAIN_SPAN - SEED_WORDS:
-                        ends = max(own[0] - MARGIN, 0), own[-1] + SEED_WORDS + MARGIN
-                        source_ends = max(other[0] - MARGIN, 0), other[-1] + SEED_WORDS + MARGIN
-                        rows.append((doc_id, *ends, source_id, *source_ends, own, other))
+            for doc_id, *seeds in batch[["doc_id", "sources", "places", "source_places"]].itertuples(index=False):
+                sources, places, source_places = (np.asarray(x) for x in seeds)
+                for start, end in known_stretches(np.unique(places)):
+                    rows.append((doc_id, start, end, doc_id, start, end, [], []))
+                order = np.argsort(sources, kind="stable")
+                for part in np.split(order, np.flatnonzero(np.diff(sources[order])) + 1):
+                    source_id = int(sources[part[0]])
+                    if source_id == doc_id or len(part) < 2:
+                        continue
+                    at, source_at = places[part].tolist(), source_places[part].tolist()
+                    for chain in chains(at, source_at):
+                        own, other = [at[i] for i in chain], [source_at[i] for i in chain]
+                        if own[-1] - own[0] >= MIN_CHAIN_SPAN - SEED_WORDS:
+                            ends = max(own[0] - MARGIN, 0), own[-1] + SEED_WORDS + MARGIN
+                            source_ends = max(other[0] - MARGIN, 0), other[-1] + SEED_WORDS + MARGIN
+                            rows.append((doc_id, *ends, source_id, *source_ends, own, other))
             yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "source_id", "source_start", "source_end", "places", "source_places"])
 
     return links.mapInPandas(
@@ -153,6 +181,54 @@ def chained(links: DataFrame) -> DataFrame:
     )
 
 
+def long_runs(excerpts: DataFrame) -> DataFrame:
+    """`run`, a hash of every fifty words in a row, with its `doc_id` and `place`."""
+
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for rows in byte_slices(batch, "words"):
+                texts = [words.encode().split(b" ") for words in rows["words"]]
+                hashes, at, out = word_hashes([word for words in texts for word in words]), 0, []
+                for doc_id, start, words in zip(rows["doc_id"], rows["start"], texts):
+                    own, at = hashes[at : at + len(words)], at + len(words)
+                    if len(own) >= MIN_WORDS:
+                        runs = run_hashes(own, MIN_WORDS)
+                        out.append((runs.view(np.int64), np.full(len(runs), doc_id), start + np.arange(len(runs))))
+                if out:
+                    yield pd.DataFrame(dict(zip(("run", "doc_id", "place"), (np.concatenate(x) for x in zip(*out)))))
+
+    return excerpts.mapInPandas(found, "run long, doc_id long, place int")
+
+
+def copied_passages(runs: DataFrame) -> DataFrame:
+    """Stretches of which every fifty words in a row stand in one earlier document,
+    the first that holds them."""
+    earliest = stored(
+        runs.groupBy("run")
+        .agg(F.min("doc_id").alias("source_id"), F.min_by("place", "doc_id").alias("source_place"), F.max("doc_id").alias("last_id"))
+        .where("last_id > source_id")
+        .drop("last_id")
+    )
+    links = (
+        runs.join(earliest, "run")
+        .where("doc_id > source_id")
+        .groupBy("doc_id", "source_id")
+        .agg(F.collect_list("place").alias("places"), F.collect_list("source_place").alias("source_places"))
+    )
+
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, source_id, at, source_at in batch[["doc_id", "source_id", "places", "source_places"]].itertuples(index=False):
+                places, index = np.unique(at, return_index=True)
+                for part in np.split(np.arange(len(places)), np.flatnonzero(np.diff(places) > 1) + 1):
+                    first, last = part[0], part[-1]
+                    rows.append((doc_id, places[first], places[last] - places[first] + MIN_WORDS, source_id, source_at[index[first]], 1.0))
+            yield pd.DataFrame(rows, columns=["doc_id", "start", "n_words", "source_id", "source_start", "identity"])
+
+    return links.mapInPandas(found, PASSAGE_COLUMNS)
+
+
 def gap_matches(a: list[str], b: list[str]) -> Iterator[int]:
     """Places in `a` of the words that align with equal words of `b`."""
     head = 0
@@ -218,7 +294,9 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Seeds are joined to the first document that holds them, not to each other,
     so a passage in many documents costs one link for each. Matches with one
-    source are chained, and the words around each chain are aligned.
+    source are chained, and the words around each chain are aligned. The seeds
+    of a copied passage may each stand first in another document, so where all
+    seeds are known, every fifty words in a row are looked up as a whole too.
     """
     rows = documents_of(docs, id_col, text_col).where("doc_id IS NOT NULL")
     every = seeds(rows)
@@ -232,18 +310,19 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     links = (
         every.join(earliest, "seed")
-        .where("doc_id > source_id")
-        .groupBy("doc_id", "source_id")
-        .agg(F.collect_list(F.struct("place", "source_place")).alias("seeds"))
-        .where(F.size("seeds") > 1)
+        .groupBy("doc_id")
+        .agg(*(F.collect_list(c).alias(f"{c.removesuffix('_id')}s") for c in ("source_id", "place", "source_place")))
+        .where(F.size("places") > 1)
     )
     found = stored(chained(links))
     own, other = ["doc_id", "start", "end"], ["source_id", "source_start", "source_end"]
-    wanted = found.select(own).union(found.select(other)).distinct()
+    known = (F.col("doc_id") == F.col("source_id")).alias("known")
+    wanted = found.select(*own, known).union(found.select(*other, known)).groupBy(own).agg(F.max("known").alias("known"))
     words = F.filter(F.split(F.lower(F.col("text").cast("string")), WHITE_SPACE), lambda word: word != "")
     excerpt = F.array_join(F.slice(words, F.col("start") + 1, F.col("end") - F.col("start")), " ")
-    excerpts = stored(rows.join(wanted, "doc_id").select(*own, excerpt.alias("words")))
-    pairs = found.join(excerpts, own).join(excerpts.toDF(*other, "source_words"), other)
+    excerpts = stored(rows.join(wanted, "doc_id").select(*own, "known", excerpt.alias("words")))
+    words_of = excerpts.drop("known")
+    pairs = found.where(~known).join(words_of, own).join(words_of.toDF(*other, "source_words"), other)
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -257,9 +336,11 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     out.append((row.doc_id, at, end - start, row.source_id, max(at + nearest, 0), float(same[start:end].mean())))
             yield pd.DataFrame(out, columns=["doc_id", "start", "n_words", "source_id", "source_start", "identity"])
 
-    return pairs.mapInPandas(
-        compared, "doc_id long, start long, n_words long, source_id long, source_start long, identity double"
-    ).distinct()
+    passages = pairs.mapInPandas(compared, PASSAGE_COLUMNS).union(copied_passages(long_runs(excerpts.where("known"))))
+    # Both ways may find a passage; one that lies within another from the same source says nothing new.
+    before = Window.partitionBy("doc_id", "source_id").orderBy("start", F.desc("n_words"), F.desc("identity")).rowsBetween(Window.unboundedPreceding, -1)
+    end = F.col("start") + F.col("n_words")
+    return passages.withColumn("reached", F.max(end).over(before)).where(F.col("reached").isNull() | (end > F.col("reached"))).drop("reached")
 
 
 _WORD = re.compile(rb"[^ \t-\r]+")

@@ -219,6 +219,15 @@ def test_shared_passages_are_found_and_cut(spark):
     assert all(left[i] == texts[i] for i in (0, 1, 4))
 
 
+def test_a_passage_is_found_whole_though_its_sentences_stood_elsewhere_before(spark):
+    first, second = sentences(81, 30), sentences(82, 30)
+    clean = [sentences(i, 90) for i in range(8)]
+    whole = f"{first} {second}"
+    texts = [f"{clean[0]} {first} {clean[1]}", f"{clean[2]} {second} {clean[3]}", f"{clean[4]} {whole} {clean[5]}", f"{clean[6]} {whole} {clean[7]}"]
+    found = [tuple(r) for r in passages.shared_passages(documents(spark, texts)).collect()]
+    assert found == [(3, 90, 60, 2, 90, 1.0)]
+
+
 def test_chains_keep_the_order_of_both_texts():
     assert passages.chains([0, 10, 20, 30], [100, 110, 5, 130]) == [[0, 1, 3], [2]]
     assert passages.chains([0, 500], [0, 500]) in ([[0], [1]], [[1], [0]])
