@@ -140,10 +140,11 @@ def known_stretches(places: np.ndarray) -> list[tuple[int, int]]:
     """Stretches of fifty words or more in which every seed stands in other documents too.
 
     `places` are those of such seeds, in order. Neighbouring seeds of a text are
-    at most twelve words apart, so a wider step passes a seed of its own.
+    at most twelve words apart, or twice that in repeating text, where a seed
+    counts once within twelve words; a wider step passes a seed of its own.
     """
-    parts = np.split(places, np.flatnonzero(np.diff(places) > SEED_WINDOW) + 1)
-    ends = [(max(int(p[0]) - SEED_WINDOW + 1, 0), int(p[-1]) + SEED_WINDOW + SEED_WORDS - 1) for p in parts]
+    parts = np.split(places, np.flatnonzero(np.diff(places) >= 2 * SEED_WINDOW) + 1)
+    ends = [(max(int(p[0]) - SEED_WINDOW + 1, 0), int(p[-1]) + 2 * SEED_WINDOW + SEED_WORDS - 2) for p in parts]
     return [(start, end) for start, end in ends if end - start >= MIN_WORDS]
 
 

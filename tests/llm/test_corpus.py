@@ -228,6 +228,14 @@ def test_a_passage_is_found_whole_though_its_sentences_stood_elsewhere_before(sp
     assert found == [(3, 90, 60, 2, 90, 1.0)]
 
 
+def test_passages_of_repeated_words_are_found(spark):
+    for size, phrase in ((50, "the"), (51, "the"), (70, "so on and"), (90, "a short line of ten words that comes again here")):
+        repeated = " ".join((phrase.split() * size)[:size])
+        texts = [f"{sentences(1, 90)} {repeated} {sentences(2, 90)}", f"{sentences(3, 90)} {repeated} {sentences(4, 90)}", repeated]
+        found = {tuple(r)[:4] for r in passages.shared_passages(documents(spark, texts)).collect()}
+        assert found == {(1, 90, size, 0), (2, 0, size, 0)}
+
+
 def test_chains_keep_the_order_of_both_texts():
     assert passages.chains([0, 10, 20, 30], [100, 110, 5, 130]) == [[0, 1, 3], [2]]
     assert passages.chains([0, 500], [0, 500]) in ([[0], [1]], [[1], [0]])
