@@ -19,15 +19,22 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold the page's own text.
 DROPPED = frozenset(
-    "aside audio button canvas dialog footer form head header iframe menu nav noscript "
+    "aside audio button canvas dialog footer head header iframe menu nav noscript "
     "object script select style svg template textarea title video".split()
 )
-# Words in an element's class, id or role that mark what surrounds the main text.
-FURNITURE = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies disqus footer header masthead menu nav navbar navigation newsletter notice "
-    "popup promo promoted related replies share sharing sidebar social sponsor sponsored subscribe "
-    "toolbar widget".split()
+# Words in a class, id or role of what others say on a page, however long it is.
+OTHERS = frozenset(
+    "ad ads advert advertisement comment comments consent cookie cookies disqus promo replies sponsor sponsored".split()
+)
+# Words in a class, id or role that mark what surrounds the main text.
+FURNITURE = OTHERS | frozenset(
+    "alert banner breadcrumb breadcrumbs footer header masthead menu nav navbar navigation newsletter "
+    "notice popup promoted related share sharing sidebar social subscribe toolbar widget".split()
+)
+# Words that say only where or how such a part stands, as in `site-header`.
+PLACES = frozenset(
+    "area bar block bottom box container global inner left list main page primary right secondary "
+    "section site slot top wrap wrapper".split()
 )
 # An element whose start ends an open one: <li> ends <li>, and so on.
 ENDS = {
@@ -41,19 +48,27 @@ ENDS = {
 }
 # An element that keeps such an end from reaching further out.
 HOLDS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"}, "th": {"table"}, "option": {"select"}}
-_NAMES = re.compile(r"[a-z]+")
+_WORDS = re.compile(r"[a-z]+")
+
+
+def furniture_words(named: str) -> set[str]:
+    """The words of those names that mean furniture as a whole: `site-header`
+    does, but `has-sidebar` or `category-social-media` says something else."""
+    names = [set(_WORDS.findall(name)) for name in named.split()]
+    return {word for name in names if name <= FURNITURE | PLACES for word in name & FURNITURE}
 
 
 class Node:
     """A block element with its text and the counts of everything inside it."""
 
-    __slots__ = ("parent", "tag", "children", "chars", "tags", "link_chars", "link_tags", "density", "total", "first", "last")
+    __slots__ = ("parent", "tag", "children", "chars", "tags", "link_chars", "link_tags", "density", "total", "first", "last", "doubtful")
 
-    def __init__(self, parent: Node | None, tag: str, first: int) -> None:
+    def __init__(self, parent: Node | None, tag: str, first: int, doubtful: bool = False) -> None:
         self.parent, self.tag, self.first, self.last = parent, tag, first, first
         self.children: list[Node] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
+        self.doubtful = doubtful  # a form, or named like furniture
 
 
 class PageTree(HTMLParser):
@@ -122,11 +137,12 @@ class PageTree(HTMLParser):
             self.close_to(ENDS[tag], HOLDS[tag])
         self.end_block()
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        if tag in DROPPED or (named and not FURNITURE.isdisjoint(_NAMES.findall(named))):
+        marks = furniture_words(named) if named else set()
+        if tag in DROPPED or marks & OTHERS:
             self.open.append((tag, None))
             self.dropped = 1
             return
-        node = Node(self.at, tag, len(self.blocks))
+        node = Node(self.at, tag, len(self.blocks), tag == "form" or bool(marks))
         self.at.children.append(node)
         self.nodes.append(node)
         self.open.append((tag, node))
@@ -158,6 +174,34 @@ class PageTree(HTMLParser):
         self.body.last = len(self.blocks)
 
 
+def drop_furniture(tree: PageTree) -> None:
+    """Take forms and furniture out of the tree, and their blocks.
+
+    One that holds most of the page's text stays, and so do all if nothing else
+    has text: there the densities tell what is content.
+    """
+    if not any(node.doubtful for node in tree.nodes):
+        return
+    sizes = {id(node): node.chars for node in tree.nodes}
+    for node in reversed(tree.nodes[1:]):
+        sizes[id(node.parent)] += sizes[id(node)]
+    most, gone = sizes[id(tree.body)] / 2, set()
+    for node in tree.nodes[1:]:
+        if id(node.parent) in gone or (node.doubtful and sizes[id(node)] <= most):
+            gone.add(id(node))
+    blocks = tree.blocks.copy()
+    for node in tree.nodes:
+        if id(node) in gone:
+            blocks[node.first : node.last] = [""] * (node.last - node.first)
+    if not any(blocks):
+        return
+    tree.blocks = blocks
+    kept = [node for node in tree.nodes if id(node) not in gone]
+    for node in kept:
+        node.children = [child for child in node.children if id(child) not in gone]
+    tree.nodes = kept
+
+
 def composite_density(node: Node, body: Node) -> float:
     """Characters per tag, lowered for text that is mostly links."""
     if not node.chars:
@@ -186,7 +230,7 @@ def main_blocks(tree: PageTree) -> list[str]:
         node.parent.link_chars += node.link_chars
         node.parent.link_tags += node.link_tags
     if not body.chars:
-        return tree.blocks
+        return [text for text in tree.blocks if text]
     for node in tree.nodes:
         node.density = composite_density(node, body)
         if node.parent:
@@ -215,7 +259,7 @@ def main_blocks(tree: PageTree) -> list[str]:
     inside = [False] * len(tree.blocks)
     for first, last in taken:
         inside[first:last] = [True] * (last - first)
-    return [text for text, kept in zip(tree.blocks, inside) if kept]
+    return [text for text, kept in zip(tree.blocks, inside) if kept and text]
 
 
 def main_text(html: str) -> str:
@@ -227,6 +271,7 @@ def main_text(html: str) -> str:
     tree = PageTree()
     tree.feed(html)
     tree.finish()
+    drop_furniture(tree)
     return "\n\n".join(main_blocks(tree))
 
 
@@ -234,8 +279,9 @@ def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """Add the main text of every page in the column `main_text`.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-    and reader comments are left out; character references are decoded, and
-    white space inside a block becomes one space. A null, empty or text-free
+    and reader comments are left out, but not a form or named container around
+    most of the page's text; character references are decoded, and white space
+    inside a block becomes one space. A null, empty or text-free
     page gives an empty text. Other columns pass through, whatever their names,
     except an earlier `main_text`, which is replaced.
     """

@@ -134,6 +134,23 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert all(n == len(text) for text, n in got.values())
 
 
+def test_main_text_stays_in_forms_and_containers_named_like_furniture():
+    text = [sentences(1, 60), sentences(2, 50)]
+    article = f"<h1>A title</h1><p>{text[0]}</p><p>{text[1]}</p>"
+    around = "<nav><a href='/'>Home</a></nav>{}<form class='search'><p>Search here</p></form><div class='site-footer'>(c) us</div>"
+    for start, end in (
+        ("<form id='aspnetForm'>", "</form>"),
+        ("<div class='site-content has-sidebar'>", "</div>"),
+        ("<div class='no-sidebar'>", "</div>"),
+        ("<article class='post category-social-media'>", "</article>"),
+        ("<div class='widget'>", "</div>"),
+    ):
+        inner = f"{start}<div class='sidebar'>Other things to read</div><div>{article}</div>{end}"
+        assert html_text.main_text(around.format(inner)) == "\n\n".join(["A title", *text])
+    comments = f"<div id='comments'><p>{sentences(3, 400)}</p></div>"
+    assert html_text.main_text(f"<div>{article}</div>{comments}") == "\n\n".join(["A title", *text])
+
+
 def test_vector_search_matches_all_products(spark):
     rng = random.Random(3)
     vectors = [[rng.gauss(0, 1) for _ in range(7)] for _ in range(40)]
