@@ -42,16 +42,27 @@ def token_ranks(model: dict) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in t): i for t, i in model["model"]["vocab"].items() if t not in special}
 
 
+def added_pattern(tokens: list[dict]) -> re.Pattern[str]:
+    """Finds a model's added tokens in a text, one group for each in order of `tokens`."""
+    groups = (f"({re.escape(token['content'])})" for token in tokens)
+    return re.compile("|".join(rf"(?<!\w){g}(?!\w)" if token.get("single_word") else g for token, g in zip(tokens, groups)))
+
+
 class WordEncoder(dict):
     """Token ids of words as little-endian 32-bit bytes, kept for words seen before.
 
     The split pattern always cuts before a space that precedes a word and
     around a line break between words, so a text's ids are those of its words
-    in a row.
+    in a row. An added token of the vocabulary, such as an end mark, has its own
+    id wherever it stands, and the texts around it are encoded apart, without the
+    white space that the token takes in.
     """
 
-    def __init__(self, ranks: dict[bytes, int], most: int = 400_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], added: list[dict], most: int = 400_000) -> None:
         super().__init__()
+        self.added = sorted(added, key=lambda token: -len(token["content"]))
+        self.marks = [token["content"] for token in self.added]
+        self.pattern = added_pattern(self.added)
         self.bpe = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.most = most
 
@@ -67,6 +78,21 @@ class WordEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if not any(mark in text for mark in self.marks):
+            return self.plain(text)
+        out, at, before = [], 0, {}
+        for found in self.pattern.finditer(text):
+            token = self.added[found.lastindex - 1]
+            part = text[at : found.start()]
+            part = part.lstrip() if before.get("rstrip") else part
+            part = part.rstrip() if token.get("lstrip") else part
+            out += [self.plain(part), array("I", [token["id"]]).tobytes()]
+            at, before = found.end(), token
+        rest = text[at:]
+        return b"".join([*out, self.plain(rest.lstrip() if before.get("rstrip") else rest)])
+
+    def plain(self, text: str) -> bytes:
+        """Ids of a text without added tokens."""
         if not text or text[0] == " " or _ODD_SPACE.search(text):
             return self.exact(text)
         if len(self) > self.most:
@@ -105,19 +131,21 @@ def pack_documents(
     Returns one row per piece: `doc_id`, `start`, `length`, `tokens` (ids as
     little-endian unsigned 32-bit integers), `doc_tokens`, `bucket` (the
     binary logarithm of the length) and `sequence_id`. A null or empty text is
-    one piece that holds only the end id. Only the id and text columns are read.
+    one piece that holds only the end id. Added tokens of the vocabulary that a
+    text spells out get their own ids. Only the id and text columns are read.
     """
     if max_tokens < 1 or max_tokens & (max_tokens - 1):
         raise ValueError("max_tokens must be a power of two")
     data = Path(tokenizer).read_bytes()
     digest = hashlib.sha256(data).hexdigest()
-    ranks = spark.sparkContext.broadcast(token_ranks(json.loads(data)))  # as large as the vocabulary
+    model = json.loads(data)
+    ranks, added = spark.sparkContext.broadcast(token_ranks(model)), model.get("added_tokens", [])  # as large as the vocabulary
     end = np.array([end_id], "<u4").tobytes()
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _ENCODERS.get(digest)
         if encoder is None:
-            encoder = _ENCODERS[digest] = WordEncoder(ranks.value)
+            encoder = _ENCODERS[digest] = WordEncoder(ranks.value, added)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):

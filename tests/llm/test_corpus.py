@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
+import json
 import math
 import random
 import re
@@ -16,7 +17,7 @@ import pytest
 import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from clickpulse.llm import html_text, license_scan, line_rules, ngram_lm, packing, passages, pieces, quality, simhash, vector_search
 from clickpulse.llm.components import connected_components
@@ -88,10 +89,10 @@ def test_components_of_a_long_chain(spark):
 
 
 def test_packing_keeps_every_token(spark):
-    texts = corpus()
+    marked = ["<|endoftext|>", "one <|endoftext|> two\n<|endoftext|><|endoftext|>  three ", "<|endoftext|", sentences(1, 300) + "<|endoftext|>\nend"]
+    texts = [*corpus(), *marked]
     path = packing.default_tokenizer()
     reference = Tokenizer.from_file(path)
-    reference.encode_special_tokens = True
     rows = packing.pack_documents(spark, documents(spark, texts), path, max_tokens=256).collect()
     assert len({r.sequence_id for r in rows}) == len(rows)
     for i, text in enumerate(texts):
@@ -103,6 +104,17 @@ def test_packing_keeps_every_token(spark):
     assert packing.pack_documents(spark, documents(spark, [""]).limit(0), path).count() == 0
 
 
+def test_added_tokens_follow_their_settings():
+    reference = Tokenizer.from_file(packing.default_tokenizer())
+    reference.add_special_tokens(
+        [AddedToken("<m>", lstrip=True), AddedToken("<m><n>", rstrip=True), AddedToken("whole", single_word=True)]
+    )
+    model = json.loads(reference.to_str())
+    encoder = packing.WordEncoder(packing.token_ranks(model), model["added_tokens"])
+    for text in ("a  <m> b", "a <m><n>  b", "the whole of wholesome whole", "<m>\n<m><n>\n<|endoftext|> whole", "no mark"):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_line_rules_count_like_brute_force(spark):
     texts = [*corpus(), "Same line here.\nSame line here.\n# $ %\n", sentences(1, 80).upper(), " | ".join(sentences(2, 90).split())]
     for r in line_rules.rule_report(documents(spark, texts)).collect():
