@@ -16,7 +16,6 @@ BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F«»“”„…]+"
 SYMBOLS = "[#*$%&|<>!]"
 
 MAX_LABELLED = 20_000
-MAX_UNLABELLED = 10_000
 ROUNDS = 2
 CONFIDENT = 0.95
 TEXT_FEATURES = 1 << 16
@@ -24,6 +23,7 @@ METADATA_FEATURES = 1 << 10
 CALIBRATION_SHARE = 5
 # With four parts or fewer, a pass adds up its gradients without a shuffle.
 TRAINING_PARTS = 4
+PART_ROWS = 20_000
 
 
 class View(NamedTuple):
@@ -135,6 +135,7 @@ def fit_view(rows: DataFrame, view: View) -> Model:
     return LogisticRegression(
         featuresCol=f"{view.name}_features",
         labelCol="good",
+        weightCol="weight",
         rawPredictionCol=f"{view.name}_margin",
         probabilityCol=f"{view.name}_chance",
         predictionCol=f"{view.name}_prediction",
@@ -158,31 +159,31 @@ def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     max_labelled: int = MAX_LABELLED,
-    max_unlabelled: int = MAX_UNLABELLED,
     rounds: int = ROUNDS,
 ) -> QualityModel:
     """Co-train a text classifier and a metadata classifier.
 
-    Training uses at most `max_labelled` labelled and `max_unlabelled` other
-    documents, chosen by a hash of their ids. In every round each classifier
-    scores the unlabelled documents, and those of which it is confident become
-    examples for the other one. A fifth of the labelled documents is kept apart
-    to calibrate the two views.
+    Training uses the labels of at most `max_labelled` documents, chosen by a
+    hash of their ids; all others count as unlabelled. In every round each
+    classifier scores all unlabelled documents, and those of which it is
+    confident become examples for the other one. Together they weigh no more
+    than the labelled ones, however many they are. A fifth of the labelled
+    documents is kept apart to calibrate the two views.
     """
     known = labels.select("doc_id", good_label().alias("good")).where("good IS NOT NULL AND doc_id IS NOT NULL")
     known = known.groupBy("doc_id").agg(F.min("good").alias("good"))
-    chosen = first_by_hash(known, max_labelled)
-    others = first_by_hash(docs.select("doc_id").where("doc_id IS NOT NULL").join(known, "doc_id", "left_anti"), max_unlabelled)
-    # Both samples have a fixed largest size.
-    sample = F.broadcast(chosen.unionByName(others.withColumn("good", F.lit(None).cast("double"))))
+    chosen = F.broadcast(first_by_hash(known, max_labelled))  # has a fixed largest size
     metadata = [c for c in ("lang", "source", "n_chars") if c in docs.columns]
-    rows = with_features(docs.select("doc_id", "text", *metadata).join(sample, "doc_id")).drop("text", *metadata)
-    # Many short passes follow, each with as many tasks as the bounded sample has parts.
-    rows = rows.repartition("doc_id").coalesce(TRAINING_PARTS).persist()
-    labelled = rows.where("good IS NOT NULL")
+    rows = with_features(docs.select("doc_id", "text", *metadata).join(chosen, "doc_id", "left")).drop("text", *metadata)
+    rows = rows.withColumn("weight", F.lit(1.0)).persist()
     apart = F.pmod(F.xxhash64("doc_id", F.lit("apart")), F.lit(CALIBRATION_SHARE)) == 0
-    seen, unseen = labelled.where(~apart), labelled.where(apart)
-    counts = {(r["apart"], r["good"]): r["count"] for r in labelled.groupBy(apart.alias("apart"), "good").count().collect()}
+    sizes = {(r["apart"], r["good"]): r["count"] for r in rows.groupBy(apart.alias("apart"), "good").count().collect()}
+    # Many short passes follow, so a small table has few parts.
+    parts = max(TRAINING_PARTS, -(-sum(sizes.values()) // PART_ROWS))
+    labelled, pool = rows.where("good IS NOT NULL"), rows.where("good IS NULL").drop("good")
+    seen, unseen = labelled.where(~apart).coalesce(parts), labelled.where(apart).coalesce(parts)
+    counts = {key: n for key, n in sizes.items() if key[1] is not None}
+    n_seen = sum(n for (kept_apart, _), n in counts.items() if not kept_apart)
     good, total = sum(n for (_, good), n in counts.items() if good), sum(counts.values())
     prior = (good + 1) / (total + 2)
     if len(counts) < 4:
@@ -191,13 +192,14 @@ def train_quality_model(
 
     classifiers = {view.name: fit_view(seen, view) for view in VIEWS}
     for _ in range(rounds):
-        pool = rows.where("good IS NULL").drop("good")
         taught = {}
         for view, other in (VIEWS, VIEWS[::-1]):
             chance = vector_to_array(f"{view.name}_chance")[1]
             sure = F.when(chance >= CONFIDENT, 1.0).when(chance <= 1 - CONFIDENT, 0.0)
             pseudo = classifiers[view.name].transform(pool).withColumn("good", sure).where("good IS NOT NULL")
-            taught[other.name] = fit_view(seen.unionByName(pseudo.select(seen.columns)).coalesce(TRAINING_PARTS), other)
+            weight = min(1.0, n_seen / max(pseudo.count(), 1))
+            examples = seen.unionByName(pseudo.withColumn("weight", F.lit(weight)).select(seen.columns))
+            taught[other.name] = fit_view(examples.coalesce(parts), other)
         classifiers = taught
     calibration = {view.name: calibrate(unseen, classifiers[view.name], view) for view in VIEWS}
     rows.unpersist()

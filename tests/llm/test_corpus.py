@@ -278,3 +278,16 @@ def test_quality_model_learns_and_has_a_defined_result_without_classes(spark):
     kept = {r.doc_id for r in quality.good_documents(docs, labels).collect()}
     assert sum((i in kept) == (i % 3 > 0) for i in range(160, 240)) >= 78
     assert quality.good_documents(docs, labels.where("quality = 1")).count() == 242
+
+
+def test_all_unlabelled_documents_teach_the_quality_model(spark, monkeypatch):
+    taught = []
+    fit = quality.fit_view
+    monkeypatch.setattr(quality, "fit_view", lambda rows, view: taught.append(rows.count()) or fit(rows, view))
+    docs = spark.range(12_000).selectExpr(
+        "id AS doc_id", "IF(id % 2 = 0, 'a plain good text', 'buy cheap ***') AS text", "IF(id % 2 = 0, 'book', 'shop') AS source"
+    )
+    labels = spark.range(400).selectExpr("id AS doc_id", "int(id % 2 = 0) AS quality", "0 AS toxic")
+    quality.train_quality_model(docs, labels, rounds=1)
+    # The text view is sure of every document and teaches the metadata view first.
+    assert taught[0] == taught[1] < 400 and taught[2] == taught[0] + 11_600
