@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse.llm import (
     html_text,
+    jaccard_join,
     license_scan,
     line_rules,
     ngram_lm,
@@ -72,3 +73,8 @@ def packing_job(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents by SimHash."""
     return simhash.near_duplicates(corpus_table(spark, folder, "documents"))
+
+
+def similar_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of all documents that share at least 85 in a hundred of their shingles."""
+    return jaccard_join.similar_documents(corpus_table(spark, folder, "documents"))
