@@ -297,6 +297,24 @@ def module_engagement(
     )
 
 
+def half_hour(time: str = "time") -> F.Column:
+    """The number of a time's half-hour of the clock, counted from 1970."""
+    return F.datediff(activity_day(time), F.lit("1970-01-01")) * 48 + F.hour(time) * 2 + F.floor(F.minute(time) / 30)
+
+
+def session_numbers(cells: DataFrame, key: str = "enrollment_id") -> DataFrame:
+    """The study session of each half-hour in which an enrollment was active, from
+    rows with the `first` and `last` time of parts of such half-hours."""
+    in_order = Window.partitionBy(key).orderBy("half_hour")
+    continues = F.col("first") <= F.lag("last").over(in_order) + F.expr("INTERVAL 30 MINUTES")
+    return (
+        cells.groupBy(key, "half_hour")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .withColumn("starts", F.when(continues, 0).otherwise(1))
+        .select(key, "half_hour", F.sum("starts").over(in_order).alias("session_number"))
+    )
+
+
 def learning_sessions(log: DataFrame, key: str = "enrollment_id") -> DataFrame:
     """Each enrollment's study sessions: runs of log rows with no gap above 30 minutes.
 
@@ -304,21 +322,12 @@ def learning_sessions(log: DataFrame, key: str = "enrollment_id") -> DataFrame:
     reduced to half-hours before they are put in order. An enrollment has at most
     48 of them a day, however many rows it logged. Rows without a time are left out.
     """
-    half_hour = F.datediff(activity_day("time"), F.lit("1970-01-01")) * 48 + F.hour("time") * 2 + F.floor(F.minute("time") / 30)
-    cells = log.where(F.col("time").isNotNull()).groupBy(key, half_hour.alias("half_hour"), "object").agg(
+    cells = log.where(F.col("time").isNotNull()).groupBy(key, half_hour().alias("half_hour"), "object").agg(
         F.min("time").alias("first"), F.max("time").alias("last"), F.count(F.lit(1)).alias("rows")
     )
-    in_order = Window.partitionBy(key).orderBy("half_hour")
-    continues = F.col("first") <= F.lag("last").over(in_order) + F.expr("INTERVAL 30 MINUTES")
-    numbered = (
-        cells.groupBy(key, "half_hour")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .withColumn("starts", F.when(continues, 0).otherwise(1))
-        .select(key, "half_hour", F.sum("starts").over(in_order).alias("session_number"))
-    )
     length = F.col("end_time") - F.col("start_time")
     return (
-        null_safe_join(cells, numbered, (key, "half_hour"), "inner")
+        null_safe_join(cells, session_numbers(cells, key), (key, "half_hour"), "inner")
         .groupBy(key, "session_number")
         .agg(
             F.min("first").alias("start_time"),

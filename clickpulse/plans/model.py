@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.operators import evaluate as ev
+from clickpulse.operators.calibration import calibration_table, fit_calibration, with_calibrated_score
 from clickpulse.operators.model import (
     feature_importances,
     input_names,
@@ -164,6 +165,17 @@ def model_auc_by_course_job(spark: SparkSession, folder: str) -> DataFrame:
     return ev.grouped_roc_auc(run.test_scores.join(courses, "enrollment_id", "inner"), "course_id")
 
 
+def score_calibration_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk percentages of the hold-out rows beside the share that really dropped out."""
+    return calibration_table(training_run(spark, folder).test_scores)
+
+
+def calibrated_roster_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The roster with `calibrated_score`, the dropout rate that each score stood for among the hold-out rows."""
+    calibration = fit_calibration(training_run(spark, folder).test_scores)
+    return with_calibrated_score(stored_roster(spark, folder), calibration)
+
+
 def model_reload_job(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of every labelled row from the fitted model and from a fresh load of
     the saved one, side by side."""

@@ -6,6 +6,7 @@ import pytest
 
 from clickpulse.plans import analytics as pa
 from clickpulse.plans import features as pf
+from clickpulse.plans import journeys as pj
 from clickpulse.plans import labelled as pl
 from clickpulse.plans import profile as pp
 from tests.conftest import assert_same_rows, data_folder, duck
@@ -67,6 +68,11 @@ CASES = {
     "orphan_log_keys": (pa.orphan_log_keys_job, pa.ORPHAN_LOG_KEYS_SQL, False),
     "log_quality_report": (pa.log_quality_report_job, pa.LOG_QUALITY_REPORT_SQL, False),
     "course_retention_curve": (pa.course_retention_curve_job, pa.COURSE_RETENTION_CURVE_SQL, False),
+    "chapter_reach": (pj.chapter_reach_job, pj.CHAPTER_REACH_SQL, False),
+    "module_transitions": (pj.module_transitions_job, pj.MODULE_TRANSITIONS_SQL, False),
+    "dropout_survival_curve": (pj.dropout_survival_curve_job, pj.DROPOUT_SURVIVAL_CURVE_SQL, False),
+    "feature_drift_report": (pj.feature_drift_report_job, pj.FEATURE_DRIFT_REPORT_SQL, False),
+    "learner_history_features": (pj.learner_history_features_job, pj.LEARNER_HISTORY_FEATURES_SQL, False),
     "module_engagement": (pa.module_engagement_job, pa.MODULE_ENGAGEMENT_SQL, False),
 }
 
