@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.plans.store import outputs
-from clickpulse.schemas import LOG_SCHEMA
+from clickpulse.plans.store import outputs, publish_folder
+from clickpulse.schemas import LOG_SCHEMA, TABLE_SCHEMAS
 from clickpulse.sources.tables import read_table
 
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -36,11 +36,20 @@ def clean_log(log: DataFrame, enrollments: DataFrame) -> DataFrame:
     return repaired.join(known, "enrollment_id", "left").select(*LOG_SCHEMA.names, reason.alias("reject_reason"))
 
 
+CLEAN_DATA = "clean_data"
+OTHER_TABLES = tuple(name for name in TABLE_SCHEMAS if name != "activity_log")
+
+
 def clean_activity_log_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the clean log as `clean_log`, which the feature job can read, and the
-    rest with its reasons as `log_quarantine`; return both together."""
+    """Publish a copy of the data folder whose log is clean, and return all judged rows.
+
+    Every other job runs on the copy as it does on the input:
+    `published_folder(spark, folder, CLEAN_DATA)` is its path. Rows that can't be
+    used are stored with their reasons as `log_quarantine`.
+    """
     store = outputs(spark, folder)
     judged = store.publish("judged_log", clean_log(read_table(spark, folder, "activity_log"), read_table(spark, folder, "enrollments")))
-    store.publish("clean_log", judged.where("reject_reason IS NULL").drop("reject_reason"))
+    clean = {"activity_log": judged.where("reject_reason IS NULL").drop("reject_reason")}
+    publish_folder(spark, folder, CLEAN_DATA, clean | {name: read_table(spark, folder, name) for name in OTHER_TABLES})
     store.publish("log_quarantine", judged.where("reject_reason IS NOT NULL"))
     return judged

@@ -52,6 +52,25 @@ def input_stamp(spark: SparkSession, folder: str, *tables: str) -> str:
     return f"{count}:{total}"
 
 
+def publish_folder(spark: SparkSession, folder: str, name: str, tables: dict[str, DataFrame]) -> str:
+    """Write tables as a new data folder that every job can read, record it as the
+    current `name` of an input folder, and return its path. It is recorded only once all are written."""
+    store = outputs(spark, folder)
+    path = store.new_path(name)
+    for table, rows in tables.items():
+        rows.write.mode("errorifexists").parquet(table_path(path, table))
+    store.record(name, store.next_seq(name), path)
+    return path
+
+
+def published_folder(spark: SparkSession, folder: str, name: str) -> str:
+    """The data folder last published as `name` for an input folder."""
+    found = outputs(spark, folder).latest(name)
+    if found is None:
+        raise ValueError(f"no {name} was made from {folder}")
+    return found[1]
+
+
 def report(spark: SparkSession, folder: str, **tables: DataFrame) -> None:
     """Store small tables that describe a result beside it, as `report_<name>`."""
     for name, table in tables.items():
