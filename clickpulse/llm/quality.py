@@ -8,22 +8,25 @@ from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpulse.llm.tables import stored
+
 # White space and punctuation, as parts of regular expressions.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F«»“”„…]+"
 SYMBOLS = "[#*$%&|<>!]"
 
 MAX_LABELLED = 20_000
+MAX_TAUGHT = 20_000
 ROUNDS = 2
 CONFIDENT = 0.95
 TEXT_FEATURES = 1 << 16
 METADATA_FEATURES = 1 << 10
-CALIBRATION_SHARE = 5
+# Every fifth labelled document of a class calibrates the views, if each class has so many.
+CALIBRATION_SHARE, CALIBRATION_LEAST = 5, 50
 # With four parts or fewer, a pass adds up its gradients without a shuffle.
 TRAINING_PARTS = 4
-PART_ROWS = 20_000
 
 
 class View(NamedTuple):
@@ -155,54 +158,90 @@ def calibrate(rows: DataFrame, classifier: Model, view: View) -> tuple[float, fl
     return float(fitted.coefficients[0]), float(fitted.intercept)
 
 
+def labelled_ids(labels: DataFrame, most: int) -> DataFrame:
+    """At most so many labelled documents, and which of them are kept `apart` for calibration."""
+    known = labels.select("doc_id", good_label().alias("good")).where("good IS NOT NULL AND doc_id IS NOT NULL")
+    known = first_by_hash(known.groupBy("doc_id").agg(F.min("good").alias("good")), most)
+    by_class = Window.partitionBy("good")
+    place = F.row_number().over(by_class.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    return known.withColumns({"place": place, "of_class": F.count("*").over(by_class)}).select(
+        "doc_id", "good", ((F.col("place") % CALIBRATION_SHARE == 0) & (F.col("of_class") >= CALIBRATION_LEAST)).alias("apart")
+    )
+
+
+def confident(pool: DataFrame, classifiers: dict[str, Model], most: int) -> dict[str, DataFrame]:
+    """Let both classifiers score all unlabelled documents. Returns for each view the ids and
+    verdicts it is sure of, at most `most` of them, chosen by a hash of the id."""
+    scored = with_features(pool)
+    for classifier in classifiers.values():
+        scored = classifier.transform(scored)
+    sure = {}
+    for name in classifiers:
+        chance = vector_to_array(f"{name}_chance")[1]
+        sure[name] = F.when(chance >= CONFIDENT, 1.0).when(chance <= 1 - CONFIDENT, 0.0).alias(name)
+    verdicts = stored(scored.select("doc_id", *sure.values()).where(" OR ".join(f"{name} IS NOT NULL" for name in sure)))
+    counts = verdicts.agg(*(F.count(name).alias(name) for name in sure)).first()
+    place = F.pmod(F.xxhash64("doc_id", F.lit("taught")), F.lit(1_000_000))
+    return {
+        name: verdicts.where(F.col(name).isNotNull() & (place < int(1_000_000 * most / max(counts[name], 1)))).select("doc_id", F.col(name).alias("good")).limit(most)
+        for name in sure
+    }
+
+
 def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     max_labelled: int = MAX_LABELLED,
     rounds: int = ROUNDS,
+    max_taught: int = MAX_TAUGHT,
 ) -> QualityModel:
     """Co-train a text classifier and a metadata classifier.
 
     Training uses the labels of at most `max_labelled` documents, chosen by a
     hash of their ids; all others count as unlabelled. In every round each
     classifier scores all unlabelled documents, and those of which it is
-    confident become examples for the other one. Together they weigh no more
-    than the labelled ones, however many they are. A fifth of the labelled
-    documents is kept apart to calibrate the two views.
+    confident become examples for the other one, at most `max_taught` of them. They weigh no more
+    than the labelled ones and leave the balance of both classes as it is, so a view that is sure of one class only teaches nothing. Of larger sets of labels, a fifth of each class
+    calibrates the two views. With fewer than fifty labels of a class
+    all are learned from, and the classifiers' own log-odds stand.
     """
-    known = labels.select("doc_id", good_label().alias("good")).where("good IS NOT NULL AND doc_id IS NOT NULL")
-    known = known.groupBy("doc_id").agg(F.min("good").alias("good"))
-    chosen = F.broadcast(first_by_hash(known, max_labelled))  # has a fixed largest size
-    metadata = [c for c in ("lang", "source", "n_chars") if c in docs.columns]
-    rows = with_features(docs.select("doc_id", "text", *metadata).join(chosen, "doc_id", "left")).drop("text", *metadata)
-    rows = rows.withColumn("weight", F.lit(1.0)).persist()
-    apart = F.pmod(F.xxhash64("doc_id", F.lit("apart")), F.lit(CALIBRATION_SHARE)) == 0
-    sizes = {(r["apart"], r["good"]): r["count"] for r in rows.groupBy(apart.alias("apart"), "good").count().collect()}
-    # Many short passes follow, so a small table has few parts.
-    parts = max(TRAINING_PARTS, -(-sum(sizes.values()) // PART_ROWS))
-    labelled, pool = rows.where("good IS NOT NULL"), rows.where("good IS NULL").drop("good")
-    seen, unseen = labelled.where(~apart).coalesce(parts), labelled.where(apart).coalesce(parts)
-    counts = {key: n for key, n in sizes.items() if key[1] is not None}
-    n_seen = sum(n for (kept_apart, _), n in counts.items() if not kept_apart)
-    good, total = sum(n for (_, good), n in counts.items() if good), sum(counts.values())
-    prior = (good + 1) / (total + 2)
-    if len(counts) < 4:
-        rows.unpersist()
+    chosen = stored(labelled_ids(labels, max_labelled))
+    counts = {r["good"]: r["count"] for r in chosen.groupBy("good").count().collect()}
+    total = sum(counts.values())
+    prior = (counts.get(1.0, 0) + 1) / (total + 2)
+    texts = docs.select("doc_id", "text", *(c for c in ("lang", "source", "n_chars") if c in docs.columns))
+    features = [f"{view.name}_features" for view in VIEWS]
+
+    def examples(ids: DataFrame, most: int) -> DataFrame:
+        rows = texts.join(F.broadcast(ids.limit(most)), "doc_id")  # has a fixed largest size
+        return with_features(rows).select(*ids.columns, *features).coalesce(TRAINING_PARTS)
+
+    labelled = examples(chosen, max_labelled).withColumn("weight", F.lit(1.0)).persist()
+    seen, unseen = labelled.where("NOT apart"), labelled.where("apart")
+    n_seen = {r["good"]: r["count"] for r in seen.groupBy("good").count().collect()}
+    if len(n_seen) < 2:
+        labelled.unpersist()
         return QualityModel({}, {}, prior)
 
     classifiers = {view.name: fit_view(seen, view) for view in VIEWS}
+    pool = texts.join(F.broadcast(chosen.select("doc_id").limit(max_labelled)), "doc_id", "left_anti")
     for _ in range(rounds):
-        taught = {}
+        verdicts, taught = confident(pool, classifiers, max_taught), {}
         for view, other in (VIEWS, VIEWS[::-1]):
-            chance = vector_to_array(f"{view.name}_chance")[1]
-            sure = F.when(chance >= CONFIDENT, 1.0).when(chance <= 1 - CONFIDENT, 0.0)
-            pseudo = classifiers[view.name].transform(pool).withColumn("good", sure).where("good IS NOT NULL")
-            weight = min(1.0, n_seen / max(pseudo.count(), 1))
-            examples = seen.unionByName(pseudo.withColumn("weight", F.lit(weight)).select(seen.columns))
-            taught[other.name] = fit_view(examples.coalesce(parts), other)
+            pseudo = examples(verdicts[view.name], max_taught).persist()
+            n_taught = {r["good"]: r["count"] for r in pseudo.groupBy("good").count().collect()}
+            part = min(1.0, *(n_taught.get(good, 0) / n for good, n in n_seen.items()))
+            weight = F.lit(0.0)
+            for good, n in n_taught.items():
+                weight = F.when(F.col("good") == good, part * n_seen[good] / n).otherwise(weight)
+            columns = ["good", "weight", *features]
+            rows = seen.select(columns).union(pseudo.withColumn("weight", weight).select(columns))
+            taught[other.name] = fit_view(rows.coalesce(TRAINING_PARTS), other)
+            pseudo.unpersist()
         classifiers = taught
-    calibration = {view.name: calibrate(unseen, classifiers[view.name], view) for view in VIEWS}
-    rows.unpersist()
+    known = {r["good"] for r in unseen.select("good").distinct().collect()}
+    calibration = {view.name: calibrate(unseen, classifiers[view.name], view) if len(known) == 2 else (1.0, 0.0) for view in VIEWS}
+    labelled.unpersist()
     return QualityModel(classifiers, calibration, prior)
 
 
@@ -210,7 +249,8 @@ def classify_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.
     """Score every document and decide whether it is kept.
 
     Adds `text_score`, `metadata_score`, `score` and `kept` (a score of at least
-    `threshold`) to the columns of `docs`. A null text counts as empty. With
+    `threshold`) to the columns of `docs`. A null text counts as empty, and texts are read whole. Repeated rows
+    are kept, an empty table gives no rows. With
     labels of one class only, every document gets the share of good labels and
     is kept.
     """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse.sources.tables import work_root
 
@@ -18,3 +18,13 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{work_root(df.sparkSession)}/corpus-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand Python tasks no more than two megabytes at a time.
+
+    Spark's usual ten thousand rows are tens of megabytes of text, and the idle Python
+    workers of a long pipeline keep the memory that such a batch took.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20)

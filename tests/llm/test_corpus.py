@@ -291,3 +291,11 @@ def test_all_unlabelled_documents_teach_the_quality_model(spark, monkeypatch):
     quality.train_quality_model(docs, labels, rounds=1)
     # The text view is sure of every document and teaches the metadata view first.
     assert taught[0] == taught[1] < 400 and taught[2] == taught[0] + 11_600
+
+
+def test_three_labels_of_each_class_are_enough_to_train(spark):
+    rng, words = random.Random(6), sentences(1, 60).split()
+    texts = [" ".join(rng.choices(words, k=40)) if i % 2 else " ".join(rng.choices(["buy", "cheap", "***", "now", "win"], k=40)) for i in range(200)]
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(6)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in quality.good_documents(documents(spark, texts), labels).collect()}
+    assert sum((i in kept) == i % 2 for i in range(200)) >= 190
