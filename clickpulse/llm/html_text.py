@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 from math import e, log
 
 import pandas as pd
@@ -17,19 +19,18 @@ INLINE = frozenset(
     "q rp rt ruby s samp small span strike strong sub sup time tt u var".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements that never hold the page's own text.
-DROPPED = frozenset(
-    "aside audio button canvas dialog footer head header iframe menu nav noscript "
-    "object script select style svg template textarea title video".split()
-)
-# Words in a class, id or role of what others say on a page, however long it is.
-OTHERS = frozenset(
-    "ad ads advert advertisement comment comments consent cookie cookies disqus promo replies sponsor sponsored".split()
+# Elements that never hold the page's own text, and those of them that may stand within a sentence.
+DROPPED_INLINE = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea video".split()
 )
+DROPPED = DROPPED_INLINE | frozenset("aside dialog footer head header menu nav title".split())
+# Words in a class, id or role of what readers say on a page, however long it is.
+OTHERS = frozenset("comment comments disqus replies".split())
 # Words in a class, id or role that mark what surrounds the main text.
 FURNITURE = OTHERS | frozenset(
-    "alert banner breadcrumb breadcrumbs footer header masthead menu nav navbar navigation newsletter "
-    "notice popup promoted related share sharing sidebar social subscribe toolbar widget".split()
+    "ad ads advert advertisement alert banner breadcrumb breadcrumbs consent cookie cookies footer header "
+    "masthead menu nav navbar navigation newsletter notice popup promo promoted related share sharing sidebar social sponsor sponsored "
+    "subscribe toolbar widget".split()
 )
 # Words that say only where or how such a part stands, as in `site-header`.
 PLACES = frozenset(
@@ -61,14 +62,15 @@ def furniture_words(named: str) -> set[str]:
 class Node:
     """A block element with its text and the counts of everything inside it."""
 
-    __slots__ = ("parent", "tag", "children", "chars", "tags", "link_chars", "link_tags", "density", "total", "first", "last", "doubtful")
+    __slots__ = ("parent", "tag", "children", "chars", "tags", "link_chars", "link_tags", "density", "total", "first", "last", "doubtful", "others")
 
-    def __init__(self, parent: Node | None, tag: str, first: int, doubtful: bool = False) -> None:
+    def __init__(self, parent: Node | None, tag: str, first: int, doubtful: bool = False, others: bool = False) -> None:
         self.parent, self.tag, self.first, self.last = parent, tag, first, first
         self.children: list[Node] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
         self.doubtful = doubtful  # a form, or named like furniture
+        self.others = others  # named like readers' comments
 
 
 class PageTree(HTMLParser):
@@ -79,6 +81,7 @@ class PageTree(HTMLParser):
         self.body = Node(None, "body", 0)
         self.nodes = [self.body]
         self.open: list[tuple[str, Node | None]] = []
+        self.n_open: Counter[str] = Counter()
         self.at = self.body
         self.blocks: list[str] = []
         self.pieces: list[str] = []
@@ -90,8 +93,13 @@ class PageTree(HTMLParser):
             self.blocks.append(text)
         self.pieces.clear()
 
+    def push(self, tag: str, node: Node | None) -> None:
+        self.open.append((tag, node))
+        self.n_open[tag] += 1
+
     def close_top(self) -> None:
         tag, node = self.open.pop()
+        self.n_open[tag] -= 1
         self.links -= tag == "a"
         if node is self.at:
             self.end_block()
@@ -102,6 +110,8 @@ class PageTree(HTMLParser):
 
     def close_to(self, names: set[str], stop: set[str] | None = None) -> None:
         """Close the innermost open element among `names`, and all inside it."""
+        if not any(self.n_open[name] for name in names):
+            return
         for i in range(len(self.open) - 1, -1, -1):
             tag = self.open[i][0]
             if tag in names:
@@ -114,38 +124,43 @@ class PageTree(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.dropped:
             if tag not in VOID:
-                self.open.append((tag, None))
+                self.push(tag, None)
                 self.dropped += 1
             return
         if tag in ("html", "body"):
             return
         if tag in VOID:
             self.at.tags += 1
-            self.pieces.append(" ")
+            if tag != "wbr":
+                self.pieces.append(" ")
             if tag == "hr":
                 self.end_block()
             return
         if tag in INLINE:
             self.at.tags += 1
-            self.open.append((tag, self.body))
+            self.push(tag, self.body)
             if tag == "a":
                 self.at.link_tags += 1
                 self.links += 1
             return
+        if tag in DROPPED_INLINE:
+            self.push(tag, None)
+            self.dropped = 1
+            return
         self.close_to({"p"}, {"table", "blockquote", "div", "li"} if tag != "p" else {"table"})
         if tag in ENDS:
             self.close_to(ENDS[tag], HOLDS[tag])
         self.end_block()
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
         marks = furniture_words(named) if named else set()
-        if tag in DROPPED or marks & OTHERS:
-            self.open.append((tag, None))
+        if tag in DROPPED and not (tag == "header" and self.n_open["article"]):
+            self.push(tag, None)
             self.dropped = 1
             return
-        node = Node(self.at, tag, len(self.blocks), tag == "form" or bool(marks))
+        node = Node(self.at, tag, len(self.blocks), tag == "form" or bool(marks), bool(marks & OTHERS))
         self.at.children.append(node)
         self.nodes.append(node)
-        self.open.append((tag, node))
+        self.push(tag, node)
         self.at = node
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -167,6 +182,8 @@ class PageTree(HTMLParser):
             self.at.link_chars += n
 
     def finish(self) -> None:
+        if self.rawdata.startswith("<!"):  # a comment without an end goes on to the end of the page
+            self.rawdata = ""
         self.close()
         while self.open:
             self.close_top()
@@ -175,24 +192,25 @@ class PageTree(HTMLParser):
 
 
 def drop_furniture(tree: PageTree) -> None:
-    """Take forms and furniture out of the tree, and their blocks.
+    """Take forms, furniture and readers' comments out of the tree, and their blocks.
 
-    One that holds most of the page's text stays, and so do all if nothing else
+    A form or furniture that holds most of the page's other text stays, and so does everything if nothing else
     has text: there the densities tell what is content.
     """
     if not any(node.doubtful for node in tree.nodes):
         return
     sizes = {id(node): node.chars for node in tree.nodes}
     for node in reversed(tree.nodes[1:]):
-        sizes[id(node.parent)] += sizes[id(node)]
+        if not node.others:
+            sizes[id(node.parent)] += sizes[id(node)]
     most, gone = sizes[id(tree.body)] / 2, set()
+    blocks = tree.blocks.copy()
     for node in tree.nodes[1:]:
-        if id(node.parent) in gone or (node.doubtful and sizes[id(node)] <= most):
+        inside = id(node.parent) in gone
+        if inside or node.others or (node.doubtful and sizes[id(node)] <= most):
             gone.add(id(node))
-    blocks = tree.blocks.copy()
-    for node in tree.nodes:
-        if id(node) in gone:
-            blocks[node.first : node.last] = [""] * (node.last - node.first)
+            if not inside:
+                blocks[node.first : node.last] = [""] * (node.last - node.first)
     if not any(blocks):
         return
     tree.blocks = blocks
@@ -244,22 +262,23 @@ def main_blocks(tree: PageTree) -> list[str]:
     threshold, up = body.density, chosen
     while up:
         threshold, up = min(threshold, up.density), up.parent
-    taken: list[tuple[int, int]] = []
+    articles: dict[int, Node] = {}  # the outermost article around each node
+    for node in tree.nodes:
+        outer = articles.get(id(node.parent)) or (node if node.tag in ("article", "main") else None)
+        if outer:
+            articles[id(node)] = outer
+    edges = [0] * (len(tree.blocks) + 1)
     waiting = [body]
     while waiting:
         node = waiting.pop()
         if node.density < threshold:
             continue
-        found, up = best[id(node)], best[id(node)]
-        while up:
-            found, up = (up if up.tag in ("article", "main") else found), up.parent
-        taken.append((found.first, found.last))
+        found = articles.get(id(best[id(node)]), best[id(node)])
+        edges[found.first] += 1
+        edges[found.last] -= 1
         if found is not node:
             waiting += node.children
-    inside = [False] * len(tree.blocks)
-    for first, last in taken:
-        inside[first:last] = [True] * (last - first)
-    return [text for text, kept in zip(tree.blocks, inside) if kept and text]
+    return [text for text, depth in zip(tree.blocks, accumulate(edges)) if depth and text]
 
 
 def main_text(html: str) -> str:
@@ -282,7 +301,8 @@ def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     and reader comments are left out, but not a form or named container around
     most of the page's text; character references are decoded, and white space
     inside a block becomes one space. A null, empty or text-free
-    page gives an empty text. Other columns pass through, whatever their names,
+    page gives an empty text, an empty table no rows. Repeated rows are kept, and a very long page is
+    read whole, in time that grows with its length. Other columns pass through, whatever their names,
     except an earlier `main_text`, which is replaced.
     """
 

@@ -9,6 +9,7 @@ import json
 import math
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -299,3 +300,25 @@ def test_three_labels_of_each_class_are_enough_to_train(spark):
     labels = spark.createDataFrame([(i, i % 2, 0) for i in range(6)], "doc_id long, quality int, toxic int")
     kept = {r.doc_id for r in quality.good_documents(documents(spark, texts), labels).collect()}
     assert sum((i in kept) == i % 2 for i in range(200)) >= 190
+
+
+def test_main_text_keeps_what_belongs_to_the_article():
+    one, two = sentences(1, 60), sentences(2, 50)
+    after = "<div id='comments'><p>What a text.</p></div><footer>(c) us</footer>"
+    for html, want in (
+        (f"<header>Our site</header><article><header><h1>A title</h1></header><p>{one}</p></article>{after}", f"A title\n\n{one}"),
+        (f"<div class='cookie'><h1>Cookies</h1><p>{one}</p></div>{after}", f"Cookies\n\n{one}"),
+        (f"<div class='cookie'>We use cookies.</div><article><p>{one}</p><p>{two}</p></article>{after}", f"{one}\n\n{two}"),
+        (f"<div class='comment'><p>{one}</p></div>", one),
+        (f"<article><p>A super<wbr>man {one}</p></article>", f"A superman {one}"),
+        (f"<article><p>Press <button>OK</button>to go on. {one}</p></article>", f"Press to go on. {one}"),
+        (f"<article><p>{one}</p></article><!-- never closed <p>{two}</p>", one),
+    ):
+        assert html_text.main_text(html) == want
+
+
+@pytest.mark.parametrize("tag", ["div", "b", "li", "p", "article"])
+def test_deeply_nested_pages_take_seconds(tag):
+    start = time.process_time()
+    assert "deep" in html_text.main_text(f"<{tag}>x" * 50_000 + " deep")
+    assert time.process_time() - start < 10
