@@ -179,7 +179,7 @@ def confident(pool: DataFrame, classifiers: dict[str, Model], most: int) -> dict
     for name in classifiers:
         chance = vector_to_array(f"{name}_chance")[1]
         sure[name] = F.when(chance >= CONFIDENT, 1.0).when(chance <= 1 - CONFIDENT, 0.0).alias(name)
-    verdicts = stored(scored.select("doc_id", *sure.values()).where(" OR ".join(f"{name} IS NOT NULL" for name in sure)))
+    verdicts = stored(scored.select("doc_id", *sure.values()))  # a filter before this would score every text twice
     counts = verdicts.agg(*(F.count(name).alias(name) for name in sure)).first()
     place = F.pmod(F.xxhash64("doc_id", F.lit("taught")), F.lit(1_000_000))
     return {
