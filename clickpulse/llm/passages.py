@@ -23,6 +23,8 @@ MAX_GAP = 50
 GAP_COST = 0.1
 MIN_CHAIN_SPAN = 16
 MARGIN = 40
+# A bridge holds over fifty words, so its two seeds outweigh the gap between them.
+BRIDGE_STEPS, BRIDGE_GAP_COST = 6, 0.04
 WHITE_SPACE = r"[ \t-\r]+"
 PASSAGE_COLUMNS = "doc_id long, start long, n_words long, source_id long, source_start long, identity double"
 
@@ -101,11 +103,11 @@ class BestBefore:
         return best
 
 
-def chains(places: list[int], source_places: list[int]) -> list[list[int]]:
+def chains(places: list[int], source_places: list[int], gap_cost: float = GAP_COST) -> list[list[int]]:
     """Group matches into chains whose places rise in both texts.
 
-    Each match is worth its five words; a step costs a tenth of the words it
-    skips in both texts. Returns the matches of each chain, best chains first,
+    Each match is worth its five words; a step costs `gap_cost`
+    for every word it skips in either text. Returns the matches of each chain, best chains first,
     cut wherever a step skips more than fifty words.
     """
     order = sorted(range(len(places)), key=lambda i: (places[i], -source_places[i]))
@@ -115,9 +117,9 @@ def chains(places: list[int], source_places: list[int]) -> list[list[int]]:
     for i in order:
         while waiting and places[waiting[0]] < places[i]:
             j = waiting.pop(0)
-            tree.put(bisect_left(ranks, source_places[j]), worth[j] + GAP_COST * (places[j] + source_places[j]), j)
+            tree.put(bisect_left(ranks, source_places[j]), worth[j] + gap_cost * (places[j] + source_places[j]), j)
         reached, j = tree.before(bisect_left(ranks, source_places[i]))
-        gain = reached - GAP_COST * (places[i] + source_places[i])
+        gain = reached - gap_cost * (places[i] + source_places[i])
         worth[i] = SEED_WORDS + max(gain, 0.0)
         previous[i] = j if gain > 0 else -1
         waiting.append(i)
@@ -148,53 +150,129 @@ def known_stretches(places: np.ndarray) -> list[tuple[int, int]]:
     return [(start, end) for start, end in ends if end - start >= MIN_WORDS]
 
 
+def bridges(places: np.ndarray, sources: np.ndarray, source_places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of near seeds with different first holders, as hashes with both places.
+
+    `places` rise. A seed's first holder and its place there tell it from all
+    others, so the same two seeds have the same hash in every document.
+    """
+    holders = mixed(sources.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + source_places.astype(np.uint64))
+    out = []
+    for step in range(1, min(BRIDGE_STEPS, len(places) - 1) + 1):
+        at = np.flatnonzero((sources[step:] != sources[:-step]) & (places[step:] - places[:-step] <= MAX_GAP))
+        pairs = mixed(holders[at] * np.uint64(0x100000001B3) + holders[at + step])
+        out.append((pairs.view(np.int64), places[at], places[at + step]))
+    return tuple(np.concatenate(x) for x in zip(*out)) if out else (np.zeros(0, np.int64), places[:0], places[:0])
+
+
+def within(starts: np.ndarray, ends: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
+    """Which stretches from `starts` to `ends` lie in one of the spans."""
+    if not spans:
+        return np.zeros(len(starts), bool)
+    firsts, lasts = np.array(sorted(spans)).T
+    before = np.searchsorted(firsts, starts, "right") - 1
+    return (before >= 0) & (np.maximum.accumulate(lasts)[before] >= ends)
+
+
+CHAIN_COLUMNS = (
+    "doc_id long, start int, end int, source_id long, source_start int, source_end int, "
+    "places array<int>, source_places array<int>, bridges array<long>"
+)
+CHAIN_NAMES = [column.split()[0] for column in CHAIN_COLUMNS.split(", ")]
+
+
+def chain_rows(doc_id: int, source_id: int, places: list[int], source_places: list[int], gap_cost: float = GAP_COST) -> Iterator[tuple]:
+    """Chains of at least two matches over at least sixteen words, with margins to align."""
+    for chain in chains(places, source_places, gap_cost):
+        own, other = [places[i] for i in chain], [source_places[i] for i in chain]
+        if own[-1] - own[0] >= MIN_CHAIN_SPAN - SEED_WORDS:
+            ends = max(own[0] - MARGIN, 0), own[-1] + SEED_WORDS + MARGIN
+            source_ends = max(other[0] - MARGIN, 0), other[-1] + SEED_WORDS + MARGIN
+            yield doc_id, *ends, source_id, *source_ends, own, other, []
+
+
 def chained(links: DataFrame) -> DataFrame:
-    """Chains of at least two seeds over at least sixteen words, and known stretches.
+    """Chains of a document's seeds in each first holder, and known stretches.
 
-    A known stretch has its own document as source and no seeds.
+    A known stretch has its own document as source, and its bridges with the
+    places of their first and second seeds. Bridges next to or within a chain
+    are left out: its alignment reaches as far.
     """
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc_id, *seeds in batch[["doc_id", "sources", "places", "source_places"]].itertuples(index=False):
-                sources, places, source_places = (np.asarray(x) for x in seeds)
-                for start, end in known_stretches(np.unique(places)):
-                    rows.append((doc_id, start, end, doc_id, start, end, [], []))
-                order = np.argsort(sources, kind="stable")
-                for part in np.split(order, np.flatnonzero(np.diff(sources[order])) + 1):
+                order = np.argsort(seeds[1], kind="stable")
+                sources, places, source_places = (np.asarray(x)[order] for x in seeds)
+                by_source, found = np.argsort(sources, kind="stable"), []
+                for part in np.split(by_source, np.flatnonzero(np.diff(sources[by_source])) + 1):
                     source_id = int(sources[part[0]])
-                    if source_id == doc_id or len(part) < 2:
-                        continue
-                    at, source_at = places[part].tolist(), source_places[part].tolist()
-                    for chain in chains(at, source_at):
-                        own, other = [at[i] for i in chain], [source_at[i] for i in chain]
-                        if own[-1] - own[0] >= MIN_CHAIN_SPAN - SEED_WORDS:
-                            ends = max(own[0] - MARGIN, 0), own[-1] + SEED_WORDS + MARGIN
-                            source_ends = max(other[0] - MARGIN, 0), other[-1] + SEED_WORDS + MARGIN
-                            rows.append((doc_id, *ends, source_id, *source_ends, own, other))
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "source_id", "source_start", "source_end", "places", "source_places"])
-
-    return links.mapInPandas(
-        found,
-        "doc_id long, start int, end int, source_id long, source_start int, source_end int, "
-        "places array<int>, source_places array<int>",
+                    if source_id != doc_id and len(part) > 1:
+                        found.extend(chain_rows(doc_id, source_id, places[part].tolist(), source_places[part].tolist()))
+                rows.extend(found)
+                pairs, firsts, seconds = bridges(places, sources, source_places)
+                new = np.flatnonzero(~within(firsts, seconds, [(row[6][0] - SEED_WINDOW, row[6][-1] + SEED_WINDOW) for row in found]))
+                new = new[np.argsort(firsts[new], kind="stable")]
+                for start, end in known_stretches(places):
+                    own = new[slice(*np.searchsorted(firsts[new], (start, end)))]
+                    own = own[seconds[own] < end]
+                    rows.append((doc_id, start, end, doc_id, start, end, firsts[own], seconds[own], pairs[own]))
+            yield pd.DataFrame(rows, columns=CHAIN_NAMES)
+
+    return links.mapInPandas(found, CHAIN_COLUMNS)
+
+
+def bridged(known: DataFrame) -> DataFrame:
+    """Chains of the seeds that known stretches share with the first document that holds both seeds of a bridge."""
+    zipped = F.explode(F.arrays_zip("bridges", "places", "source_places")).alias("pair")
+    pairs = known.select("doc_id", zipped).select(F.col("pair.bridges").alias("bridge"), "doc_id", F.array("pair.places", "pair.source_places").alias("places"))
+    earliest = stored(
+        pairs.groupBy("bridge")
+        .agg(F.min("doc_id").alias("source_id"), F.min_by("places", "doc_id").alias("source_places"), F.max("doc_id").alias("last_id"))
+        .where("last_id > source_id")
+        .drop("last_id")
+    )
+    links = (
+        pairs.join(earliest, "bridge")
+        .where("doc_id > source_id")
+        .groupBy("doc_id", "source_id")
+        .agg(F.flatten(F.collect_list("places")).alias("places"), F.flatten(F.collect_list("source_places")).alias("source_places"))
     )
 
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, source_id, places, source_places in batch[["doc_id", "source_id", "places", "source_places"]].itertuples(index=False):
+                matches = sorted(set(zip(places.tolist(), source_places.tolist())))
+                rows.extend(chain_rows(doc_id, source_id, *(list(x) for x in zip(*matches)), BRIDGE_GAP_COST))
+            yield pd.DataFrame(rows, columns=CHAIN_NAMES)
+
+    return links.mapInPandas(found, CHAIN_COLUMNS)
+
 
 def long_runs(excerpts: DataFrame) -> DataFrame:
-    """`run`, a hash of every fifty words in a row, with its `doc_id` and `place`."""
+    """`run`, a hash of every fifty words in a row, with its `doc_id` and `place`.
+
+    Runs within an exact copy of an earlier passage, `copy_starts` and
+    `copy_ends`, are left out: an earlier document holds them.
+    """
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for rows in byte_slices(batch, "words"):
                 texts = [words.encode().split(b" ") for words in rows["words"]]
                 hashes, at, out = word_hashes([word for words in texts for word in words]), 0, []
-                for doc_id, start, words in zip(rows["doc_id"], rows["start"], texts):
+                for doc_id, start, words, *copies in zip(rows["doc_id"], rows["start"], texts, rows["copy_starts"], rows["copy_ends"]):
                     own, at = hashes[at : at + len(words)], at + len(words)
-                    if len(own) >= MIN_WORDS:
-                        runs = run_hashes(own, MIN_WORDS)
-                        out.append((runs.view(np.int64), np.full(len(runs), doc_id), start + np.arange(len(runs))))
+                    if len(own) < MIN_WORDS:
+                        continue
+                    new = np.ones(len(own) - MIN_WORDS + 1, bool)
+                    for first, end in zip(*(() if x is None else x for x in copies)):
+                        new[max(first - start, 0) : max(end - start - MIN_WORDS + 1, 0)] = False
+                    if new.any():
+                        runs = run_hashes(own, MIN_WORDS)[new]
+                        out.append((runs.view(np.int64), np.full(len(runs), doc_id), start + np.flatnonzero(new)))
                 if out:
                     yield pd.DataFrame(dict(zip(("run", "doc_id", "place"), (np.concatenate(x) for x in zip(*out)))))
 
@@ -296,8 +374,10 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Seeds are joined to the first document that holds them, not to each other,
     so a passage in many documents costs one link for each. Matches with one
     source are chained, and the words around each chain are aligned. The seeds
-    of a copied passage may each stand first in another document, so where all
-    seeds are known, every fifty words in a row are looked up as a whole too.
+    of a copied passage may each stand first in another document. So where all
+    seeds are known, pairs of near seeds with different first holders are
+    joined to the first document that holds both, and every fifty words in a
+    row are looked up as a whole.
     """
     rows = documents_of(docs, id_col, text_col).where("doc_id IS NOT NULL")
     every = seeds(rows)
@@ -316,6 +396,7 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where(F.size("places") > 1)
     )
     found = stored(chained(links))
+    found = found.union(stored(bridged(found.where("doc_id = source_id"))))
     own, other = ["doc_id", "start", "end"], ["source_id", "source_start", "source_end"]
     known = (F.col("doc_id") == F.col("source_id")).alias("known")
     wanted = found.select(*own, known).union(found.select(*other, known)).groupBy(own).agg(F.max("known").alias("known"))
@@ -334,10 +415,21 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 nearest = row.source_places[0] - row.places[0]
                 for start, end in passages_in(same):
                     at = row.start + start
-                    out.append((row.doc_id, at, end - start, row.source_id, max(at + nearest, 0), float(same[start:end].mean())))
-            yield pd.DataFrame(out, columns=["doc_id", "start", "n_words", "source_id", "source_start", "identity"])
-
-    passages = pairs.mapInPandas(compared, PASSAGE_COLUMNS).union(copied_passages(long_runs(excerpts.where("known"))))
+                    other = at + nearest - row.source_start
+                    exact = other >= 0 and a[start:end] == b[other : other + end - start]
+                    out.append((row.doc_id, at, end - start, row.source_id, max(at + nearest, 0), float(same[start:end].mean()), exact))
+            yield pd.DataFrame(out, columns=["doc_id", "start", "n_words", "source_id", "source_start", "identity", "exact"])
+
+    similar = stored(pairs.mapInPandas(compared, f"{PASSAGE_COLUMNS}, exact boolean"))
+    copies = (
+        similar.where("exact")
+        .select("doc_id", "start", (F.col("start") + F.col("n_words")).alias("end"))
+        .distinct()
+        .groupBy("doc_id")
+        .agg(F.collect_list("start").alias("copy_starts"), F.collect_list("end").alias("copy_ends"))
+    )
+    runs = long_runs(excerpts.where("known").join(copies, "doc_id", "left"))
+    passages = similar.drop("exact").union(copied_passages(runs))
     # Both ways may find a passage; one that lies within another from the same source says nothing new.
     before = Window.partitionBy("doc_id", "source_id").orderBy("start", F.desc("n_words"), F.desc("identity")).rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("start") + F.col("n_words")

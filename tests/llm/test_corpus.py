@@ -258,6 +258,21 @@ def test_a_passage_is_found_whole_though_its_sentences_stood_elsewhere_before(sp
     assert found == [(3, 90, 60, 2, 90, 1.0)]
 
 
+def test_changed_copies_are_found_though_their_sentences_stood_elsewhere_before(spark):
+    rng, texts, copies = random.Random(5), [], []
+    for i in range(40):
+        halves = [sentences(1000 + 2 * i + j, 30) for j in (0, 1)]
+        words = " ".join(halves).split()
+        for place in rng.sample(range(len(words)), 2):
+            words[place] = "changed"
+        held = [*halves, " ".join(halves), " ".join(words)]
+        texts += [f"{sentences(2000 + 8 * i + j, 60)} {part} {sentences(2004 + 8 * i + j, 60)}" for j, part in enumerate(held)]
+        copies.append((4 * i + 3, 4 * i + 2))
+    found = {(r.doc_id, r.source_id) for r in passages.shared_passages(documents(spark, texts)).collect()}
+    assert len(found & set(copies)) >= 36
+    assert found <= {(d, d - 1) for d, _ in copies} | {(s, s - 1) for _, s in copies} | {(s, s - 2) for _, s in copies}
+
+
 def test_passages_of_repeated_words_are_found(spark):
     for size, phrase in ((50, "the"), (51, "the"), (70, "so on and"), (90, "a short line of ten words that comes again here")):
         repeated = " ".join((phrase.split() * size)[:size])
