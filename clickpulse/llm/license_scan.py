@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from functools import reduce
+import re
+import string
+from collections import Counter, defaultdict
 from math import log
 from typing import NamedTuple
 
@@ -46,96 +47,187 @@ NOTICES = [
     Template("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc 4 0"),
 ]
 
+# Whole licence texts. One is complete in a document that holds this share of its words in place.
+FULL_TEXTS = [
+    Template(
+        "mit",
+        """
+        Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without limitation
+        the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
+        to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+
+        The above copyright notice and this permission notice shall be included in all copies or substantial portions of
+        the Software.
+
+        THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
+        THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+        AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
+        CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
+        DEALINGS IN THE SOFTWARE.
+        """,
+        "to deal in the software without restriction",
+    ),
+    Template(
+        "isc",
+        """
+        Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies.
+
+        THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING
+        ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL,
+        DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,
+        WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE
+        USE OR PERFORMANCE OF THIS SOFTWARE.
+        """,
+        "for any purpose with or without fee is hereby granted",
+    ),
+    Template(
+        "bsd",
+        """
+        Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+        following conditions are met:
+
+        1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+        following disclaimer.
+
+        2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+        following disclaimer in the documentation and/or other materials provided with the distribution.
+        """,
+        "redistributions of source code must retain the above copyright notice",
+    ),
+    Template(
+        "apache-2.0",
+        """
+        Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+        with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+
+        Unless required by applicable law or agreed to in writing, software distributed under the License is distributed
+        on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for
+        the specific language governing permissions and limitations under the License.
+        """,
+        "you may not use this file except in compliance with the license",
+    ),
+]
+COMPLETE = 0.9
+
 RARE_WORDS = 2
 MENTION_SCORE = 0.5
 
 
-def inverse_frequency(templates: list[Template]) -> dict[str, float]:
-    """How rare each word is among the templates."""
-    holding = Counter(word for t in templates for word in set(t.text.split()))
-    return {word: log(len(templates) / n) for word, n in holding.items()}
+def words_of(text: str) -> list[str]:
+    """The words of a template, as the scan finds them in documents."""
+    return re.findall(WORD, text.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
 
 
-def rare_postings(template: Template, idf: dict[str, float]) -> list[tuple[str, int]]:
-    """The rarest words of a template's key phrase with their places in the
-    template, rarest first."""
-    words, key = template.text.split(), template.key_phrase.split()
-    start = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
-    ranked = sorted(range(start, start + len(key)), key=lambda i: (-idf[words[i]], i))
-    return [(words[i], i) for i in ranked[:RARE_WORDS]]
+def place_of_key(template: Template) -> int:
+    """The place in a template at which its key phrase starts."""
+    words, key = words_of(template.text), words_of(template.key_phrase)
+    return next(i for i in range(len(words)) if words[i : i + len(key)] == key)
 
 
-def starts_of(template: Template, idf: dict[str, float], words: Column, rare_at: Column) -> Column:
-    """Where a template starts in a text: places at which its rare words stand
-    at the right distance from each other and its key phrase is complete."""
-    text, key = template.text.split(), template.key_phrase.split()
-    (first, place), *others = rare_postings(template, idf)
-    key_at = next(i for i in range(len(text)) if text[i : i + len(key)] == key)
+def positional_index(templates: list[Template]) -> dict[str, list[tuple[int, int]]]:
+    """Postings of the templates' rarest words: for each word, the numbers of the
+    templates that hold it and its places there.
 
-    def holds(start: Column) -> Column:
-        known = {i: word for word, i in others} | {key_at + i: word for i, word in enumerate(key)}
-        return reduce(Column.__and__, (F.get(words, start + i) == word for i, word in known.items()))
+    A template is listed under the two words of its key phrase that fewest
+    templates hold. A text with the key phrase has both, at their distance.
+    """
+    holding = Counter(word for t in templates for word in set(words_of(t.text)))
+    idf = {word: log(len(templates) / n) for word, n in holding.items()}
+    postings = defaultdict(list)
+    for number, template in enumerate(templates):
+        words, start = words_of(template.text), place_of_key(template)
+        key = range(start, start + len(words_of(template.key_phrase)))
+        for place in sorted(key, key=lambda i: (-idf[words[i]], i))[:RARE_WORDS]:
+            postings[words[place]].append((number, place))
+    return dict(postings)
 
-    starts = F.transform(F.filter(rare_at, lambda i: F.get(words, i) == first), lambda i: i - place)
-    return F.filter(starts, lambda start: F.coalesce((start + key_at >= 0) & holds(start), F.lit(False)))
 
+def literal(values: list) -> Column:
+    return F.array(*map(F.lit, values))
 
-def share_in_place(template: Template, words: Column, starts: Column) -> Column:
-    """The largest share of a template's words that stand in place at one start; 0 without a start."""
 
-    def share(start: Column) -> Column:
-        same = (F.coalesce((F.get(words, start + i) == word).cast("int"), F.lit(0)) for i, word in enumerate(template.text.split()))
-        return reduce(Column.__add__, same) / len(template.text.split())
+def rare_places(words: Column, index: dict[str, list[tuple[int, int]]]) -> Column:
+    """Templates and the starts at which all their rare words stand in a text.
 
-    return F.coalesce(F.array_max(F.transform(starts, share)), F.lit(0.0))
+    Every rare word of the text looks up its postings, and each posting says where
+    its template would start. Sorted, the starts on which words agree are neighbours.
+    """
+    posting = lambda number, place: F.struct(F.lit(number).alias("template"), F.lit(place).alias("place"))
+    postings = F.create_map(*(x for word, places in index.items() for x in (F.lit(word), F.array(*(posting(*p) for p in places)))))
+    rare = F.transform(words, lambda word, i: F.when(word.isin(list(index)), F.struct(word.alias("word"), i.alias("at"))))
 
+    def starts(hit: Column) -> Column:
+        start = lambda p: F.struct(p["template"].alias("template"), (hit["at"] - p["place"]).alias("start"))
+        return F.transform(postings[hit["word"]], start)
 
-def labels_where(templates: list[Template], starts: list[Column]) -> Column:
-    """Labels of the templates that have a start, with nulls for the others."""
-    return F.array(*(F.when(F.size(at) > 0, t.label) for t, at in zip(templates, starts)))
+    in_order = F.array_sort(F.flatten(F.transform(F.filter(rare, lambda hit: hit.isNotNull()), starts)))
+    agreed = lambda found: F.filter(found, lambda x, i: F.get(found, i - (RARE_WORDS - 1)) == x)
+    return F.transform(F.array(in_order), agreed)[0]  # as an element, the sorted list is made once
 
 
-def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Licence mentions and notices of every document.
+def scan_licenses(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", full_texts: list[Template] = FULL_TEXTS
+) -> DataFrame:
+    """Licence mentions, notices and whole licence texts of every document.
 
     Returns the id, `n_words`, `n_base` (places where the words of a licence's
     name stand in a row), `first_word` and `last_word` (the first and last of
     those places, counted in words from 0, else null), `base_labels`, `labels`
-    (those and the labels of notices, distinct, sorted and comma-joined) and
-    `score`: the largest share of a notice found in place, at least 0.5 for a
-    mention, 0 for neither. A null text has no words. Repeated rows stay, and
-    columns other than the id and the text are not read.
-
-    Each template is looked up by its rarest words, so only texts that hold
-    one are cut into words, and no row leaves its partition.
+    (those and the labels of notices and licence texts, distinct, sorted and
+    comma-joined), `score`: the largest share of a notice found in place, at
+    least 0.5 for a mention, 0 for none, and `complete_labels`: licences whose
+    whole text the document holds, but for a tenth of its words. A null text
+    has no words, an empty table gives no rows. Repeated rows stay, and columns
+    other than the id and the text are not read.
+
+    The templates are found through a positional index of their rarest words, so
+    further licence texts hardly cost time. A template counts where its key
+    phrase is complete. No row leaves its partition.
     """
-    templates = MENTIONS + NOTICES
-    idf = inverse_frequency(templates)
-    rare = sorted({rare_postings(t, idf)[0][0] for t in templates})
-    text, words, rare_at = F.col("text"), F.col("words"), F.col("rare_at")
-    holds_rare = reduce(Column.__or__, (text.contains(word) for word in rare))
-    no_words = F.array().cast("array<string>")
-    cut = F.filter(F.split(text, NOT_WORD), lambda word: word != "")
-    places = F.transform(words, lambda word, i: F.when(word.isin(rare), i))
+    templates = MENTIONS + NOTICES + full_texts
+    known = F.array(
+        *(
+            F.struct(
+                F.lit(t.label).alias("label"),
+                literal(words_of(t.text)).alias("words"),
+                literal(words_of(t.key_phrase)).alias("key"),
+                F.lit(place_of_key(t)).alias("key_at"),
+            )
+            for t in templates
+        )
+    )
+    words, found = F.col("words"), F.col("found")
+    template = lambda x: F.get(known, x["template"])
+
+    def has_key(x: Column) -> Column:
+        at = x["start"] + template(x)["key_at"]
+        return (at >= 0) & (F.slice(words, F.greatest(at + 1, F.lit(1)), F.size(template(x)["key"])) == template(x)["key"])
+
+    def share_in_place(x: Column) -> Column:
+        same = F.filter(template(x)["words"], lambda word, i: F.get(words, x["start"] + i) == word)
+        return F.size(same) / F.size(template(x)["words"])
+
     scanned = (
         docs.select(F.col(id_col), ascii_lower(F.coalesce(F.col(text_col), F.lit(""))).alias("text"))
-        .select(id_col, F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"), F.when(holds_rare, cut).otherwise(no_words).alias("words"))
-        .withColumn("rare_at", F.filter(places, lambda i: i.isNotNull()))
+        .select(id_col, F.array_remove(F.split("text", NOT_WORD), "").alias("words"))
+        .select(id_col, "words", F.filter(rare_places(words, positional_index(templates)), has_key).alias("found"))
+        .select(id_col, "words", F.transform(found, lambda x: x.withField("share", share_in_place(x))).alias("found"))
     )
-    named = [f"start_{i}" for i in range(len(templates))]
-    scanned = scanned.withColumns({name: starts_of(t, idf, words, rare_at) for name, t in zip(named, templates)})
-    mentions, notices = [F.col(c) for c in named[: len(MENTIONS)]], [F.col(c) for c in named[len(MENTIONS) :]]
-    found = F.concat(*mentions)
-    base, own = labels_where(MENTIONS, mentions), labels_where(NOTICES, notices)
-    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(F.array_compact(labels))), ",")
-    shares = [share_in_place(t, words, at) for t, at in zip(NOTICES, notices)]
+    numbered = lambda first, end: F.filter(found, lambda x: (x["template"] >= first) & (x["template"] < end))
+    mentions = numbered(0, len(MENTIONS))
+    notices = numbered(len(MENTIONS), len(MENTIONS + NOTICES))
+    whole = F.filter(numbered(len(MENTIONS + NOTICES), len(templates)), lambda x: x["share"] >= COMPLETE)
+    joined = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda x: template(x)["label"]))), ",")
     return scanned.select(
         id_col,
-        "n_words",
-        F.size(found).cast("long").alias("n_base"),
-        F.array_min(found).cast("long").alias("first_word"),
-        F.array_max(found).cast("long").alias("last_word"),
-        joined(base).alias("base_labels"),
-        joined(F.concat(base, own)).alias("labels"),
-        F.greatest(F.when(F.size(found) > 0, MENTION_SCORE).otherwise(0.0), *shares).alias("score"),
+        F.size(words).cast("long").alias("n_words"),
+        F.size(mentions).cast("long").alias("n_base"),
+        F.array_min(mentions["start"]).cast("long").alias("first_word"),
+        F.array_max(mentions["start"]).cast("long").alias("last_word"),
+        joined(mentions).alias("base_labels"),
+        joined(found).alias("labels"),
+        F.greatest(F.when(F.size(mentions) > 0, MENTION_SCORE).otherwise(0.0), F.coalesce(F.array_max(notices["share"]), F.lit(0.0))).alias("score"),
+        joined(whole).alias("complete_labels"),
     )

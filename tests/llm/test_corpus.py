@@ -180,6 +180,12 @@ def test_vector_search_matches_all_products(spark):
     assert vector_search.top_inner_products(rows.limit(0), rows.limit(0)).count() == 0
 
 
+def test_vector_search_over_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "CELL_ROWS", 7)
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", 5)
+    test_vector_search_matches_all_products(spark)
+
+
 def test_license_places_match_brute_force(spark):
     texts = [
         *ODD_TEXTS, "MIT License. The mit-license\nand Apache\tLicense", "GNU General Public License", "general license public",
@@ -199,6 +205,23 @@ def test_license_places_match_brute_force(spark):
     assert rows[len(ODD_TEXTS) + 5].labels == "cc-by-nc-4.0"
 
 
+def test_whole_license_texts_are_told_from_parts(spark):
+    commented = {t.label: "Copyright 2020 A. Nobody\n" + t.text.strip().replace("\n", "\n# ") + "\nint main()" for t in license_scan.FULL_TEXTS}
+    mit = commented["mit"]
+    texts = [*commented.values(), mit[: len(mit) // 2], mit.replace("without restriction", "with restrictions"), mit.replace("DAMAGES", "HARM"), "b c", "a b c a b c"]
+    rows = {r.doc_id: r for r in license_scan.scan_licenses(documents(spark, texts)).collect()}
+    for i, label in enumerate(commented):
+        assert rows[i].complete_labels == label and label in rows[i].labels.split(",")
+    half, other_terms, one_word = (rows[len(commented) + i] for i in range(3))
+    assert (half.complete_labels, half.labels) == ("", "mit")
+    assert other_terms.complete_labels == ""
+    assert one_word.complete_labels == "mit"
+    own = [license_scan.Template("own", "A b c.", "a b c")]
+    found = license_scan.scan_licenses(documents(spark, texts), full_texts=own).where("labels LIKE '%own%'").collect()
+    assert [(r.doc_id, r.complete_labels) for r in found] == [(len(texts) - 1, "own")]
+    assert license_scan.scan_licenses(documents(spark, texts).limit(0)).count() == 0
+
+
 def test_pieces_match_the_library_and_decode(spark):
     texts = [*corpus(), "    four", "mississippi aaaaaaaa ==== 123", "ﬁ ① \x00"]
     reference = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
