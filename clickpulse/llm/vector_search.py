@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CELL_ROWS = 8192
-QUERY_ROWS = 1024
+QUERY_ROWS = 8192
 LISTS = 2
 
 
@@ -59,12 +59,13 @@ def top_inner_products(
     no candidates give no rows. Only the id and vector columns are read.
 
     A score is the sum of partial scores over parts of the dimensions, each a
-    list of its own. First every cell of rows reports the best entries of each
-    list with their whole scores, and the k-th best of those is a query's safe
-    cutoff. An entry that reaches it must reach an even share of it in at least
-    one list. Then every cell collects only the entries above that share and
-    resolves the rest of their scores. Queries and rows meet in cells of
-    bounded size, so neither side is ever held whole.
+    list of its own. First every query meets the rows of one cell and gathers the
+    best entries of each list with their whole scores. The k-th best of those is a
+    safe cutoff: the answer holds nothing lower. An entry that reaches it must
+    reach an even share of it in at least one list. Then the query goes to all
+    cells, which collect only the entries above that share and resolve
+    their scores. Queries and rows meet in cells of bounded size, so neither
+    side is ever held whole, and a row is copied once per block of queries.
     """
     rows = whole_vectors(vectors, scale, id_col, vector_col)
     asked = whole_vectors(queries, scale, id_col, vector_col)
@@ -73,10 +74,6 @@ def top_inner_products(
     width = max(counted[0][1] or 0, counted[1][1] or 0, 1)
     parts = [part for part in np.array_split(np.arange(width), LISTS) if len(part)]
 
-    def meet(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        placed = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_count)).cast("int"))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-
     def scores_of(found: pd.DataFrame, asked: pd.DataFrame):
         """Ids of the cell's rows, and per query its partial scores by list."""
         ids, there = found["id"].to_numpy(), matrix(found["vector"], width)
@@ -87,17 +84,15 @@ def top_inner_products(
             for i, query in enumerate(some.itertuples(index=False)):
                 yield query, ids, partial[:, i]
 
-    def result(lists: list[tuple]) -> pd.DataFrame:
-        columns = [np.concatenate([x[i] for x in lists]) if lists else np.zeros(0) for i in range(3)]
-        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns))).astype("int64")
-
-    def first_lists(asked: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        lists = []
+    def safe_cutoffs(asked: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        cutoffs = []
         for query, ids, partial in scores_of(found, asked):
             others = np.flatnonzero(ids != query.id)
             best = np.unique(np.concatenate([others[best_first(one[others], ids[others], k)] for one in partial]))
-            lists.append((np.full(len(best), query.id), ids[best], partial[:, best].sum(axis=0)))
-        return result(lists)
+            whole = np.sort(partial[:, best].sum(axis=0))
+            # With fewer than k entries seen, every score counts.
+            cutoffs.append(whole[-k] if len(whole) >= k else -np.inf)
+        return asked[["id", "vector"]].assign(cutoff=np.array(cutoffs, float))
 
     def over_cutoff(asked: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         lists = []
@@ -108,18 +103,21 @@ def top_inner_products(
             best = best_first(total, ids[open_], k)
             best = best[total[best] >= query.cutoff]
             lists.append((np.full(len(best), query.id), ids[open_[best]], total[best]))
-        return result(lists)
+        columns = [np.concatenate([x[i] for x in lists]) if lists else np.zeros(0) for i in range(3)]
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns))).astype("int64")
+
+    def placed(rows: DataFrame, name: str, count: int) -> DataFrame:
+        return rows.withColumn(name, F.pmod(F.xxhash64("id"), F.lit(count)).cast("int"))
 
-    def in_cells(asked: DataFrame, search) -> DataFrame:
-        left = meet(asked, "block", blocks, "cell", cells).groupBy("block", "cell")
-        right = meet(rows, "cell", cells, "block", blocks).groupBy("block", "cell")
-        return left.cogroup(right).applyInPandas(search, "query_id long, vec_id long, score long")
+    def copied(rows: DataFrame, name: str, count: int) -> DataFrame:
+        return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
 
+    in_cells = placed(rows, "cell", cells)
+    first = placed(asked, "cell", cells).groupBy("cell").cogroup(in_cells.groupBy("cell"))
+    known = first.applyInPandas(safe_cutoffs, "id long, vector array<double>, cutoff double")
+    everywhere = copied(placed(known, "block", blocks), "cell", cells).groupBy("block", "cell")
+    met = everywhere.cogroup(copied(in_cells, "block", blocks).groupBy("block", "cell"))
+    best = met.applyInPandas(over_cutoff, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    first = in_cells(asked, first_lists).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    cutoffs = first.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("least"))
-    # With fewer than k entries seen, every score counts.
-    cutoff = F.when(F.col("n") >= k, F.col("least").cast("double")).otherwise(F.lit(float("-inf")))
-    known = asked.join(cutoffs, asked["id"] == cutoffs["query_id"]).select("id", "vector", cutoff.alias("cutoff"))
-    ranked = in_cells(known, over_cutoff).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
