@@ -21,7 +21,9 @@ MAX_LABELLED = 20_000
 MAX_TAUGHT = 20_000
 ROUNDS = 2
 CONFIDENT = 0.95
-TEXT_FEATURES = 1 << 16
+# A vector of all features stays under half a megabyte. With a small heap the JVM gives larger
+# arrays whole memory regions of their own, and every step of training makes dozens of them.
+TEXT_FEATURES = 60_000
 METADATA_FEATURES = 1 << 10
 # Every fifth labelled document of a class calibrates the views, if each class has so many.
 CALIBRATION_SHARE, CALIBRATION_LEAST = 5, 50
