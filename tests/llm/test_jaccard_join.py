@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -53,3 +54,13 @@ def test_an_empty_table_and_repeated_rows(spark):
     assert jaccard_join.similar_documents(docs.limit(0)).count() == 0
     again = sorted(tuple(r) for r in jaccard_join.similar_documents(docs.union(docs)).collect())
     assert again == [(0, 1, 0), (0, 1, 0), (1, 0, 1), (1, 0, 1)]
+
+
+def test_texts_stay_where_they_are_read(spark, capsys):
+    docs = documents(spark, ["one two three four five", "one two three four five six", "seven"]).selectExpr("doc_id", "cast(text AS binary) AS text")
+    pairs = spark.createDataFrame([(0, 1), (0, 2)], "a long, b long")
+    found = jaccard_join.similar_pairs(pairs, docs, 4, 50)
+    assert [tuple(r) for r in found.collect()] == [(0, 1)]
+    found.explain("formatted")
+    sent = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sent and not [columns for columns in sent if "text#" in columns]
