@@ -8,7 +8,7 @@ therefore never reaches a join as raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import activity_day
@@ -302,15 +302,20 @@ def half_hour(time: str = "time") -> F.Column:
     return F.datediff(activity_day(time), F.lit("1970-01-01")) * 48 + F.hour(time) * 2 + F.floor(F.minute(time) / 30)
 
 
+def session_starts(in_order: WindowSpec) -> F.Column:
+    """1 where a half-hour with its `first` and `last` time begins a study session, else 0."""
+    continues = F.col("first") <= F.lag("last").over(in_order) + F.expr("INTERVAL 30 MINUTES")
+    return F.when(continues, 0).otherwise(1)
+
+
 def session_numbers(cells: DataFrame, key: str = "enrollment_id") -> DataFrame:
     """The study session of each half-hour in which an enrollment was active, from
     rows with the `first` and `last` time of parts of such half-hours."""
     in_order = Window.partitionBy(key).orderBy("half_hour")
-    continues = F.col("first") <= F.lag("last").over(in_order) + F.expr("INTERVAL 30 MINUTES")
     return (
         cells.groupBy(key, "half_hour")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .withColumn("starts", F.when(continues, 0).otherwise(1))
+        .withColumn("starts", session_starts(in_order))
         .select(key, "half_hour", F.sum("starts").over(in_order).alias("session_number"))
     )
 

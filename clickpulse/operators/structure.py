@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpulse.operators.analytics import half_hour, session_numbers
-from clickpulse.operators.incremental import null_safe_join
-from clickpulse.sources.tables import ensure_checkpoint_dir
+from clickpulse.operators.analytics import half_hour, session_starts
+from clickpulse.sources.tables import ensure_checkpoint_dir, stored
 
 
 def chapter_contents(objects: DataFrame) -> DataFrame:
@@ -54,35 +53,50 @@ def chapter_reach(log: DataFrame, enrollments: DataFrame, objects: DataFrame, ke
     return chapters.join(sizes, both).join(touched, both, "left").select(*both, "released", "modules", *counts)
 
 
+def module_numbers(log: DataFrame) -> DataFrame:
+    """Every distinct `object` of the log with a `number`, in code point order.
+
+    Sorting and sending on numbers takes a fraction of the disk that the long ids take.
+    """
+    objects = log.select("object").where("object IS NOT NULL").distinct().orderBy("object")
+    return stored(objects.withColumn("number", F.monotonically_increasing_id()))
+
+
 def module_visits(log: DataFrame, key: str = "enrollment_id") -> DataFrame:
-    """Visits per enrollment, module and next module: `next_module_id` is null
-    where a study session ends.
+    """The visits of each enrollment, one row each: the `module` and the
+    `next_module`, which is null where a study session ends.
 
-    Neighbouring rows of one module are one visit; rows of the same time follow
+    `log` holds the key, `time` and `module`, a number that follows the order of
+    modules. Neighbouring rows of one module are one visit; rows of the same time follow
     the order of their modules. Rows are put in order within half-hours of the clock
-    only. The last one of a half-hour looks up the first module of the session's
+    only. The last one of a half-hour leads to the first module of the session's
     next half-hour, so even an endless session is spread over many tasks.
     """
-    timed = log.where(F.col("time").isNotNull()).select(key, half_hour().alias("half_hour"), "time", F.col("object").alias("module_id"))
-    sessions = session_numbers(timed.select(key, "half_hour", F.col("time").alias("first"), F.col("time").alias("last")), key)
-    rows = timed.where("module_id IS NOT NULL").distinct()
-    in_order = Window.partitionBy(key, "half_hour").orderBy("time", "module_id")
-    rows = rows.withColumn("next_row", F.lead("module_id").over(in_order))
-    firsts = rows.groupBy(key, "half_hour").agg(F.min(F.struct("time", "module_id"))["module_id"].alias("first_module"))
-    by_session = Window.partitionBy(key, "session_number").orderBy("half_hour")
-    firsts = null_safe_join(firsts, sessions, (key, "half_hour"), "inner").select(
-        key, "half_hour", F.lead("first_module").over(by_session).alias("next_first")
+    timed = log.where(F.col("time").isNotNull()).select(key, half_hour().alias("half_hour"), "time", "module")
+    timed = timed.repartition(key, "half_hour")
+    in_order = Window.partitionBy(key, "half_hour").orderBy("time", "module")
+    rows = timed.where("module IS NOT NULL").withColumn("next_module", F.lead("module").over(in_order))
+    steps = rows.where("next_module != module").select(key, "module", "next_module")
+
+    row = F.when(F.col("module").isNotNull(), F.struct("time", "module"))
+    cells = timed.groupBy(key, "half_hour").agg(
+        F.min("time").alias("first"), F.max("time").alias("last"), F.min(row)["module"].alias("first_module"), F.max(row)["module"].alias("module")
     )
-    ends = null_safe_join(rows.where("next_row IS NULL"), firsts, (key, "half_hour"), "inner").select(key, "module_id", F.col("next_first").alias("next_module_id"))
-    steps = rows.where("next_row IS NOT NULL").select(key, "module_id", F.col("next_row").alias("next_module_id")).union(ends)
-    moved = steps.where("NOT (module_id <=> next_module_id)")
-    return moved.groupBy(key, "module_id", "next_module_id").agg(F.count(F.lit(1)).alias("visits"))
+    by_key = Window.partitionBy(key).orderBy("first")
+    sessions = cells.drop("half_hour").withColumn("starts", session_starts(by_key)).withColumn("session_number", F.sum("starts").over(by_key))
+    by_session = Window.partitionBy(key, "session_number").orderBy("first")
+    ends = sessions.where("module IS NOT NULL").withColumn("next_module", F.lead("first_module").over(by_session))
+    return steps.union(ends.where("NOT (module <=> next_module)").select(key, "module", "next_module"))
 
 
 def module_transitions(log: DataFrame, enrollments: DataFrame, key: str = "enrollment_id") -> DataFrame:
     """Per course and module: how often learners open each next module, or stop
     (null), with the share of the module's visits. Unknown enrollments have a null course."""
-    visits = module_visits(log, key).join(enrollments.select(key, "course_id"), key, "left")
-    counts = visits.groupBy("course_id", "module_id", "next_module_id").agg(F.sum("visits").alias("visits"))
-    whole = F.sum("visits").over(Window.partitionBy("course_id", "module_id"))
-    return counts.withColumn("share", F.col("visits") / whole)
+    numbers = module_numbers(log)
+    numbered = log.select(key, "time", "object").join(numbers, "object", "left").select(key, "time", F.col("number").alias("module"))
+    visits = module_visits(numbered, key).join(enrollments.select(key, "course_id"), key, "left")
+    counts = visits.groupBy("course_id", "module", "next_module").agg(F.count(F.lit(1)).alias("visits"))
+    whole = F.sum("visits").over(Window.partitionBy("course_id", "module"))
+    shares = counts.withColumn("share", F.col("visits") / whole)
+    named = shares.join(numbers.toDF("module_id", "module"), "module").join(numbers.toDF("next_module_id", "next_module"), "next_module", "left")
+    return named.select("course_id", "module_id", "next_module_id", "visits", "share")

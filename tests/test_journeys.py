@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 
 import pytest
@@ -58,6 +59,14 @@ def test_visits_follow_each_other_within_a_session(spark):
         assert got == {("c", "a", "b", 2, 2 / 3), ("c", "a", None, 1, 1 / 3), ("c", "b", "a", 1, 0.5), ("c", "b", None, 1, 0.5), (None, "a", None, 1, 1.0)}
 
 
+def test_visits_are_put_in_order_without_the_long_module_ids(spark, capsys):
+    enrollments = rows(spark, "enrollments", (1, "ann", "c"))
+    moves = structure.module_transitions(log(spark, (1, at(1, 9), "a"), (1, at(1, 9, 5), "b")), enrollments)
+    moves.explain("formatted")
+    sent = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sent and not [columns for columns in sent if "time#" in columns and ("object#" in columns or "module_id#" in columns)]
+
+
 def test_survival_with_ties_and_censoring(spark):
     ends = [(1, 2, True), (2, 2, True), (3, 2, False), (4, 5, True), (5, 9, False), (6, 9, False), (7, -1, True), (8, 9, True)]
     last = spark.createDataFrame([(i, "c", d, gone) for i, d, gone in ends], "enrollment_id long, course_id string, course_day int, dropped boolean")
