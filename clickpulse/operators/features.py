@@ -1,10 +1,10 @@
 """Per-enrollment engagement features from the raw clickstream log.
 
-The whole feature block is one grouped aggregate over the log: row counts,
+The whole feature block is grouped by enrollment: row counts,
 distinct active days and objects, first and last time, and the event-type and
-source counts as `count_if` columns. Spark plans the two exact distinct counts
-with one `Expand` and a partial aggregate per (key, value), so a key holding a
-large share of the log (a crawler) is collapsed map-side before any shuffle.
+source counts as `count_if` columns. The two exact distinct counts are made from
+their own narrow (key, value) rows and put beside the rest. All of them are reduced
+map-side before any shuffle, also those of a key with a large share of the log (a crawler).
 Only the aggregate, one row per enrollment, meets the enrollment table.
 """
 
@@ -26,15 +26,26 @@ from clickpulse.schemas import (
 )
 
 
-def activity_aggregates(time: str = "time", obj: str = "object") -> list[Column]:
-    """Rows, distinct active days, first and last time, distinct non-null objects."""
-    return [
-        F.count(F.lit(1)).alias("total_events"),
-        F.count_distinct(activity_day(time)).alias("active_days"),
-        F.min(time).alias("first_event_time"),
-        F.max(time).alias("last_event_time"),
-        F.count_distinct(F.col(obj)).alias("distinct_objects_touched"),
-    ]
+def activity_by_key(
+    log: DataFrame, key: str, more: Sequence[Column] = (), distinct: Sequence[str] = ("active_days", "distinct_objects_touched")
+) -> DataFrame:
+    """Per key: rows, first and last time, the aggregates `more`, and distinct
+    active days and non-null objects.
+
+    Counted in the same aggregate, every distinct object would take room for all
+    other columns too, in memory and on disk.
+    """
+    rest = [F.count(F.lit(1)).alias("total_events"), F.min("time").alias("first_event_time"), F.max("time").alias("last_event_time")]
+    blocks = log.groupBy(key).agg(*rest, *more)
+    others = [c for c in blocks.columns if c != key]
+    values = {"active_days": activity_day("time"), "distinct_objects_touched": F.col("object")}
+    for name in distinct:
+        pairs = log.select(key, values[name].alias("_value")).where("_value IS NOT NULL").distinct()
+        blocks = blocks.unionByName(pairs.groupBy(key).agg(F.count(F.lit(1)).alias(name)), allowMissingColumns=True)
+    counts = [F.coalesce(F.max(c), F.lit(0)).alias(c) for c in distinct]
+    return blocks.groupBy(key).agg(*[F.max(c).alias(c) for c in others], *counts).select(
+        key, *[c for c in ACTIVITY_COLUMNS if c in (*others, *distinct)], *[c for c in others if c not in ACTIVITY_COLUMNS]
+    )
 
 
 def category_aggregates(column: str, values: Sequence[str], suffix: str) -> list[Column]:
@@ -56,7 +67,7 @@ def source_aggregates(source: str = "source") -> list[Column]:
 
 def activity_summary(log: DataFrame, key: str = "enrollment_id") -> DataFrame:
     """One row per logged key: rows, active days, first/last time, distinct objects."""
-    return log.groupBy(key).agg(*activity_aggregates())
+    return activity_by_key(log, key)
 
 
 def event_type_counts(log: DataFrame, key: str = "enrollment_id") -> DataFrame:
@@ -70,16 +81,15 @@ def source_counts(log: DataFrame, key: str = "enrollment_id") -> DataFrame:
 def joined_blocks(log: DataFrame, key: str = "enrollment_id") -> DataFrame:
     """Activity summary, event-type counts and source counts side by side.
 
-    Equal to left-joining the three separate blocks on the key, but computed
-    as one aggregate: one scan of the log and no joins.
+    Equal to left-joining the three separate blocks on the key, without the joins.
     """
-    return log.groupBy(key).agg(*activity_aggregates(), *event_aggregates(), *source_aggregates())
+    return activity_by_key(log, key, [*event_aggregates(), *source_aggregates()])
 
 
 def join_blocks(base: DataFrame, blocks: Sequence[DataFrame], key: str = "enrollment_id") -> DataFrame:
     """Left-join per-key blocks onto `base`, side by side.
 
-    `joined_blocks` gives the same rows from a single aggregate; this form is
+    `joined_blocks` gives the same rows without joins; this form is
     for blocks computed elsewhere.
     """
     out = base
@@ -141,13 +151,7 @@ def recency_span_intensity(
     log: DataFrame, enrollments: DataFrame, calendar: DataFrame, key: str = "enrollment_id"
 ) -> DataFrame:
     """Per logged enrollment: course, course end, recency, span and intensity."""
-    aggs = [
-        F.count(F.lit(1)).alias("total_events"),
-        F.count_distinct(activity_day("time")).alias("active_days"),
-        F.min("time").alias("first_event_time"),
-        F.max("time").alias("last_event_time"),
-    ]
-    blocks = log.groupBy(key).agg(*aggs)
+    blocks = activity_by_key(log, key, distinct=["active_days"])
     return derived_features(with_course(blocks, enrollments, calendar, key)).select(
         key, "course_id", "to", "days_before_course_end", "session_span_days", "events_per_active_day"
     )
@@ -166,7 +170,7 @@ __all__ = [
     "ACTIVITY_COLUMNS",
     "EVENT_COUNT_COLUMNS",
     "SOURCE_COUNT_COLUMNS",
-    "activity_aggregates",
+    "activity_by_key",
     "activity_summary",
     "category_aggregates",
     "course_calendar",

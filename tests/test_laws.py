@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,6 +35,13 @@ def test_counts_never_exceed_rows(log):
     assert bad.count() == 0
 
 
+def test_distinct_objects_take_no_room_for_other_columns(log, capsys):
+    feat.joined_blocks(log).explain("formatted")
+    sent = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    widths = [len(columns.split(", ")) for columns in sent if "object" in columns or "_value#" in columns]
+    assert widths and max(widths) == 2
+
+
 def test_fused_aggregate_equals_joined_blocks(log):
     fused = feat.joined_blocks(log)
     joined = feat.join_blocks(feat.activity_summary(log), [feat.event_type_counts(log), feat.source_counts(log)])
