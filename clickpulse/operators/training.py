@@ -15,8 +15,10 @@ from clickpulse.operators.labels import labelled_features
 from clickpulse.operators.model import fit_classifier, model_inputs, score
 from clickpulse.operators.split import stratified_split, with_class_weight
 
-# Training rows per partition when boosting; small tables use fewer tasks per pass.
-TRAIN_ROWS_PER_PARTITION = 200_000
+# Boosting passes over its rows a thousand times. With fewer rows than the first figure a
+# task costs more than it saves; more than the second would strain a core's share of memory.
+MIN_ROWS_PER_TASK = 25_000
+MAX_ROWS_PER_TASK = 1_000_000
 
 METRIC_SCHEMA = T.StructType(
     [
@@ -28,15 +30,20 @@ METRIC_SCHEMA = T.StructType(
 )
 
 
+def training_tasks(rows: int, cores: int) -> int:
+    """Tasks for one pass over the training rows: one per core or a multiple of
+    that, so that no core waits for others, and fewer for small tables."""
+    waves = max(1, math.ceil(rows / (cores * MAX_ROWS_PER_TASK)))
+    return max(1, min(cores * waves, math.ceil(rows / MIN_ROWS_PER_TASK)))
+
+
 def training_rows(split: DataFrame, key: str = "enrollment_id", label: str = "dropout") -> DataFrame:
-    """The training split as filled model inputs with class weights, in as few
-    partitions as its size needs."""
+    """The training split as filled model inputs with class weights, dealt evenly
+    over the cores and in order of the key, however the split was stored."""
     train = split.where(F.col("split") == "train")
     rows = with_class_weight(model_inputs(train, keep=(key, label)), label)
-    parts = max(1, math.ceil(train.count() / TRAIN_ROWS_PER_PARTITION))
-    if parts < rows.rdd.getNumPartitions():
-        rows = rows.coalesce(parts)
-    return rows
+    tasks = training_tasks(train.count(), split.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, key).sortWithinPartitions(key)
 
 
 def fit_on_split(split: DataFrame, key: str = "enrollment_id", label: str = "dropout", **params) -> PipelineModel:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators.model import feature_importances, fit_classifier, input_names, load_model, model_inputs, save_model, score
 from clickpulse.operators.split import stratified_split, with_class_weight
+from clickpulse.operators.training import training_rows, training_tasks
 from clickpulse.plans import labelled as pl
 from clickpulse.plans import model as pm
 from clickpulse.schemas import FEATURES
@@ -52,6 +53,18 @@ def test_equal_inputs_get_equal_scores(spark, small_model):
     assert scores[0] == scores[1]
 
 
+def test_training_rows_are_dealt_evenly(spark):
+    inputs = [F.lit(1).alias(c) for c in FEATURES]
+    split = spark.range(0, 60_000, 1, 1).select(F.col("id").alias("enrollment_id"), (F.col("id") % 2).alias("dropout"), F.lit("train").alias("split"), *inputs)
+    shares = training_rows(split).groupBy(F.spark_partition_id()).count().collect()
+    assert len(shares) == 3 and sum(r["count"] for r in shares) == 60_000
+    assert all(19_000 < r["count"] < 21_000 for r in shares)
+
+
+def test_every_core_takes_part_in_training():
+    assert [training_tasks(rows, 12) for rows in (0, 10_000, 100_000, 1_000_000, 12_000_000, 13_000_000)] == [1, 1, 4, 12, 12, 24]
+
+
 @pytest.fixture(scope="module")
 def trained(spark):
     """The full training job (200 rounds) where each hold-out class has at least 50 rows."""
