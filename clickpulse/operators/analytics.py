@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import activity_day
-from clickpulse.operators.features import course_calendar, event_aggregates
-from clickpulse.operators.incremental import null_safe_join
+from clickpulse.operators.features import course_calendar, event_aggregates, object_code
 from clickpulse.operators.labels import valid_labels
 from clickpulse.schemas import EVENT_COUNT_COLUMNS, EVENTS, SOURCES
 
@@ -308,37 +307,33 @@ def session_starts(in_order: WindowSpec) -> F.Column:
     return F.when(continues, 0).otherwise(1)
 
 
-def session_numbers(cells: DataFrame, key: str = "enrollment_id") -> DataFrame:
-    """The study session of each half-hour in which an enrollment was active, from
-    rows with the `first` and `last` time of parts of such half-hours."""
-    in_order = Window.partitionBy(key).orderBy("half_hour")
-    return (
-        cells.groupBy(key, "half_hour")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .withColumn("starts", session_starts(in_order))
-        .select(key, "half_hour", F.sum("starts").over(in_order).alias("session_number"))
-    )
-
-
 def learning_sessions(log: DataFrame, key: str = "enrollment_id") -> DataFrame:
     """Each enrollment's study sessions: runs of log rows with no gap above 30 minutes.
 
     Rows of one half-hour of the clock always share a session, so the log is
-    reduced to half-hours before they are put in order. An enrollment has at most
-    48 of them a day, however many rows it logged. Rows without a time are left out.
+    reduced to half-hours and objects before an enrollment's rows are put in
+    order, and repeats are no burden. From there on each enrollment stays where it
+    is: its rows are sent only twice. Rows without a time are left out.
     """
-    cells = log.where(F.col("time").isNotNull()).groupBy(key, half_hour().alias("half_hour"), "object").agg(
+    timed = log.where(F.col("time").isNotNull()).select(key, "time", half_hour().alias("half_hour"), object_code(log).alias("object"))
+    cells = timed.groupBy(key, "half_hour", "object").agg(
         F.min("time").alias("first"), F.max("time").alias("last"), F.count(F.lit(1)).alias("rows")
     )
+    in_order = Window.partitionBy(key).orderBy("first")
+    latest = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(F.col("first") <= latest + F.expr("INTERVAL 30 MINUTES"), 0).otherwise(1)
+    numbered = cells.withColumn("starts", starts).withColumn("session_number", F.sum("starts").over(in_order))
+    bounds = F.min("first").alias("first"), F.max("last").alias("last"), F.sum("rows").alias("rows")
     length = F.col("end_time") - F.col("start_time")
     return (
-        null_safe_join(cells, session_numbers(cells, key), (key, "half_hour"), "inner")
+        numbered.groupBy(key, "session_number", "object")
+        .agg(*bounds)
         .groupBy(key, "session_number")
         .agg(
             F.min("first").alias("start_time"),
             F.max("last").alias("end_time"),
             F.sum("rows").alias("events"),
-            F.count_distinct("object").alias("distinct_objects"),
+            F.count("object").alias("distinct_objects"),
         )
         .select(
             key,

@@ -26,6 +26,19 @@ from clickpulse.schemas import (
 )
 
 
+def object_code(log: DataFrame, code: Column | None = None) -> Column:
+    """A short stand-in for `object`, equal for two rows of the log only if their objects are.
+
+    It is a hash of 8 bytes in place of a long id, so that counting distinct
+    objects takes less disk. One pass over the log's distinct objects makes
+    sure that no two share a hash; if any do, the objects themselves are used.
+    """
+    code = F.xxhash64("object") if code is None else code
+    objects = log.select("object").where("object IS NOT NULL").distinct().select(code.alias("code"))
+    shared = objects.groupBy("code").count().where("count > 1")
+    return F.when(F.col("object").isNotNull(), code) if shared.isEmpty() else F.col("object")
+
+
 def activity_by_key(
     log: DataFrame, key: str, more: Sequence[Column] = (), distinct: Sequence[str] = ("active_days", "distinct_objects_touched")
 ) -> DataFrame:
@@ -181,6 +194,7 @@ __all__ = [
     "event_type_counts",
     "join_blocks",
     "joined_blocks",
+    "object_code",
     "recency_span_intensity",
     "source_counts",
     "with_course",

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickpulse.operators import analytics
+from clickpulse.operators.features import object_code
 
 T, D = dt.datetime, dt.date
 
@@ -72,3 +74,16 @@ def test_learning_sessions_split_after_more_than_thirty_minutes(spark):
         (1, 1, times[0], times[1], 1800.0, 3, 2),
         (1, 2, times[3], times[3], 0.0, 1, 1),
     }
+
+
+def test_learning_sessions_send_the_log_without_joins(spark):
+    log = spark.createDataFrame([(1, T(2026, 3, 1), "a")], "enrollment_id long, time timestamp_ntz, object string")
+    plan = analytics.learning_sessions(log)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 2
+
+
+def test_object_codes_never_mix_objects(spark):
+    log = spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "object string")
+    assert log.select(object_code(log).alias("code")).agg(F.count("code"), F.count_distinct("code")).first()[:] == (3, 2)
+    same_for_all = object_code(log, F.length("object"))
+    assert [r[0] for r in log.select(same_for_all).collect()] == ["a", "b", "b", None]
