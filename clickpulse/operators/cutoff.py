@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import activity_day
 from clickpulse.operators.analytics import dropout_rate_by
-from clickpulse.operators.features import enrollment_calendar
+from clickpulse.operators.features import enrollment_calendar, object_code
 from clickpulse.operators.incremental import activity_partials, features_from_partials
 from clickpulse.operators.labels import valid_labels
 
@@ -52,7 +52,8 @@ def early_engagement_features(
     """
     if days < 0:
         raise ValueError(f"days must be zero or more, got {days}")
-    early = early_cells(log, cutoff_dates(enrollments, calendar, days, key), key)
+    coded = log.withColumn("object", object_code(log))  # objects are only counted
+    early = early_cells(coded, cutoff_dates(enrollments, calendar, days, key), key)
     return features_from_partials(early, enrollments, calendar, key)
 
 
