@@ -1,9 +1,10 @@
 """Per-enrollment engagement features from the raw clickstream log.
 
-The whole feature block is one aggregate grouped by enrollment: row counts,
-exact distinct days and objects, first and last time, and the event-type and
-source counts as `count_if` columns. All of them are reduced map-side before any
-shuffle, also those of a key with a large share of the log (a crawler).
+The whole feature block is grouped by enrollment: row counts,
+distinct active days and objects, first and last time, and the event-type and
+source counts as `count_if` columns. The two exact distinct counts are made from
+their own narrow (key, value) rows and put beside the rest. All of them are reduced
+map-side before any shuffle, also those of a key with a large share of the log (a crawler).
 Only the aggregate, one row per enrollment, meets the enrollment table.
 """
 
@@ -42,17 +43,22 @@ def activity_by_key(
     log: DataFrame, key: str, more: Sequence[Column] = (), distinct: Sequence[str] = ("active_days", "distinct_objects_touched")
 ) -> DataFrame:
     """Per key: rows, first and last time, the aggregates `more`, and distinct
-    active days and non-null objects, all from one scan of the log.
+    active days and non-null objects.
 
-    Objects are counted by their short codes, as every distinct one takes room
-    in memory and on disk.
+    Counted in the same aggregate, every distinct object would take room for all
+    other columns too, in memory and on disk.
     """
-    found = {"total_events": F.count(F.lit(1)), "first_event_time": F.min("time"), "last_event_time": F.max("time")}
-    if "active_days" in distinct:
-        found["active_days"] = F.count_distinct(activity_day("time"))
-    if "distinct_objects_touched" in distinct:
-        found["distinct_objects_touched"] = F.count_distinct(object_code(log))
-    return log.groupBy(key).agg(*[found[c].alias(c) for c in ACTIVITY_COLUMNS if c in found], *more)
+    rest = [F.count(F.lit(1)).alias("total_events"), F.min("time").alias("first_event_time"), F.max("time").alias("last_event_time")]
+    blocks = log.groupBy(key).agg(*rest, *more)
+    others = [c for c in blocks.columns if c != key]
+    for name in distinct:
+        value = activity_day("time") if name == "active_days" else object_code(log)
+        pairs = log.select(key, value.alias("_value")).where("_value IS NOT NULL").distinct()
+        blocks = blocks.unionByName(pairs.groupBy(key).agg(F.count(F.lit(1)).alias(name)), allowMissingColumns=True)
+    counts = [F.coalesce(F.max(c), F.lit(0)).alias(c) for c in distinct]
+    return blocks.groupBy(key).agg(*[F.max(c).alias(c) for c in others], *counts).select(
+        key, *[c for c in ACTIVITY_COLUMNS if c in (*others, *distinct)], *[c for c in others if c not in ACTIVITY_COLUMNS]
+    )
 
 
 def category_aggregates(column: str, values: Sequence[str], suffix: str) -> list[Column]:
