@@ -64,3 +64,15 @@ def test_texts_stay_where_they_are_read(spark, capsys):
     found.explain("formatted")
     sent = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
     assert sent and not [columns for columns in sent if "text#" in columns]
+
+
+def test_python_tasks_get_small_batches(spark):
+    """Pairs carry two whole shingle sets each, so ten thousand of them at once would take a large share of an executor's memory."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 256 << 20)
+    try:
+        jaccard_join.similar_documents(documents(spark, ["one two three"]))
+        assert int(spark.conf.get(setting)) <= 4 << 20
+    finally:
+        spark.conf.set(setting, before)
