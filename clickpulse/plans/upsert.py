@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.operators.features import object_code
 from clickpulse.operators.incremental import feature_rollup
 from clickpulse.plans.store import outputs
 from clickpulse.sources.tables import read_table
@@ -26,7 +27,8 @@ def feature_store_upsert(spark: SparkSession, folder: str, root: str | None = No
     store = feature_rollup(
         spark, root, read_table(spark, folder, "enrollments"), read_table(spark, folder, "course_dates")
     )
-    early, late = split_by_time(read_table(spark, folder, "activity_log"), cutoff)
+    log = read_table(spark, folder, "activity_log")
+    early, late = split_by_time(log.withColumn("object", object_code(log)), cutoff)  # objects are only counted
     store.merge(0, early)
     store.merge(1, late)
     return store.read()
