@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from clickpulse.operators.incremental import feature_rollup
+from clickpulse.plans import features
 from clickpulse.schemas import TABLE_SCHEMAS
 from clickpulse.streaming.state import refreshed_rows
 
@@ -40,3 +41,19 @@ def test_merged_batches_keep_wide_rows_only_once_an_enrollment(spark):
     got = store.read().select("enrollment_id", "total_events", "active_days", "distinct_objects_touched")
     assert {tuple(r) for r in got.collect()} == {(1, 40, 3, 20), (2, 20, 3, 20)}
     assert store.store.read("partials", 1).where("total_events IS NOT NULL").count() == 2
+
+
+def test_store_round_trip_computes_features_once(spark, monkeypatch, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(5)
+    monkeypatch.setattr(features.feat, "engagement_features", lambda *tables: rows.mapInPandas(counted, rows.schema))
+    for table in ("activity_log", "enrollments", "course_dates"):
+        spark.createDataFrame([], TABLE_SCHEMAS[table]).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert features.feature_store_roundtrip_job(spark, str(tmp_path)).count() == 5
+    assert computed.value == 5
