@@ -1,7 +1,7 @@
-"""The boosted-tree dropout classifier on MLlib.
+"""The boosted-tree dropout classifier as an MLlib pipeline.
 
 The fitted model is a `PipelineModel` of a `VectorAssembler` and a
-`GBTClassificationModel`; the assembler holds the ordered input names, so
+`BoostedTreesModel`; the assembler holds the ordered input names, so
 importances and scoring always pair values with the names the model was
 trained on. Missing inputs are filled with 0 before the pipeline.
 """
@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpulse.functions.columns import zero_filled
+from clickpulse.operators.boosting import fit_boosted_trees
 from clickpulse.schemas import FEATURES
-from clickpulse.sources.tables import ensure_checkpoint_dir
 
 
 def model_inputs(df: DataFrame, keep: Sequence[str] = (), features: Sequence[str] = FEATURES) -> DataFrame:
@@ -46,49 +45,19 @@ def input_array(features: Sequence[str] = FEATURES) -> F.Column:
     return F.array(*[zero_filled(c) for c in features])
 
 
-def classifier_pipeline(
-    features: Sequence[str] = FEATURES,
+def fit_classifier(
+    train: DataFrame,
     label: str = "dropout",
-    weight: str | None = "weight",
+    features: Sequence[str] = FEATURES,
+    weight: str = "weight",
     rounds: int = 200,
     depth: int = 5,
     rate: float = 0.1,
-    seed: int = 42,
     max_bins: int = 32,
-) -> Pipeline:
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    gbt = GBTClassifier(
-        featuresCol="features",
-        labelCol=label,
-        maxIter=rounds,
-        maxDepth=depth,
-        stepSize=rate,
-        seed=seed,
-        maxBins=max_bins,
-        # Trees are shallow, so node ids are cheaper to recompute than to cache;
-        # the interval still checkpoints boosting's running predictions, which
-        # keeps lineage short across hundreds of rounds.
-        cacheNodeIds=False,
-        checkpointInterval=10,
-    )
-    if weight:
-        gbt.setWeightCol(weight)
-    return Pipeline(stages=[assembler, gbt])
-
-
-def fit_classifier(train: DataFrame, label: str = "dropout", **params) -> PipelineModel:
-    """Fit the pipeline on prepared training rows (inputs filled, `weight` set).
-
-    The training rows are persisted for the many passes boosting makes, and a
-    checkpoint folder is ensured: without one, the running predictions' lineage
-    grows with every round and overflows the stack long before 200 rounds.
-    """
-    ensure_checkpoint_dir(train.sparkSession)
-    prepared = train.withColumn(label, F.col(label).cast("double")).persist()
-    try:
-        return classifier_pipeline(label=label, **params).fit(prepared)
-    finally:
-        prepared.unpersist()
+) -> PipelineModel:
+    """Fit boosted trees on prepared training rows (inputs filled, `weight` set)."""
+    trees = fit_boosted_trees(train, features, label, weight, rounds, depth, rate, max_bins)
+    return PipelineModel([VectorAssembler(inputCols=list(features), outputCol="features"), trees])
 
 
 def input_names(model: PipelineModel) -> list[str]:
